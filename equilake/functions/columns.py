@@ -34,7 +34,7 @@ def parse_vendor_date(c: Column | str) -> Column:
     ``2025-02-30`` give NULL.
     """
     head = F.regexp_extract(_col(c), VENDOR_DATE_PATTERN, 1)
-    return F.when(head != "", F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head != "", F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column | str) -> Column:
