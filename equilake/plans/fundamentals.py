@@ -195,3 +195,69 @@ def audit_written(tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> D
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def price_fundamental_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily bar with the latest quarterly figures public on that day.
+
+    Companies map to price tickers through the id map; a quarter becomes
+    visible on the earliest filing date that reported it, so a backtest never
+    sees figures before they were filed. Adds market value (close times
+    shares outstanding) and price over diluted EPS.
+    """
+    parsed = _parsed(spark, data_dir)
+    flat = src.flatten_facts(src.latest_documents(parsed))
+    dim_filing = ops.filings(flat)
+    dim_entity = ops.entities(parsed, read_table(spark, data_dir, "cik_map"),
+                              _profiles(spark, data_dir))
+    long = ops.fundamentals_long(ops.numeric_facts(flat), dim_filing, dim_entity,
+                                 ops.concepts(src.concept_entries(parsed)))
+    filed = dim_filing.select("cik", "fy", "fp", "period_end", "filed_date")
+    quarters = ops.mart_with_availability(
+        long.join(filed, ["cik", "fy", "fp", "period_end"], "left"))
+    prices = read_table(spark, data_dir, "daily_prices").select("ticker", "dt", "close")
+    return ops.align_prices_with_fundamentals(prices, quarters)
+
+
+def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the fundamentals tables current as documents arrive.
+
+    Documents arrive in two waves: every company's earlier fetches, then the
+    latest ones. Each wave inserts or replaces companies on ``cik``, filings
+    on ``accn`` and numeric and text facts on ``fact_id``, and adds concepts
+    and units not seen before. Returns the numeric fact table after both.
+    """
+    from equilake.operators.loads import insert_if_absent as add_new
+    from equilake.operators.loads import upsert_rows
+
+    out = out_dir or run_dir(spark, "upsert_fundamentals")
+    staging = os.path.join(out, "_staging")
+    parsed = stage(_parsed(spark, data_dir), staging)
+    newest = src.latest_documents(parsed)
+    waves = [parsed.join(newest.select("doc_id"), "doc_id", "left_anti"), newest]
+    cik_map = read_table(spark, data_dir, "cik_map")
+    profiles = _profiles(spark, data_dir)
+    keys = {"dim_entity": ["cik"], "dim_filing": ["accn"], "fact_numeric": ["fact_id"],
+            "fact_text": ["fact_id"], "dim_concept": ["concept_id"], "dim_unit": ["unit_id"]}
+    current: dict[str, DataFrame] = {}
+    for wave_no, wave in enumerate(waves):
+        flat = stage(src.flatten_facts(src.latest_documents(wave)), staging)
+        incoming = {
+            "dim_entity": ops.entities(wave, cik_map, profiles),
+            "dim_filing": ops.filings(flat),
+            "fact_numeric": ops.numeric_facts(flat),
+            "fact_text": ops.text_facts(flat),
+            "dim_concept": ops.concepts(src.concept_entries(wave)),
+            "dim_unit": ops.units(flat),
+        }
+        for name, rows in incoming.items():
+            if name not in current:
+                merged = rows
+            elif name in ("dim_concept", "dim_unit"):
+                merged = add_new(current[name], rows, keys[name])
+            else:
+                merged = upsert_rows(current[name], rows, keys[name])
+            path = os.path.join(out, name, f"wave={wave_no}")
+            merged.write.mode("overwrite").parquet(path)
+            current[name] = spark.read.parquet(path)
+    return current["fact_numeric"]

@@ -11,7 +11,7 @@ from equilake.functions import trimmed_upper
 from equilake.operators.universe import universe_symbols
 from equilake.schemas import PROFILE_COLUMNS, RAW_BAR_FIELDS
 from equilake.session import run_dir
-from equilake.sinks.tables import replace_keyed_table, stage
+from equilake.sinks.tables import replace_keyed_table, stage, table_exists
 from equilake.sources import payloads
 from equilake.sources.tables import read_table
 
@@ -136,12 +136,12 @@ def write_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def store_profiles(incoming: DataFrame, path: str, staging: str) -> DataFrame:
     """Merge incoming profiles into the keyed profile table; the later one wins."""
     spark = incoming.sparkSession
-    try:
+    if table_exists(spark, path):
         current = spark.read.parquet(path)
         merged = payloads.pick_profile_per_ticker(
             current.withColumn("response_id", F.lit(None).cast("long"))
             .unionByName(incoming.withColumn("response_id", F.lit(None).cast("long"))))
-    except Exception:
+    else:
         merged = incoming
     return replace_keyed_table(merged.select(*PROFILE_COLUMNS), path, staging)
 
@@ -163,10 +163,10 @@ def refresh_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "refresh_profiles")
     path = os.path.join(out, "profiles")
     universe = universe_symbols(read_table(spark, data_dir, "listing_rows"))
-    try:
+    if table_exists(spark, path):
         stored = spark.read.parquet(path).select(F.col("ticker").alias("symbol"))
         todo = universe.join(stored, "symbol", "left_anti")
-    except Exception:
+    else:
         todo = universe
     todo = stage(todo, os.path.join(out, "_staging"))
     responses = read_table(spark, data_dir, "profile_responses")

@@ -242,11 +242,9 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
     progress_path = os.path.join(out, "progress")
     staging = os.path.join(out, "_staging")
     targets = _refresh_targets(spark, data_dir, as_of)
-    try:
+    if sinks.table_exists(spark, progress_path):
         done = spark.read.parquet(progress_path).select("ticker")
         targets = targets.join(done, "ticker", "left_anti")
-    except Exception:
-        pass
     targets = sinks.stage(targets.withColumn(
         "batch", F.pmod(F.xxhash64("ticker"), F.lit(batches)).cast("int")), staging)
     responses = read_table(spark, data_dir, "price_responses")
@@ -269,7 +267,7 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
 def load_stage(spark: SparkSession, data_dir: str, out: str, start: str) -> None:
     """Upsert the landed raw copies of this run's refreshed tickers; summarise."""
     table = os.path.join(out, "prices")
-    if not os.path.exists(table) and "://" not in table:
+    if not sinks.table_exists(spark, table):
         _seed_price_table(spark, data_dir, table)
     progress = spark.read.parquet(os.path.join(out, "progress")).where(F.col("ok"))
     raw = spark.read.parquet(os.path.join(out, "raw")).join(

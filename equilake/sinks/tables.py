@@ -20,6 +20,17 @@ from equilake.schemas import PRICE_COLUMNS
 PRICE_PARTITION = "year"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table exists at ``path`` (any file system)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def with_year(prices: DataFrame) -> DataFrame:
     return prices.withColumn(PRICE_PARTITION, F.year("dt"))
 
