@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A vendor date: a calendar date, alone or followed by 'T' and a time of day
 # (optionally with fractional seconds and a zone suffix).
-VENDOR_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+VENDOR_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 
 # Leading or trailing white space as listing files carry it: space, tab, CR, LF.
 EDGE_WHITESPACE_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
@@ -33,8 +33,9 @@ def parse_vendor_date(c: Column | str) -> Column:
     2024-01-02 in any session time zone; impossible dates such as
     ``2025-02-30`` give NULL.
     """
-    head = F.regexp_extract(_col(c), VENDOR_DATE_PATTERN, 1)
-    return F.when(head != "", F.try_to_date(head, "yyyy-MM-dd"))
+    c = _col(c)
+    # The pattern fixes the shape, so a checked cast (no formatter) validates the calendar.
+    return F.when(c.rlike(VENDOR_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -70,7 +71,10 @@ def normalize_symbol(c: Column | str) -> Column:
 
 def ticker_from_file_name(c: Column | str) -> Column:
     """Ticker of a raw bar file: the name without ``.parquet``, upper-cased."""
-    return F.upper(F.regexp_replace(_col(c), r"(?i)\.parquet$", ""))
+    c = _col(c)
+    stem = F.when(F.lower(c).endswith(".parquet"),
+                  F.substring(c, F.lit(1), F.length(c) - F.lit(8))).otherwise(c)
+    return F.upper(stem)
 
 
 def normalize_cik(c: Column | str) -> Column:

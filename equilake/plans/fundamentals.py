@@ -15,7 +15,7 @@ from equilake.functions import is_decimal_text
 from equilake.operators import fundamentals as ops
 from equilake.operators.quality import check_constraints as audit
 from equilake.session import run_dir
-from equilake.sinks.tables import stage
+from equilake.sinks.tables import run_concurrently, stage, write_fanned_out
 from equilake.sources import facts as src
 from equilake.sources.payloads import ingest_profile_payloads
 from equilake.sources.tables import read_table
@@ -125,8 +125,8 @@ def archive_raw_filings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_archive(archive: DataFrame, path: str) -> None:
-    (archive.repartition("cik", "year").sortWithinPartitions("accn")
-     .write.mode("overwrite").partitionBy("cik", "year").parquet(path))
+    """Write the archive with one folder per company and filing year."""
+    write_fanned_out(archive, path, ["cik", "year"], ["accn"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -157,7 +157,6 @@ def load_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None =
     staging = os.path.join(out, "_staging")
     parsed = stage(_parsed(spark, data_dir), staging)
     flat = stage(src.flatten_facts(src.latest_documents(parsed)), staging)
-    write_archive(ops.archive_filings(flat), os.path.join(out, "archive"))
     tables = {
         "dim_entity": ops.entities(parsed, read_table(spark, data_dir, "cik_map"),
                                    _profiles(spark, data_dir)),
@@ -167,11 +166,11 @@ def load_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None =
         "fact_numeric": ops.numeric_facts(flat, load_ts),
         "fact_text": ops.text_facts(flat),
     }
-    written = {}
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+    writes = {name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(
+        os.path.join(out, name))) for name, df in tables.items()}
+    writes["archive"] = lambda: write_archive(ops.archive_filings(flat), os.path.join(out, "archive"))
+    run_concurrently(writes)
+    written = {name: spark.read.parquet(os.path.join(out, name)) for name in tables}
     keys = {"dim_entity": ["cik"], "dim_filing": ["accn"], "dim_concept": ["concept_id"],
             "dim_unit": ["unit_id"], "fact_numeric": ["fact_id"], "fact_text": ["fact_id"]}
     audit_written(written, keys).write.mode("overwrite").parquet(os.path.join(out, "key_audit"))

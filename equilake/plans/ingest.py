@@ -11,7 +11,7 @@ from equilake.functions import trimmed_upper
 from equilake.operators.universe import universe_symbols
 from equilake.schemas import PROFILE_COLUMNS, RAW_BAR_FIELDS
 from equilake.session import run_dir
-from equilake.sinks.tables import replace_keyed_table, stage, table_exists
+from equilake.sinks.tables import replace_keyed_table, stage, table_exists, write_fanned_out
 from equilake.sources import payloads
 from equilake.sources.tables import read_table
 
@@ -110,9 +110,7 @@ def land_raw_copies(responses: DataFrame, raw_path: str) -> DataFrame:
     """Write the bars of ``responses`` (at most one per ticker) to the raw store."""
     bars = payloads.explode_price_bars(responses).select(
         "ticker", "pos", *RAW_BAR_FIELDS, "response_id")
-    (bars.repartition("ticker").sortWithinPartitions("ticker", "pos")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ticker").parquet(raw_path))
+    write_fanned_out(bars, raw_path, ["ticker"], ["pos"], dynamic=True)
     stored = responses.sparkSession.read.parquet(raw_path)
     return stored.select("ticker", "pos", *RAW_BAR_FIELDS, "response_id")
 

@@ -232,7 +232,7 @@ def _refresh_targets(spark: SparkSession, data_dir: str, as_of: str) -> DataFram
 
 
 def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
-               batches: int = 4, stop_after: int | None = None) -> None:
+               batches: int = 1, stop_after: int | None = None) -> None:
     """Land raw copies for stale tickers in batches, persisting per-ticker progress.
 
     Tickers already in ``<out>/progress`` are skipped, so a restart after a
@@ -279,20 +279,26 @@ def load_stage(spark: SparkSession, data_dir: str, out: str, start: str) -> None
     winners = ops.winning_bars(conformed, ["pos"])
     sinks.upsert_prices(spark, table, winners, os.path.join(out, "_staging"))
     final = _read_prices(spark, table)
-    table_summary(final).write.mode("overwrite").parquet(os.path.join(out, "summary"))
-    ticker_coverage(final).write.mode("overwrite").parquet(os.path.join(out, "coverage"))
+    sinks.run_concurrently({
+        "summary": lambda: table_summary(final).write.mode("overwrite").parquet(
+            os.path.join(out, "summary")),
+        "coverage": lambda: ticker_coverage(final).write.mode("overwrite").parquet(
+            os.path.join(out, "coverage")),
+    })
 
 
 def run_price_refresh(spark: SparkSession, data_dir: str, out: str, as_of: str = DEFAULT_AS_OF,
                       start: str = "2000-01-01", fetch: bool = True, load: bool = True,
-                      stop_after: int | None = None) -> None:
+                      batches: int = 1, stop_after: int | None = None) -> None:
     """The daily update: land stale tickers' responses, then load them.
 
     ``fetch=False`` or ``load=False`` runs one stage alone; an exception in
-    the landing stage propagates before loading starts.
+    the landing stage propagates before loading starts. Landing runs in
+    ``batches`` hash groups of tickers, recording progress after each, and
+    ``stop_after`` ends the run after that many batches.
     """
     if fetch:
-        land_stage(spark, data_dir, out, as_of, stop_after=stop_after)
+        land_stage(spark, data_dir, out, as_of, batches=batches, stop_after=stop_after)
         if stop_after is not None:
             return
     if load:
@@ -315,6 +321,6 @@ def resume_price_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     equals that of an uninterrupted run.
     """
     out = out_dir or run_dir(spark, "resume_price_refresh")
-    run_price_refresh(spark, data_dir, out, as_of, start, stop_after=1)
-    run_price_refresh(spark, data_dir, out, as_of, start)
+    run_price_refresh(spark, data_dir, out, as_of, start, batches=2, stop_after=1)
+    run_price_refresh(spark, data_dir, out, as_of, start, batches=2)
     return _read_prices(spark, os.path.join(out, "prices"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,38 @@ from equilake.schemas import PRICE_COLUMNS
 PRICE_PARTITION = "year"
 
 
+def writer_count(spark: SparkSession) -> int:
+    """Tasks for a write that fans out into many partition folders.
+
+    Size-based coalescing would pack a small but widely partitioned output
+    into one or two tasks that then create every folder in turn; the
+    cluster's shuffle partition setting keeps the writers parallel.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_fanned_out(df: DataFrame, path: str, partition_cols: list[str],
+                     sort_cols: list[str], dynamic: bool = False) -> None:
+    """Write ``df`` partitioned by columns with many distinct values (one folder each)."""
+    out = (df.repartition(writer_count(df.sparkSession), *partition_cols)
+           .sortWithinPartitions(*partition_cols, *sort_cols))
+    writer = out.write.mode("overwrite").partitionBy(*partition_cols)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def run_concurrently(actions: dict[str, Callable[[], object]], max_jobs: int = 8) -> dict:
+    """Submit independent Spark actions from threads so their jobs share the cluster.
+
+    Each action is one write (or other action) that does not depend on the
+    others; Spark schedules their tasks side by side. Any failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_jobs, len(actions)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path`` (any file system)."""
     from pyspark.errors import AnalysisException

@@ -95,9 +95,9 @@ def test_refresh_and_resume(spark, folder):
     assert spark.read.parquet(os.path.join(out, "summary")).count() == 1
     assert spark.read.parquet(os.path.join(out, "coverage")).count() <= 5
     out2 = run_dir(spark, "test-resume")
-    loads.run_price_refresh(spark, d, out2, stop_after=1)
+    loads.run_price_refresh(spark, d, out2, batches=3, stop_after=1)
     landed_before = {r.ticker for r in spark.read.parquet(os.path.join(out2, "progress")).collect()}
-    loads.run_price_refresh(spark, d, out2)
+    loads.run_price_refresh(spark, d, out2, batches=3)
     progress = spark.read.parquet(os.path.join(out2, "progress"))
     assert progress.count() == progress.select("ticker").distinct().count()
     assert landed_before <= {r.ticker for r in progress.collect()}
