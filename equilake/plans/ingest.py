@@ -45,12 +45,12 @@ _BAR_STRUCT = ('[{"date":"VARCHAR","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE
 _OK_RESPONSE = ("status = 200 AND body IS NOT NULL AND json_valid(body) "
                 "AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' "
                 "AND json_array_length(body) >= 1 ELSE false END")
-_VENDOR_DATE = ("CASE WHEN regexp_full_match(b.date, "
+VENDOR_DATE_SQL = ("CASE WHEN regexp_full_match(b.date, "
                 r"'\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?') "
                 "THEN CAST(try_strptime(substr(b.date, 1, 10), '%Y-%m-%d') AS DATE) END")
 _NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
-_EXPLODED = (
+EXPLODED_BARS_SQL = (
     "SELECT response_id, upper(regexp_replace(ticker, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) "
     "AS ticker, fetched_at, b, CAST(pos - 1 AS INTEGER) AS pos FROM ("
     "SELECT *, unnest(from_json(body, '" + _BAR_STRUCT + "')) AS b, "
@@ -62,8 +62,8 @@ INGEST_PRICE_PAYLOADS_SQL = (
     "SELECT response_id, ticker, dt, " + _NAN.format(c="b.open") + " AS open, "
     + _NAN.format(c="b.high") + " AS high, " + _NAN.format(c="b.low") + " AS low, "
     + _NAN.format(c="b.close") + " AS close, " + _NAN.format(c="b.adjClose") + " AS adj_close, "
-    "b.volume AS volume, fetched_at FROM (SELECT *, " + _VENDOR_DATE + " AS dt FROM ("
-    + _EXPLODED + ")) WHERE dt IS NOT NULL AND dt >= DATE '2000-01-01'"
+    "b.volume AS volume, fetched_at FROM (SELECT *, " + VENDOR_DATE_SQL + " AS dt FROM ("
+    + EXPLODED_BARS_SQL + ")) WHERE dt IS NOT NULL AND dt >= DATE '2000-01-01'"
 )
 
 
@@ -116,7 +116,7 @@ def land_raw_copies(responses: DataFrame, raw_path: str) -> DataFrame:
 
 
 WRITE_RAW_PRICES_SQL = (
-    "WITH e AS (" + _EXPLODED + "), last AS (SELECT ticker, arg_max(response_id, "
+    "WITH e AS (" + EXPLODED_BARS_SQL + "), last AS (SELECT ticker, arg_max(response_id, "
     "(fetched_at, response_id)) AS rid FROM e GROUP BY ticker) "
     "SELECT e.ticker, pos, b.date, b.open, b.high, b.low, b.close, b.volume, b.adjOpen, "
     "b.adjHigh, b.adjLow, b.adjClose, b.adjVolume, b.divCash, b.splitFactor, response_id "

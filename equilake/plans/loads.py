@@ -18,7 +18,7 @@ from equilake.operators import loads as ops
 from equilake.operators.prices import table_summary, ticker_coverage
 from equilake.operators.screens import PRICE_SCREEN_COLUMNS
 from equilake.operators.universe import stale_symbols, universe_symbols
-from equilake.plans.ingest import land_raw_copies
+from equilake.plans.ingest import EXPLODED_BARS_SQL, VENDOR_DATE_SQL, land_raw_copies
 from equilake.plans.screens import price_change_screen
 from equilake.schemas import PRICE_COLUMNS, PRICE_SCHEMA
 from equilake.session import run_dir
@@ -153,6 +153,52 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _read_prices(spark, table)
 
 
+_INGESTED = (
+    "SELECT ticker, dt, pos, response_id, fetched_at, " + _NAN.format(c="b.open") + " AS open, "
+    + _NAN.format(c="b.high") + " AS high, " + _NAN.format(c="b.low") + " AS low, "
+    + _NAN.format(c="b.close") + " AS close, " + _NAN.format(c="b.adjClose") + " AS adj_close, "
+    "b.volume AS volume FROM (SELECT *, " + VENDOR_DATE_SQL + " AS dt FROM (" + EXPLODED_BARS_SQL + ")) "
+    "WHERE dt IS NOT NULL AND dt >= DATE '2000-01-01'"
+)
+
+
+def _upsert_sql(incoming: str, order: str) -> str:
+    winners = (
+        "SELECT ticker, dt, w.open, w.high, w.low, w.close, w.adj_close, w.volume FROM ("
+        "SELECT ticker, dt, arg_max(struct_pack(open, high, low, close, adj_close, volume), "
+        "(" + order + ", open IS NOT NULL, coalesce(open, 0), high IS NOT NULL, "
+        "coalesce(high, 0), low IS NOT NULL, coalesce(low, 0), close IS NOT NULL, "
+        "coalesce(close, 0), adj_close IS NOT NULL, coalesce(adj_close, 0), "
+        "volume IS NOT NULL, coalesce(volume, 0))) AS w FROM (" + incoming + ") GROUP BY ticker, dt)"
+    )
+    return (
+        "WITH w AS (" + winners + ") "
+        "SELECT ticker, dt, open, high, low, close, adj_close, volume FROM daily_prices p "
+        "WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.ticker = p.ticker AND w.dt = p.dt) "
+        "UNION ALL SELECT * FROM w"
+    )
+
+
+UPSERT_PRICES_SQL = _upsert_sql(_INGESTED, "fetched_at, response_id, pos")
+
+_STALE_LATEST = (
+    "WITH u AS (SELECT DISTINCT nullif(upper(replace(replace(regexp_replace(symbol, "
+    "'^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '^', '-'), '.', '-')), '') AS symbol "
+    "FROM listing_rows), "
+    "fresh AS (SELECT DISTINCT upper(regexp_replace(file_name, '(?i)\.parquet$', '')) AS t "
+    "FROM bar_files WHERE CAST(timezone('UTC', landed_at) AS DATE) >= DATE '2025-12-01'), "
+    "stale AS (SELECT symbol FROM u WHERE symbol IS NOT NULL AND symbol NOT IN "
+    "(SELECT t FROM fresh)), "
+    "r AS (SELECT response_id, upper(regexp_replace(ticker, '^[ \t\r\n]+|[ \t\r\n]+$', '', "
+    "'g')) AS t, fetched_at FROM price_responses) "
+    "SELECT arg_max(response_id, (fetched_at, response_id)) AS rid FROM r "
+    "WHERE t IN (SELECT symbol FROM stale) GROUP BY t"
+)
+
+REFRESH_PRICES_SQL = _upsert_sql(
+    "SELECT * FROM (" + _INGESTED + ") WHERE response_id IN (" + _STALE_LATEST + ")", "pos")
+
+
 def partitioned_layout(spark: SparkSession, data_dir: str, years=(2024, 2025),
                        out_dir: str | None = None) -> DataFrame:
     """Write the price table partitioned by year; read back only ``years``."""
