@@ -24,20 +24,84 @@ def scan_raw_prices(bar_files: DataFrame) -> DataFrame:
                             "file_id", "landed_at", *RAW_COLUMNS)
 
 
-def read_raw_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of per-ticker raw files as ``bar_files`` rows in one scan.
+FOOTER_SCHEMA = "path string, modification_time timestamp, columns string, error string"
 
-    The ticker comes from each file's name (URL-decoded, as Spark reports it)
-    and the landing time from the file's modification time; a file's path
-    hash serves as its id. Columns a file lacks read as NULL.
+
+def raw_file_footers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed raw file with its column list (``name:type,...``) or read error.
+
+    Files are listed with the ``binaryFile`` source without reading their
+    contents; footers are read on the executors with pyarrow, so a corrupt
+    file only marks itself.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(folder)
+             .select("path", F.col("modificationTime").alias("modification_time")))
+
+    def footers(batches):
+        from urllib.parse import quote, urlparse
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def open_file(path: str):
+            if path.startswith("file:"):
+                return pafs.LocalFileSystem().open_input_file(urlparse(path).path)
+            fs, rel = pafs.FileSystem.from_uri(quote(path, safe=":/"))
+            return fs.open_input_file(rel)
+
+        for pdf in batches:
+            cols, errors = [], []
+            for path in pdf["path"]:
+                try:
+                    with open_file(path) as fh:
+                        schema = pq.read_schema(fh)
+                    cols.append(",".join(f"{f.name}:{f.type}" for f in schema))
+                    errors.append(None)
+                except Exception as exc:
+                    cols.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}"[:300])
+            yield pd.DataFrame({"path": pdf["path"], "modification_time": pdf["modification_time"],
+                                "columns": cols, "error": errors})
+
+    return files.mapInPandas(footers, FOOTER_SCHEMA)
+
+
+def read_raw_bar_folder(spark: SparkSession, folder: str, footers: DataFrame | None = None
+                        ) -> DataFrame:
+    """Read a folder of per-ticker raw files as ``bar_files`` rows.
+
+    Raw files are written one per fetch with types inferred per file, so one
+    file may hold integer prices where another holds doubles; one declared
+    schema cannot read both. Files are grouped by their footer schema, each
+    group is scanned once with its own types and cast to the vendor schema,
+    and the groups are unioned. The ticker comes from the file name
+    (URL-decoded as Spark reports it), the landing time from the file's
+    modification time and the file id from a hash of its path. Columns a
+    file lacks read as NULL; unreadable files are left to the footer report.
     """
-    schema = VENDOR_BAR_SCHEMA
-    df = (spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
-          .option("recursiveFileLookup", "true").parquet(folder))
-    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    return df.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        *RAW_BAR_FIELDS,
-    )
+    footers = footers if footers is not None else raw_file_footers(spark, folder)
+    groups: dict[str, list[str]] = {}
+    for row in footers.where(F.col("error").isNull()).select("path", "columns").collect():
+        groups.setdefault(row["columns"], []).append(row["path"])
+    target = {f.name: f.dataType for f in VENDOR_BAR_SCHEMA.fields}
+    parts = []
+    for columns, paths in groups.items():
+        present = {c.split(":", 1)[0] for c in columns.split(",")}
+        df = spark.read.parquet(*paths)
+        name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+        parts.append(df.select(
+            F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+            name.alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            *[(F.col(c).try_cast(t) if c in present else F.lit(None).cast(t)).alias(c)
+              for c, t in target.items()]))
+    if not parts:
+        empty = "file_id bigint, file_name string, landed_at timestamp"
+        return spark.createDataFrame([], empty).select(
+            "*", *[F.lit(None).cast(t).alias(c) for c, t in target.items()])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
