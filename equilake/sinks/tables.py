@@ -114,13 +114,17 @@ def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, key:
                        sort_cols: list[str] | None = None) -> None:
     """Insert or replace ``incoming`` (unique on ``key``) into a partitioned table.
 
-    Only partitions holding an incoming row are read (the semi join on the
-    partition column lets Spark prune the scan at runtime) and rewritten.
+    Only partitions holding an incoming row are read and rewritten. Their
+    values (one per partition, so bounded by the layout rather than the data)
+    are gathered first and turned into a partition filter, which prunes the
+    scan before any file is opened.
     """
     incoming = stage(incoming, staging_root)
+    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    if not touched:
+        return
     current = spark.read.parquet(path)
-    touched = incoming.select(partition_col).distinct()
-    affected = current.join(touched, partition_col, "left_semi")
+    affected = current.where(F.col(partition_col).isin(*touched))
     kept = affected.join(incoming.select(*key, partition_col), [*key, partition_col], "left_anti")
     merged = stage(kept.unionByName(incoming.select(*current.columns)), staging_root)
     write_partitioned(merged, path, [partition_col], sort_cols or key, dynamic=True)

@@ -69,7 +69,8 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
         (cands.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
                                       F.count_if(F.col("dt").isNull()).alias("bad_rows"),
                                       F.max("ticker").alias("ticker"),
-                                      F.max("landed_at").alias("landed_at"))
+                                      F.max("landed_at").alias("landed_at"),
+                                      F.collect_set("year").alias("years"))
          .write.mode("overwrite").parquet(batch_path(counts_root, batch_id)))
         touched = cands.select("file_id").distinct()
         counts = spark.read.parquet(counts_root).where(F.col("batch_id") <= batch_id)
@@ -81,13 +82,18 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
         status = stage(status, staging)
         (status.join(touched, "file_id", "left_semi")
          .write.mode("overwrite").parquet(batch_path(report_root, batch_id)))
+        # Years touched by this batch's files, including earlier rows of files it
+        # rejects; one value per year partition, so it is small.
+        years = [r[0] for r in counts.join(touched, "file_id", "left_semi")
+                 .select(F.explode("years").alias("year")).distinct().collect()]
+        if not years:
+            return
         all_cands = spark.read.parquet(cand_root).where(F.col("batch_id") <= batch_id)
-        years = all_cands.join(touched, "file_id", "left_semi").select("year").distinct()
-        scope = all_cands.join(years, "year", "left_semi")
+        scope = all_cands.where(F.col("year").isin(*years))
         accepted = scope.join(status.where(F.col("status") == "loaded").select("file_id"),
                               "file_id", "left_semi")
         winners = winning_bars(accepted, ["landed_at", "file_id"])
-        base_years = spark.read.parquet(base_path).join(years, "year", "left_semi")
+        base_years = spark.read.parquet(base_path).where(F.col("year").isin(*years))
         rebuilt = with_year(upsert_rows(base_years.select(*PRICE_COLUMNS), winners,
                                         ["ticker", "dt"]))
         rebuilt = stage(rebuilt, staging)
