@@ -107,6 +107,11 @@ def load_files_into(spark: SparkSession, bar_files: DataFrame, table: str, out:
     staging = os.path.join(out, "_staging")
     report = sinks.stage(ops.load_report(bar_files), staging)
     report.write.mode("overwrite").parquet(os.path.join(out, "load_report"))
+    (report.agg(F.count_if(F.col("status") == "loaded").alias("files_loaded"),
+                F.count_if(F.col("status") == "rejected").alias("files_rejected"),
+                F.sum(F.when(F.col("status") == "loaded", F.col("rows"))).alias("rows_loaded"),
+                F.sum("bad_rows").alias("bad_rows"))
+     .write.mode("overwrite").parquet(os.path.join(out, "load_counts")))
     rejected = report.where(F.col("status") == "rejected").select("file_id")
     (bar_files.join(rejected, "file_id", "left_semi")
      .write.mode("overwrite").parquet(os.path.join(out, "rejected_files")))
@@ -185,7 +190,7 @@ _STALE_LATEST = (
     "WITH u AS (SELECT DISTINCT nullif(upper(replace(replace(regexp_replace(symbol, "
     "'^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '^', '-'), '.', '-')), '') AS symbol "
     "FROM listing_rows), "
-    "fresh AS (SELECT DISTINCT upper(regexp_replace(file_name, '(?i)\.parquet$', '')) AS t "
+    "fresh AS (SELECT DISTINCT upper(regexp_replace(file_name, '(?i)\\.parquet$', '')) AS t "
     "FROM bar_files WHERE CAST(timezone('UTC', landed_at) AS DATE) >= DATE '2025-12-01'), "
     "stale AS (SELECT symbol FROM u WHERE symbol IS NOT NULL AND symbol NOT IN "
     "(SELECT t FROM fresh)), "

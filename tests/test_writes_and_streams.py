@@ -236,3 +236,34 @@ def test_stream_failures_side_output(spark):
         return isinstance(v, list) and len(v) > 0
 
     assert failures.count() == sum(1 for r in body if not ok(r))
+
+
+def test_refresh_stages_run_alone_and_failures_stop_later_stages(spark, monkeypatch):
+    d = _dir("sf0.01")
+    out = run_dir(spark, "test-stages")
+    loads.run_price_refresh(spark, d, out, load=False)
+    from equilake.sinks.tables import table_exists
+    assert table_exists(spark, os.path.join(out, "progress"))
+    assert not table_exists(spark, os.path.join(out, "prices"))
+    loads.run_price_refresh(spark, d, out, fetch=False)
+    assert_same_rows(spark.read.parquet(os.path.join(out, "prices")).select(*PRICE_COLS),
+                     _brute_refresh(spark, d))
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("landing failed")
+
+    out2 = run_dir(spark, "test-stages-fail")
+    monkeypatch.setattr(loads, "land_stage", broken)
+    with pytest.raises(RuntimeError):
+        loads.run_price_refresh(spark, d, out2)
+    assert not table_exists(spark, os.path.join(out2, "prices"))
+
+
+def test_load_counts_side_output(spark):
+    d = _dir("odd")
+    out = run_dir(spark, "test-counts")
+    loads.load_price_files(spark, d, out_dir=out)
+    counts = spark.read.parquet(os.path.join(out, "load_counts")).first()
+    report = spark.read.parquet(os.path.join(out, "load_report"))
+    assert counts.files_loaded == report.where("status = 'loaded'").count()
+    assert counts.files_rejected == report.where("status = 'rejected'").count() > 0
