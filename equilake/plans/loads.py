@@ -304,15 +304,22 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
             return
         chosen = targets.where(F.col("batch") == b).select("ticker", "response_id")
         batch_responses = responses.join(chosen.select("response_id"), "response_id", "left_semi")
-        outcome = payloads.price_response_outcome(batch_responses)
-        (outcome.where(~F.col("ok"))
-         .select(trimmed_upper("ticker").alias("ticker"), "response_id", "status", "reason")
-         .write.mode("append").parquet(os.path.join(out, "failures")))
-        good = outcome.where(F.col("ok")).drop("ok", "reason")
+        outcome = sinks.stage(
+            payloads.price_response_outcome(batch_responses)
+            .select("response_id", trimmed_upper("ticker").alias("ticker"), "status", "reason", "ok"),
+            staging)
+        good = batch_responses.join(outcome.where(F.col("ok")).select("response_id"),
+                                    "response_id", "left_semi")
         land_raw_copies(good, os.path.join(out, "raw"))
-        (chosen.join(outcome.select("response_id", "ok"), "response_id")
+        # One append per batch, after its raw copies are in place: the batch's
+        # tickers count as finished only once this commits.
+        (chosen.join(outcome.select("response_id", "ok", "status", "reason"), "response_id")
          .withColumn("batch", F.lit(b))
          .write.mode("append").parquet(progress_path))
+    if sinks.table_exists(spark, progress_path):
+        (spark.read.parquet(progress_path).where(~F.col("ok"))
+         .select("ticker", "response_id", "status", "reason")
+         .write.mode("overwrite").parquet(os.path.join(out, "failures")))
 
 
 def load_stage(spark: SparkSession, data_dir: str, out: str, start: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,19 +21,21 @@ DEFAULT_START = "2000-01-01"
 BARS_TYPE = T.ArrayType(VENDOR_BAR_SCHEMA)
 
 
-def _bar_count() -> Column:
-    # NULL for anything but a whole JSON array (objects, cut-off text, plain text).
-    return F.json_array_length("body")
-
-
 def price_response_outcome(responses: DataFrame) -> DataFrame:
-    """Each response with ``ok`` and, when not ok, a ``reason``."""
-    n = _bar_count()
+    """Each response with its parsed ``bars``, ``ok`` and, when not ok, a ``reason``.
+
+    The body is parsed once. Only a 200 whose body is a whole JSON array is
+    parsed (a lone object would otherwise read as a one-element array); a
+    cut-off or otherwise malformed body parses to NULL.
+    """
+    is_array = F.regexp_like(F.col("body"), F.lit(r"^\s*\["))
+    bars = F.when((F.col("status") == 200) & is_array, F.from_json("body", BARS_TYPE))
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("http "), F.col("status").cast("string")))
               .when(F.col("body").isNull(), F.lit("empty body"))
-              .when(n.isNull(), F.lit("unparsable body"))
-              .when(n == 0, F.lit("no bars")))
-    return responses.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
+              .when(F.col("bars").isNull(), F.lit("unparsable body"))
+              .when(F.size("bars") == 0, F.lit("no bars")))
+    return (responses.withColumn("bars", bars).withColumn("reason", reason)
+            .withColumn("ok", F.col("reason").isNull()))
 
 
 def price_response_failures(responses: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def explode_price_bars(responses: DataFrame) -> DataFrame:
     """
     ok = price_response_outcome(responses).where(F.col("ok"))
     return (ok.select("response_id", trimmed_upper("ticker").alias("ticker"), "fetched_at",
-                      F.posexplode(F.from_json("body", BARS_TYPE)).alias("pos", "bar"))
+                      F.posexplode("bars").alias("pos", "bar"))
             .select("response_id", "ticker", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     *[F.col("bar")[f].alias(f) for f in RAW_BAR_FIELDS]))
 
