@@ -80,7 +80,9 @@ LOAD_REPORT_SQL = _REPORT
 
 
 def _seed_price_table(spark: SparkSession, data_dir: str, path: str) -> None:
-    sinks.create_price_table(read_table(spark, data_dir, "daily_prices"), path)
+    """Create the stored table from ``daily_prices`` unless it already exists."""
+    if not sinks.table_exists(spark, path):
+        sinks.create_price_table(read_table(spark, data_dir, "daily_prices"), path)
 
 
 def _read_prices(spark: SparkSession, path: str) -> DataFrame:
@@ -325,8 +327,7 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
 def load_stage(spark: SparkSession, data_dir: str, out: str, start: str) -> None:
     """Upsert the landed raw copies of this run's refreshed tickers; summarise."""
     table = os.path.join(out, "prices")
-    if not sinks.table_exists(spark, table):
-        _seed_price_table(spark, data_dir, table)
+    _seed_price_table(spark, data_dir, table)
     progress = spark.read.parquet(os.path.join(out, "progress")).where(F.col("ok"))
     raw = spark.read.parquet(os.path.join(out, "raw")).join(
         progress.select("ticker", "response_id"), ["ticker", "response_id"], "left_semi")

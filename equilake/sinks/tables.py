@@ -33,11 +33,15 @@ def writer_count(spark: SparkSession) -> int:
 
 
 def write_fanned_out(df: DataFrame, path: str, partition_cols: list[str],
-                     sort_cols: list[str], dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by columns with many distinct values (one folder each)."""
+                     sort_cols: list[str], dynamic: bool = False, create: bool = False) -> None:
+    """Write ``df`` partitioned by columns with many distinct values (one folder each).
+
+    ``create`` refuses an existing ``path``; ``dynamic`` replaces only the
+    partitions written.
+    """
     out = (df.repartition(writer_count(df.sparkSession), *partition_cols)
            .sortWithinPartitions(*partition_cols, *sort_cols))
-    writer = out.write.mode("overwrite").partitionBy(*partition_cols)
+    writer = out.write.mode("errorifexists" if create else "overwrite").partitionBy(*partition_cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -70,7 +74,8 @@ def with_year(prices: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      sort_cols: list[str] | None = None, dynamic: bool = False) -> None:
+                      sort_cols: list[str] | None = None, dynamic: bool = False,
+                      create: bool = False) -> None:
     """Write ``df`` partitioned, clustered by ``sort_cols`` inside each partition.
 
     A range repartition on the partition columns plus the leading sort
@@ -82,7 +87,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     out = df.repartitionByRange(*lead)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    writer = out.write.mode("overwrite").partitionBy(*partition_cols)
+    writer = out.write.mode("errorifexists" if create else "overwrite").partitionBy(*partition_cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -95,14 +100,17 @@ def stage(df: DataFrame, staging_root: str) -> DataFrame:
     recomputes from there rather than from the whole lineage.
     """
     path = os.path.join(staging_root, uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def create_price_table(prices: DataFrame, path: str) -> None:
-    """Write a price table partitioned by year and sorted by ticker and date."""
+    """Create a price table partitioned by year and sorted by ticker and date.
+
+    Fails if something already exists at ``path``.
+    """
     write_partitioned(with_year(prices.select(*PRICE_COLUMNS)), path, [PRICE_PARTITION],
-                      ["ticker", "dt"])
+                      ["ticker", "dt"], create=True)
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
@@ -146,11 +154,12 @@ def replace_keyed_table(df: DataFrame, path: str, staging_root: str) -> DataFram
 def export_csv(df: DataFrame, path: str) -> bool:
     """Write a non-empty result as CSV with a header and no index column.
 
-    Returns whether a file was written; an empty result writes nothing.
+    Returns whether a file was written; an empty result writes nothing. An
+    existing folder at ``path`` is an error, never replaced.
     """
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return True
 
 
