@@ -99,7 +99,8 @@ def write_raw_prices(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def payloads_for_tickers(responses: DataFrame) -> DataFrame:
     """Per ticker, its last successful response (by fetched_at, then response_id)."""
-    ok = (payloads.price_response_outcome(responses).where(F.col("ok"))
+    has_bars = F.coalesce(F.size(payloads.parsed_bars()) > 0, F.lit(False))
+    ok = (responses.where(has_bars)
           .select("response_id", trimmed_upper("ticker").alias("ticker"), "fetched_at"))
     last = (ok.groupBy("ticker").agg(F.max(F.struct("fetched_at", "response_id")).alias("m"))
             .select(F.col("m.response_id").alias("response_id")))

@@ -21,21 +21,25 @@ DEFAULT_START = "2000-01-01"
 BARS_TYPE = T.ArrayType(VENDOR_BAR_SCHEMA)
 
 
-def price_response_outcome(responses: DataFrame) -> DataFrame:
-    """Each response with its parsed ``bars``, ``ok`` and, when not ok, a ``reason``.
+def parsed_bars():
+    """The bar array of a 200 response whose body is a whole JSON array, else NULL.
 
-    The body is parsed once. Only a 200 whose body is a whole JSON array is
-    parsed (a lone object would otherwise read as a one-element array); a
-    cut-off or otherwise malformed body parses to NULL.
+    A lone object would otherwise read as a one-element array; a cut-off or
+    otherwise malformed body parses to NULL.
     """
     is_array = F.regexp_like(F.col("body"), F.lit(r"^\s*\["))
-    bars = F.when((F.col("status") == 200) & is_array, F.from_json("body", BARS_TYPE))
+    return F.when((F.col("status") == 200) & is_array, F.from_json("body", BARS_TYPE))
+
+
+def price_response_outcome(responses: DataFrame) -> DataFrame:
+    """Each response with ``n_bars``, ``ok`` and, when not ok, a ``reason``."""
+    with_n = responses.withColumn("n_bars", F.size(parsed_bars()))
+    n = F.col("n_bars")
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("http "), F.col("status").cast("string")))
               .when(F.col("body").isNull(), F.lit("empty body"))
-              .when(F.col("bars").isNull(), F.lit("unparsable body"))
-              .when(F.size("bars") == 0, F.lit("no bars")))
-    return (responses.withColumn("bars", bars).withColumn("reason", reason)
-            .withColumn("ok", F.col("reason").isNull()))
+              .when(n.isNull() | (n < 0), F.lit("unparsable body"))
+              .when(n == 0, F.lit("no bars")))
+    return with_n.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
 
 def price_response_failures(responses: DataFrame) -> DataFrame:
@@ -51,9 +55,10 @@ def explode_price_bars(responses: DataFrame) -> DataFrame:
     Columns: ``response_id, ticker, fetched_at, pos`` and the raw vendor
     fields (``date`` as text).
     """
-    ok = price_response_outcome(responses).where(F.col("ok"))
-    return (ok.select("response_id", trimmed_upper("ticker").alias("ticker"), "fetched_at",
-                      F.posexplode("bars").alias("pos", "bar"))
+    # Exploding the parsed array yields nothing for failed, empty or cut-off
+    # responses, so each body is parsed exactly once here.
+    return (responses.select("response_id", trimmed_upper("ticker").alias("ticker"), "fetched_at",
+                             F.posexplode(parsed_bars()).alias("pos", "bar"))
             .select("response_id", "ticker", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     *[F.col("bar")[f].alias(f) for f in RAW_BAR_FIELDS]))
 
