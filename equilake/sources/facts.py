@@ -58,7 +58,7 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
 def concept_entries(parsed: DataFrame) -> DataFrame:
     """One row per (document, namespace, concept) with label and description."""
     return (parsed.select("doc_id", "fetched_at", "cik",
-                          F.explode("facts").alias("ns", "concepts"))
+                          F.explode_outer("facts").alias("ns", "concepts"))
             .select("doc_id", "fetched_at", "cik", "ns",
                     F.explode("concepts").alias("concept", "c"))
             .select("doc_id", "fetched_at", "cik", "ns", "concept",
@@ -73,7 +73,10 @@ def flatten_facts(parsed: DataFrame) -> DataFrame:
     texts are kept too, as ``start_text`` and ``end_text``, since they form
     the fact key.
     """
-    units = (parsed.select("doc_id", "cik", F.explode("facts").alias("ns", "concepts"))
+    # explode_outer at the first level: a plain explode makes the optimizer add a
+    # non-empty filter on ``facts`` below the parse, parsing each document again.
+    # The empty rows it keeps are dropped by the next level.
+    units = (parsed.select("doc_id", "cik", F.explode_outer("facts").alias("ns", "concepts"))
              .select("doc_id", "cik", "ns", F.explode("concepts").alias("concept", "c"))
              .select("doc_id", "cik", "ns", "concept",
                      F.explode("c.units").alias("unit", "arr")))
