@@ -20,7 +20,7 @@ from equilake.operators.screens import PRICE_SCREEN_COLUMNS
 from equilake.operators.universe import stale_symbols, universe_symbols
 from equilake.plans.ingest import EXPLODED_BARS_SQL, VENDOR_DATE_SQL, land_raw_copies
 from equilake.plans.screens import price_change_screen
-from equilake.schemas import PRICE_COLUMNS, PRICE_SCHEMA
+from equilake.schemas import PRICE_COLUMNS
 from equilake.session import run_dir
 from equilake.sinks import tables as sinks
 from equilake.sources import payloads
@@ -98,7 +98,7 @@ def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     nothing.
     """
     out = out_dir or run_dir(spark, "load_price_files")
-    table, staging = os.path.join(out, "prices"), os.path.join(out, "_staging")
+    table = os.path.join(out, "prices")
     _seed_price_table(spark, data_dir, table)
     load_files_into(spark, read_table(spark, data_dir, "bar_files"), table, out)
     return _read_prices(spark, table)
@@ -107,8 +107,8 @@ def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def load_files_into(spark: SparkSession, bar_files: DataFrame, table: str, out: str) -> None:
     """Report, set aside rejected files, upsert accepted ones and summarise."""
     staging = os.path.join(out, "_staging")
-    report = sinks.stage(ops.load_report(bar_files), staging)
-    report.write.mode("overwrite").parquet(os.path.join(out, "load_report"))
+    ops.load_report(bar_files).write.mode("overwrite").parquet(os.path.join(out, "load_report"))
+    report = spark.read.parquet(os.path.join(out, "load_report"))
     (report.agg(F.count_if(F.col("status") == "loaded").alias("files_loaded"),
                 F.count_if(F.col("status") == "rejected").alias("files_rejected"),
                 F.sum(F.when(F.col("status") == "loaded", F.col("rows"))).alias("rows_loaded"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions import ticker_from_file_name
-from equilake.schemas import RAW_BAR_FIELDS, VENDOR_BAR_SCHEMA
+from equilake.schemas import VENDOR_BAR_SCHEMA
 
 RAW_COLUMNS = ["date", "open", "high", "low", "close", "volume", "adjOpen", "adjHigh",
                "adjLow", "adjClose", "adjVolume", "divCash", "splitFactor"]

@@ -27,6 +27,7 @@ from equilake.operators.loads import upsert_rows, winning_bars
 from equilake.schemas import PRICE_COLUMNS
 from equilake.sinks.tables import (
     create_price_table,
+    run_concurrently,
     stage,
     table_exists,
     with_year,
@@ -59,8 +60,8 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
     cand_root, counts_root = os.path.join(out_dir, "candidates"), os.path.join(out_dir, "file_counts")
     report_root, staging = os.path.join(out_dir, "load_report"), os.path.join(out_dir, "_staging")
     if not table_exists(spark, base_path):
-        create_price_table(base, base_path)
-        create_price_table(spark.read.parquet(base_path).select(*PRICE_COLUMNS), table)
+        run_concurrently({"base": lambda: create_price_table(base, base_path),
+                          "table": lambda: create_price_table(base, table)})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cands = stage(_candidates(batch), staging)
