@@ -7,7 +7,7 @@ import pandas as pd
 
 from equilake.operators.fundamentals import align_prices_with_fundamentals
 from equilake.plans import fundamentals, prices
-from tests import facts_reference as ref
+from tests import facts_rules as ref
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 

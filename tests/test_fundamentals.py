@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from equilake.plans import fundamentals as jobs
-from tests import facts_reference as ref
+from tests import facts_rules as ref
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 

@@ -143,7 +143,7 @@ def test_sql_tables_law(spark):
 
 def test_missing_profiles_brute_force(spark):
     d = _dir("odd")
-    from tests.facts_reference import valid_profiles
+    from tests.facts_rules import valid_profiles
     have = {p["ticker"] for p in valid_profiles(d)}
     uni = {r.symbol for r in universe.universe(spark, d).collect()}
     got = {r.symbol for r in universe.missing_profiles(spark, d).collect()}
