@@ -182,3 +182,30 @@ def price_summary(prices: DataFrame, date_from: DateLike | None = None,
         F.when(valid, change).alias("price_change"),
         F.when(valid, F.try_divide(change, F.col("_first_close")) * 100).alias("pct_change"),
     )
+
+
+def implied_splits(prices: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """Days on which a ticker's raw-to-adjusted close factor jumps: implied splits.
+
+    ``factor = close / adj_close`` is the cumulative adjustment the vendor
+    applied to earlier raw prices. Between two consecutive usable bars of a
+    ticker, ``ratio = previous factor / factor`` is about 1 on ordinary days
+    (dividends move it slightly) and equals the split ratio on a split day
+    (2.0 for 2-for-1, 0.1 for a 1-for-10 reverse split). Rows whose ratio
+    differs from 1 by more than ``tolerance`` (relative, either way) are
+    returned. Bars without a positive close and adjusted close are skipped.
+    The window holds one ticker's history, bounded by its trading days.
+    """
+    close, adj = nan_to_null("close"), nan_to_null("adj_close")
+    usable = (prices.select("ticker", "dt", close.alias("close"), adj.alias("adj_close"))
+              .where((F.col("close") > 0) & (F.col("adj_close") > 0))
+              .withColumn("factor", F.col("close") / F.col("adj_close")))
+    w = Window.partitionBy("ticker").orderBy("dt")
+    ratio = F.col("prev_factor") / F.col("factor")
+    hi = 1.0 + float(tolerance)
+    return (usable.withColumn("prev_dt", F.lag("dt").over(w))
+            .withColumn("prev_factor", F.lag("factor").over(w))
+            .where(F.col("prev_factor").isNotNull())
+            .withColumn("ratio", ratio)
+            .where((F.col("ratio") > F.lit(hi)) | (F.col("ratio") < F.lit(1.0 / hi)))
+            .select("ticker", "dt", "prev_dt", "close", "adj_close", "ratio"))

@@ -209,3 +209,21 @@ SELECT g.ticker, start_date, end_date, num_days, avg_close, max_high, max_high_d
 FROM g LEFT JOIN hd USING (ticker) LEFT JOIN ld USING (ticker)
 LEFT JOIN fc USING (ticker) LEFT JOIN lc USING (ticker)
 """
+
+
+def implied_splits(spark: SparkSession, data_dir: str, tolerance: float = 0.2) -> DataFrame:
+    """Split days implied by jumps in the raw-to-adjusted close factor."""
+    return ops.implied_splits(load_prices(spark, data_dir), tolerance)
+
+
+IMPLIED_SPLITS_SQL = """
+SELECT ticker, dt, prev_dt, close, adj_close, ratio FROM (
+  SELECT ticker, dt, close, adj_close,
+         lag(dt) OVER w AS prev_dt, lag(close / adj_close) OVER w / (close / adj_close) AS ratio
+  FROM (SELECT ticker, dt, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+               CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close
+        FROM daily_prices)
+  WHERE close > 0 AND adj_close > 0
+  WINDOW w AS (PARTITION BY ticker ORDER BY dt))
+WHERE ratio IS NOT NULL AND (ratio > 1.2 OR ratio < 1.0 / 1.2)
+"""

@@ -128,3 +128,13 @@ def test_quantiles_rank_within_one_percent(spark):
         rank = sum(1 for v in pcts if v <= r.value)
         assert abs(rank - r.p * n) <= 0.01 * n + 1
         assert r.tickers == n
+
+
+def test_implied_splits_by_hand(spark):
+    rows = [("S", dt.date(2024, 1, d), 1.0, 1.0, 1.0, c, a, 1) for d, c, a in [
+        (2, 300.0, 100.0), (3, 303.0, 101.0), (4, 102.0, 102.0), (5, 103.0, 103.0),
+        (8, None, 50.0), (9, 10.4, 104.0), (10, 10.0, 0.0)]]
+    got = P.implied_splits(spark.createDataFrame(rows, PRICE_SCHEMA)).orderBy("dt").collect()
+    # Factor 3 -> 1 is a 3-for-1 split (ratio 3); factor 1 -> 0.1 gives ratio 10.
+    assert [(r.dt, r.prev_dt, round(r.ratio, 6)) for r in got] == [
+        (dt.date(2024, 1, 4), D2, 3.0), (dt.date(2024, 1, 9), dt.date(2024, 1, 5), 10.0)]
