@@ -194,3 +194,22 @@ REFRESH_PROFILES_SQL = (
     "(fetched_at, response_id)) AS p FROM v "
     "WHERE ticker IN (SELECT symbol FROM u) GROUP BY ticker)"
 )
+
+
+def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile fetches that changed a ticker's name, market cap or industry."""
+    from equilake.operators.profiles import profile_changes as changes
+
+    return changes(ingest_profile_payloads(spark, data_dir))
+
+
+PROFILE_CHANGES_SQL = (
+    "SELECT ticker, prev_fetched_at, fetched_at, prev_name, name, prev_market_cap, market_cap, "
+    "(market_cap - prev_market_cap) / prev_market_cap * 100 AS market_cap_change_pct, "
+    "prev_industry, industry FROM (SELECT *, lag(fetched_at) OVER w AS prev_fetched_at, "
+    "lag(name) OVER w AS prev_name, lag(market_cap) OVER w AS prev_market_cap, "
+    "lag(industry) OVER w AS prev_industry FROM (" + _VALID_PROFILES + ") "
+    "WINDOW w AS (PARTITION BY ticker ORDER BY fetched_at, response_id)) "
+    "WHERE prev_fetched_at IS NOT NULL AND (name IS DISTINCT FROM prev_name "
+    "OR market_cap IS DISTINCT FROM prev_market_cap OR industry IS DISTINCT FROM prev_industry)"
+)
