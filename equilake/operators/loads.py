@@ -86,3 +86,22 @@ def load_price_rows(bar_files: DataFrame, stored: DataFrame) -> DataFrame:
     """The price table after loading every accepted landed file into ``stored``."""
     winners = winning_bars(accepted_bars(bar_files), ["landed_at", "file_id"])
     return upsert_rows(stored.select(*PRICE_COLUMNS), winners, ["ticker", "dt"])
+
+
+def dividend_history(bar_files: DataFrame) -> DataFrame:
+    """Cash dividends per ticker and day from accepted landed files.
+
+    For each ``(ticker, dt)`` the latest accepted file (by ``landed_at``, then
+    ``file_id``) gives the amount; days where that file reports no positive
+    ``divCash`` are not dividends.
+    """
+    report = load_report(bar_files)
+    loaded = report.where(F.col("status") == "loaded").select("file_id")
+    rows = (bar_files.join(loaded, "file_id", "left_semi")
+            .select(ticker_from_file_name("file_name").alias("ticker"),
+                    parse_vendor_date("date").alias("dt"), "landed_at", "file_id",
+                    nan_to_null("divCash").alias("div_cash")))
+    latest = (rows.groupBy("ticker", "dt")
+              .agg(F.max(F.struct("landed_at", "file_id", "div_cash")).alias("w")))
+    return (latest.select("ticker", "dt", F.col("w.div_cash").alias("div_cash"))
+            .where(F.col("div_cash") > 0))

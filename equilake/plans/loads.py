@@ -383,3 +383,19 @@ def resume_price_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     run_price_refresh(spark, data_dir, out, as_of, start, batches=2, stop_after=1)
     run_price_refresh(spark, data_dir, out, as_of, start, batches=2)
     return _read_prices(spark, os.path.join(out, "prices"))
+
+
+def dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash dividends per ticker and day from accepted landed bar files."""
+    return ops.dividend_history(read_table(spark, data_dir, "bar_files"))
+
+
+DIVIDEND_HISTORY_SQL = (
+    "SELECT ticker, dt, w.div_cash AS div_cash FROM (SELECT ticker, dt, arg_max("
+    "struct_pack(div_cash), (landed_at, file_id, div_cash IS NOT NULL, coalesce(div_cash, 0))) AS w "
+    "FROM (SELECT upper(regexp_replace(file_name, '(?i)\\.parquet$', '')) AS ticker, "
+    + _FILE_DATE + " AS dt, landed_at, file_id, "
+    + _NAN.format(c="divCash") + " AS div_cash FROM bar_files "
+    "WHERE file_id IN (SELECT file_id FROM (" + _REPORT + ") WHERE status = 'loaded')) "
+    "GROUP BY ticker, dt) WHERE w.div_cash > 0"
+)
