@@ -92,33 +92,46 @@ def _read_prices(spark: SparkSession, path: str) -> DataFrame:
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every landed bar file into the stored price table.
 
-    Writes a per-file load report, sets rejected files' rows aside, upserts
-    the winning bars of accepted files (only touched year partitions are
-    rewritten) and writes a summary. Loading the same files again changes
-    nothing.
+    Writes a per-file load report and success/error counts, sets rejected
+    files' rows aside, upserts the winning bars of accepted files (only
+    touched year partitions are rewritten) and writes a summary. Loading the
+    same files again changes nothing.
     """
     out = out_dir or run_dir(spark, "load_price_files")
     table = os.path.join(out, "prices")
-    _seed_price_table(spark, data_dir, table)
-    load_files_into(spark, read_table(spark, data_dir, "bar_files"), table, out)
+    load_files_into(spark, read_table(spark, data_dir, "bar_files"), table, out,
+                    seed=lambda: _seed_price_table(spark, data_dir, table))
     return _read_prices(spark, table)
 
 
-def load_files_into(spark: SparkSession, bar_files: DataFrame, table: str, out: str) -> None:
-    """Report, set aside rejected files, upsert accepted ones and summarise."""
+def load_files_into(spark: SparkSession, bar_files: DataFrame, table: str, out: str,
+                    seed=None) -> None:
+    """Report, set aside rejected files, upsert accepted ones and summarise.
+
+    Independent steps run side by side: creating the table (``seed``) with
+    the report, and the rejected-file copy with the upsert.
+    """
     staging = os.path.join(out, "_staging")
-    ops.load_report(bar_files).write.mode("overwrite").parquet(os.path.join(out, "load_report"))
-    report = spark.read.parquet(os.path.join(out, "load_report"))
-    (report.agg(F.count_if(F.col("status") == "loaded").alias("files_loaded"),
-                F.count_if(F.col("status") == "rejected").alias("files_rejected"),
-                F.sum(F.when(F.col("status") == "loaded", F.col("rows"))).alias("rows_loaded"),
-                F.sum("bad_rows").alias("bad_rows"))
-     .write.mode("overwrite").parquet(os.path.join(out, "load_counts")))
+    report_path = os.path.join(out, "load_report")
+    first = {"report": lambda: ops.load_report(bar_files).write.mode("overwrite").parquet(
+        report_path)}
+    if seed is not None:
+        first["seed"] = seed
+    sinks.run_concurrently(first)
+    report = spark.read.parquet(report_path)
     rejected = report.where(F.col("status") == "rejected").select("file_id")
-    (bar_files.join(rejected, "file_id", "left_semi")
-     .write.mode("overwrite").parquet(os.path.join(out, "rejected_files")))
     winners = ops.winning_bars(ops.accepted_bars(bar_files, report), ["landed_at", "file_id"])
-    sinks.upsert_prices(spark, table, winners, staging)
+    counts = report.agg(
+        F.count_if(F.col("status") == "loaded").alias("files_loaded"),
+        F.count_if(F.col("status") == "rejected").alias("files_rejected"),
+        F.sum(F.when(F.col("status") == "loaded", F.col("rows"))).alias("rows_loaded"),
+        F.sum("bad_rows").alias("bad_rows"))
+    sinks.run_concurrently({
+        "counts": lambda: counts.write.mode("overwrite").parquet(os.path.join(out, "load_counts")),
+        "rejected": lambda: bar_files.join(rejected, "file_id", "left_semi").write.mode(
+            "overwrite").parquet(os.path.join(out, "rejected_files")),
+        "upsert": lambda: sinks.upsert_prices(spark, table, winners, staging),
+    })
     table_summary(_read_prices(spark, table)).write.mode("overwrite").parquet(
         os.path.join(out, "summary"))
 
@@ -151,12 +164,16 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rewritten; applying the same input twice equals applying it once.
     """
     out = out_dir or run_dir(spark, "upsert_prices")
-    table = os.path.join(out, "prices")
-    _seed_price_table(spark, data_dir, table)
+    table, staging = os.path.join(out, "prices"), os.path.join(out, "_staging")
     bars = payloads.ingest_price_payloads(read_table(spark, data_dir, "price_responses"),
                                           keep_pos=True)
     winners = ops.winning_bars(bars, ["fetched_at", "response_id", "pos"])
-    sinks.upsert_prices(spark, table, winners, os.path.join(out, "_staging"))
+    # Parsing the responses and creating the table do not depend on each other.
+    staged = sinks.run_concurrently({
+        "winners": lambda: sinks.stage(winners, staging),
+        "seed": lambda: _seed_price_table(spark, data_dir, table),
+    })["winners"]
+    sinks.upsert_prices(spark, table, staged, staging)
     return _read_prices(spark, table)
 
 
