@@ -15,7 +15,7 @@ from equilake.functions import is_decimal_text
 from equilake.operators import fundamentals as ops
 from equilake.operators.quality import check_constraints as audit
 from equilake.session import run_dir
-from equilake.sinks.tables import run_concurrently, stage, write_fanned_out
+from equilake.sinks.tables import run_concurrently, stage, write_fanned_out, write_partitioned
 from equilake.sources import facts as src
 from equilake.sources.payloads import ingest_profile_payloads
 from equilake.sources.tables import read_table
@@ -167,7 +167,12 @@ def load_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None =
         "fact_text": ops.text_facts(flat),
     }
     writes = {name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(
-        os.path.join(out, name))) for name, df in tables.items()}
+        os.path.join(out, name))) for name, df in tables.items() if name != "fact_numeric"}
+    # The largest table is laid out by period year and clustered by company and
+    # concept, so time-range and per-company reads skip files.
+    writes["fact_numeric"] = lambda: write_partitioned(
+        tables["fact_numeric"].withColumn("year", F.year("period_end")),
+        os.path.join(out, "fact_numeric"), ["year"], ["cik", "concept_id"], create=True)
     writes["archive"] = lambda: write_archive(ops.archive_filings(flat), os.path.join(out, "archive"))
     run_concurrently(writes)
     written = {name: spark.read.parquet(os.path.join(out, name)) for name in tables}

@@ -156,3 +156,18 @@ def test_check_constraints(spark, case):
         ("dim_filing", "conflict", sum(1 for c in combos.values() if len(c) > 1)),
     ], columns=["table_name", "check_name", "violations"])
     assert_same_rows(jobs.check_constraints(spark, d), exp)
+
+
+def test_load_fundamentals_writes_audited_tables(spark):
+    from equilake.session import run_dir
+
+    d = os.path.join(data_root(), "sf0.01")
+    out = run_dir(spark, "test-load-fundamentals")
+    jobs.load_fundamentals(spark, d, out_dir=out).count()
+    for name in ["dim_entity", "dim_filing", "dim_concept", "dim_unit", "fact_numeric",
+                 "fact_text", "archive", "key_audit"]:
+        assert os.path.isdir(os.path.join(out, name)), name
+    assert any(n.startswith("year=") for n in os.listdir(os.path.join(out, "fact_numeric")))
+    audit = {(r.table_name, r.check_name): r.violations
+             for r in spark.read.parquet(os.path.join(out, "key_audit")).collect()}
+    assert audit and all(v == 0 for v in audit.values()), audit
