@@ -254,14 +254,16 @@ def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None
             "dim_concept": ops.concepts(src.concept_entries(wave)),
             "dim_unit": ops.units(flat),
         }
+        merged = {}
         for name, rows in incoming.items():
             if name not in current:
-                merged = rows
+                merged[name] = rows
             elif name in ("dim_concept", "dim_unit"):
-                merged = add_new(current[name], rows, keys[name])
+                merged[name] = add_new(current[name], rows, keys[name])
             else:
-                merged = upsert_rows(current[name], rows, keys[name])
-            path = os.path.join(out, name, f"wave={wave_no}")
-            merged.write.mode("overwrite").parquet(path)
-            current[name] = spark.read.parquet(path)
+                merged[name] = upsert_rows(current[name], rows, keys[name])
+        paths = {name: os.path.join(out, name, f"wave={wave_no}") for name in merged}
+        run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode(
+            "errorifexists").parquet(path)) for name, df in merged.items()})
+        current = {name: spark.read.parquet(path) for name, path in paths.items()}
     return current["fact_numeric"]
