@@ -109,8 +109,15 @@ def peer_comparison(spark: SparkSession, data_dir: str, industry: str = "Semicon
 
 def fundamental_series(spark: SparkSession, data_dir: str, ticker: str | None = None,
                        metric: str = "shares_out") -> DataFrame:
-    """One mart metric of one company over time."""
-    return ops.fundamental_series(mart_quarterly(spark, data_dir), metric, ticker)
+    """One mart metric of one company over time.
+
+    The mart is staged once, since choosing the default company and reading
+    its rows both scan it.
+    """
+    mart = mart_quarterly(spark, data_dir)
+    if ticker is None:
+        mart = stage(mart, os.path.join(run_dir(spark, "fundamental_series"), "_staging"))
+    return ops.fundamental_series(mart, metric, ticker)
 
 
 def archive_raw_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

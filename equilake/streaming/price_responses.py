@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from equilake.sinks.tables import run_concurrently
 from equilake.sources import payloads
 from equilake.streaming.common import batch_path, landed_stream, run_available
 
@@ -26,10 +27,12 @@ def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
     bars_root, failures_root = os.path.join(out_dir, "bars"), os.path.join(out_dir, "failures")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        payloads.ingest_price_payloads(batch).write.mode("overwrite").parquet(
-            batch_path(bars_root, batch_id))
-        payloads.price_response_failures(batch).write.mode("overwrite").parquet(
-            batch_path(failures_root, batch_id))
+        run_concurrently({
+            "bars": lambda: payloads.ingest_price_payloads(batch).write.mode("overwrite").parquet(
+                batch_path(bars_root, batch_id)),
+            "failures": lambda: payloads.price_response_failures(batch).write.mode(
+                "overwrite").parquet(batch_path(failures_root, batch_id)),
+        })
 
     run_available(stream, process, os.path.join(out_dir, "_checkpoint"))
 
