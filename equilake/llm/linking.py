@@ -20,14 +20,16 @@ from equilake.llm.graph import components
 from equilake.llm.words import mix, powers
 from equilake.sinks.tables import stage
 
-#: Yields the id and the sorted distinct members of every set in some record batches.
-Sets = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]
-#: Gives the keys of a set, and the number of its members that come before each key in the order.
-Keys = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+#: Tells for an array of set ids which of them are wanted.
+Wanted = Callable[[np.ndarray], np.ndarray]
+#: Yields the id and the sorted distinct members of every wanted set in some record batches.
+Sets = Callable[[Iterator[pa.RecordBatch], Wanted], Iterator[tuple[int, np.ndarray]]]
+#: Yields rows (key, place, node, members): under which keys a set is filed, how many of its members
+#: come before each key in the global order, and how many there are.
+Keyed = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 #: Bits of the sketch of wanted sets: 8 MB for any number of sets.
 SKETCH_BITS = 2**26
-ROWS = 20_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -53,42 +55,13 @@ def sketch(ids: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def in_sketch(bits: np.ndarray, value: int) -> bool:
-    slot = value & (SKETCH_BITS - 1)
-    return bool(bits[slot >> 3] >> (slot & 7) & 1)
-
-
-def filed(docs: DataFrame, sets: Sets, keys: Keys) -> DataFrame:
-    """A row (key, place, node, members) for every key of every set, once for each task."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        parts: list[tuple[np.ndarray, ...]] = []
-        held = 0
-        for node, members in sets(batches):
-            if node in seen:
-                continue
-            seen.add(node)
-            key, place = keys(members)
-            parts.append((key.view(np.int64), place.astype(np.int32), np.full(len(key), node),
-                          np.full(len(key), len(members), np.int32)))
-            held += len(key)
-            if held >= ROWS:
-                yield flat(parts)
-                parts, held = [], 0
-        if held:
-            yield flat(parts)
-
-    def flat(parts: list) -> pa.RecordBatch:
-        columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns],
-                                          names=["key", "place", "node", "members"])
-
-    return docs.mapInArrow(rows, "key long, place int, node long, members int")
+def in_sketch(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    slots = ids & (SKETCH_BITS - 1)
+    return (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
-    """The rows of ``filed`` whose key has several sets, each with the first set of its key.
+    """The filed rows whose key has several sets, each with the first set of its key.
 
     Rows are dealt by ranges of all columns, so a key with very many sets is
     spread over tasks; each task then has a first set of its own for it.
@@ -147,8 +120,8 @@ def overlaps(pairs: DataFrame, docs: DataFrame, sets: Sets, fragments: int, fold
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for node, members in sets(batches):
-            if node in seen or not in_sketch(bits.value, node):
+        for node, members in sets(batches, lambda ids: in_sketch(bits.value, ids)):
+            if node in seen:
                 continue
             seen.add(node)
             part = (members >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
@@ -172,7 +145,7 @@ def overlaps(pairs: DataFrame, docs: DataFrame, sets: Sets, fragments: int, fold
         "union", F.col("members_a") + F.col("members_b") - F.col("shared"))
 
 
-def similar_components(docs: DataFrame, sets: Sets, keys: Keys, percent: int, folder: str,
+def similar_components(docs: DataFrame, keyed: Keyed, sets: Sets, percent: int, folder: str,
                        fragments: int = 4, ordered: bool = True) -> DataFrame:
     """Components of all sets of ``docs`` linked by a Jaccard similarity of ``percent`` or more.
 
@@ -180,7 +153,8 @@ def similar_components(docs: DataFrame, sets: Sets, keys: Keys, percent: int, fo
     says that a key is a member and its place counts the members before it,
     which rules out many pairs unseen.
     """
-    postings = stage(shared_keys(filed(docs, sets, keys)), folder)
+    postings = stage(shared_keys(docs.mapInArrow(
+        keyed, "key long, place int, node long, members int")), folder)
     sizes = (F.least("members", "lead_members") * 100 >= F.greatest("members", "lead_members") * percent)
     near = sizes & may_link(percent, "members", "place", "lead_members", "lead_place") if ordered else sizes
     best = (postings.where("node <> lead").where(near)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm.linking import set_id, similar_components
+from equilake.llm.linking import Wanted, set_id, similar_components
 from equilake.llm.words import grams, hash_words, mix, pieces
 from equilake.session import run_dir
 from equilake.sinks.tables import stage
@@ -28,13 +28,16 @@ COUNTERS = 2**18
 def gram_sets(size: int, text: str = "text"):
     """A function from record batches to the distinct n-grams of every text that has words."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    def sets(batches: Iterator[pa.RecordBatch],
+             wanted: Wanted | None = None) -> Iterator[tuple[int, np.ndarray]]:
         for piece in pieces(batches, text):
             words = hash_words(piece.column(text))
             for start, end in zip(words.first[:-1], words.first[1:], strict=True):
                 if end > start:
                     members = np.unique(grams(words.hashes[start:end], size))
-                    yield set_id(members), members
+                    node = set_id(members)
+                    if wanted is None or wanted(np.array([node]))[0]:
+                        yield node, members
 
     return sets
 
@@ -94,16 +97,30 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
     docs = docs.select(id_column, text)
     order = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size, text))
 
-    def rarest(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def rarest(members: np.ndarray) -> np.ndarray:
         n = len(members)
         least = -(-n * percent // 100)
         if n * 100 // percent == n == least:  # only an equal set could be similar enough
-            return members[:0], members[:0]
-        ranked = members[np.lexsort((members, order.value[counter(members)]))]
-        return ranked[:n - least + 1], np.arange(n - least + 1)
+            return members[:0]
+        return members[np.lexsort((members, order.value[counter(members)]))][:n - least + 1]
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for piece in batches:
+            rows = []
+            for node, members in gram_sets(size, text)(iter([piece])):
+                if node not in seen:
+                    seen.add(node)
+                    keys = rarest(members)
+                    rows.append((keys.view(np.int64), np.arange(len(keys), dtype=np.int32),
+                                 np.full(len(keys), node), np.full(len(keys), len(members), np.int32)))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)],
+                    names=["key", "place", "node", "members"])
 
     sets = stage(documents_as_sets(docs, size, id_column, text), folder)
-    found = similar_components(docs, gram_sets(size, text), rarest, percent, folder)
+    found = similar_components(docs, keyed, gram_sets(size, text), percent, folder)
     nodes = (sets.where("node is not null").groupBy("node").agg(F.min(id_column).alias("first"))
              .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     nodes = stage(nodes, folder)

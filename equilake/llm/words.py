@@ -46,7 +46,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 class Words:
     """Hashes of all words of some texts; text i has words ``first[i]:first[i + 1]``.
 
-    ``starts`` and ``ends`` are byte offsets into the joined texts, and
+    ``starts`` and ``ends`` are byte offsets into ``data``, the joined texts, and
     ``text_starts`` says where each text begins there.
     """
 
@@ -55,6 +55,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     text_starts: np.ndarray
+    data: np.ndarray
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = BETWEEN_SPACES) -> Word
     else:
         codes = np.where(inside[:-1], _CODES[data], np.uint64(0)) * powers(_BASE, len(data))
         hashes = mix(np.add.reduceat(codes, starts) * powers(_INVERSE, len(data))[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, offsets)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, offsets, data)
 
 
 def grams(words: np.ndarray, size: int) -> np.ndarray:
