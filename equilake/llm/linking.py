@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilake.llm.graph import components
-from equilake.llm.words import mix, powers
+from equilake.llm.words import mix
 from equilake.sinks.tables import stage
 
 #: Tells for an array of set ids which of them are wanted.
@@ -30,13 +30,11 @@ Keyed = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 #: Bits of the sketch of wanted sets: 8 MB for any number of sets.
 SKETCH_BITS = 2**26
-_STEP = np.uint64(0xD6E8FEB86659FD93)
 
-
-def set_id(members: np.ndarray) -> int:
-    """A signed 64-bit id of a set, from its sorted distinct members."""
-    total = np.sum(mix(members) * powers(_STEP, len(members)), keepdims=True, dtype=np.uint64)
-    return int(mix(total + np.uint64(len(members))).view(np.int64)[0])
+def set_ids(members: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A signed 64-bit id for each set; set i has the distinct members ``first[i]:first[i + 1]``, at least one."""
+    sums = np.add.reduceat(mix(members), first[:-1]) if len(first) > 1 else np.zeros(0, np.uint64)
+    return mix(sums + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
 def sketch(ids: DataFrame) -> np.ndarray:
@@ -103,27 +101,30 @@ def shared_keys(rows: DataFrame) -> DataFrame:
 
 
 def may_link(percent: int, members: str, place: str, others: str, other_place: str) -> F.Column:
-    """Whether two sets that share a member at these places can be similar enough at all."""
-    most = (F.least(F.col(place), F.col(other_place)) + 1
-            + F.least(F.col(members) - F.col(place), F.col(others) - F.col(other_place)) - 1)
-    return most * (100 + percent) >= (F.col(members) + F.col(others)) * percent
+    """Whether the key at these places can be the first one that two similar sets share.
+
+    To be similar they must share ``both`` members, so they share one among all
+    but the last ``both`` - 1 members of each.
+    """
+    both = F.ceil((F.col(members) + F.col(others)) * percent / (100 + percent))
+    return (F.col(place) <= F.col(members) - both) & (F.col(other_place) <= F.col(others) - both)
 
 
-def overlaps(pairs: DataFrame, docs: DataFrame, sets: Sets, fragments: int, folder: str) -> DataFrame:
-    """``pairs`` (a, b, members_a, members_b) with their exact Jaccard similarity.
+def overlaps(pairs: DataFrame, docs: DataFrame, holders: DataFrame, sets: Sets, fragments: int,
+             folder: str) -> DataFrame:
+    """``pairs`` (a, b, members_a, members_b) with what they share and have together.
 
-    Only members of the wanted sets are read. Each fragment of the order of
-    members is intersected by itself, and the counts are summed for each pair.
+    Of each wanted set one document is read, as ``holders`` (node, holder) names
+    it. Each fragment of the order of members is intersected by itself, and the
+    counts are summed for each pair.
     """
-    wanted = stage(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), folder)
-    bits = docs.sparkSession.sparkContext.broadcast(sketch(wanted))
+    spark = docs.sparkSession
+    wanted = stage(pairs.select("a").union(pairs.select("b")).toDF("node").distinct()
+                   .join(holders, "node").groupBy("node").agg(F.min("holder").alias("holder")), folder)
+    bits = spark.sparkContext.broadcast((sketch(wanted.select("holder")), sketch(wanted.select("node"))))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for node, members in sets(batches, lambda ids: in_sketch(bits.value, ids)):
-            if node in seen:
-                continue
-            seen.add(node)
+        for node, members in sets(held(batches), lambda ids: in_sketch(bits.value[1], ids)):
             part = (members >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
             edges = np.searchsorted(part, np.arange(fragments + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(edges))
@@ -133,39 +134,69 @@ def overlaps(pairs: DataFrame, docs: DataFrame, sets: Sets, fragments: int, fold
                 [pa.array(np.full(len(full), node)), pa.array(full.astype(np.int32)), lists],
                 names=["node", "fragment", "part"])
 
-    parts = stage(docs.mapInArrow(rows, "node long, fragment int, part array<long>")
-                  .join(wanted, "node", "left_semi").dropDuplicates(["node", "fragment"]), folder)
-    left = parts.toDF("a", "fragment", "part_a")
-    right = parts.toDF("b", "fragment", "part_b")
-    shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", "members_a", "members_b",
-                      F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
-              .groupBy("a", "b", "members_a", "members_b").agg(F.sum("shared").alias("shared")))
-    return shared.withColumn(
-        "union", F.col("members_a") + F.col("members_b") - F.col("shared"))
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mask = in_sketch(bits.value[0], batch.column(0).to_numpy().astype(np.int64))
+            if mask.any():
+                yield batch.filter(pa.array(mask))
+
+    parts = stage(docs.mapInArrow(rows, "node long, fragment int, part array<long>"), folder)
+    shared = (pairs.join(parts.toDF("a", "fragment", "part_a"), "a")
+              .join(parts.toDF("b", "fragment", "part_b"), ["b", "fragment"])
+              .select(*pairs.columns, "fragment", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
+              # A set can come from several documents.
+              .groupBy(*pairs.columns, "fragment").agg(F.max("shared").alias("shared"))
+              .groupBy(*pairs.columns).agg(F.sum("shared").alias("shared")))
+    return shared.withColumn("union", F.col("members_a") + F.col("members_b") - F.col("shared"))
+
+
+PAIR = ["a", "b", "members_a", "members_b"]
+
+
+def first_pairs(postings: DataFrame) -> DataFrame:
+    """Pairs of a set and the first set under one of its keys, with the number of such keys."""
+    return (postings.where("node <> lead")
+            .select(F.col("node").alias("a"), F.col("lead").alias("b"), F.col("members").alias("members_a"),
+                    F.col("lead_members").alias("members_b")).groupBy(*PAIR).count())
+
+
+def filed(docs: DataFrame, keyed: Keyed, folder: str) -> DataFrame:
+    return stage(shared_keys(docs.mapInArrow(keyed, "key long, place int, node long, members int")), folder)
+
+
+def linked(percent: int) -> F.Column:
+    return F.col("shared") * 100 >= F.col("union") * percent
+
+
+def banded_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets: Sets, percent: int,
+                      folder: str) -> DataFrame:
+    """Components of sets with a Jaccard similarity of ``percent`` or more, found under equal band keys.
+
+    Under each key a set is compared with the first one only, so the work grows
+    with the number of sets, not of pairs. Arguments are as for ``similar_components``.
+    """
+    postings = filed(docs, keyed, folder)
+    sizes = F.least("members", "lead_members") * 100 >= F.greatest("members", "lead_members") * percent
+    pairs = stage(first_pairs(postings.where(sizes)).select(*PAIR), folder)
+    found = overlaps(pairs, docs, holders, sets, 1, folder).where(linked(percent))
+    return components(found.select("a", "b"), folder)
 
 
-def similar_components(docs: DataFrame, keyed: Keyed, sets: Sets, percent: int, folder: str,
-                       fragments: int = 4, ordered: bool = True) -> DataFrame:
+def similar_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets: Sets, percent: int, folder: str,
+                       fragments: int = 4) -> DataFrame:
     """Components of all sets of ``docs`` linked by a Jaccard similarity of ``percent`` or more.
 
-    Returns ``node`` and ``component`` for sets that have a link. ``ordered``
-    says that a key is a member and its place counts the members before it,
-    which rules out many pairs unseen.
+    ``docs`` has an integer id first, and ``holders`` (node, holder) names
+    documents that have each set. The keys of a set are its first members in one
+    global order. Returns ``node`` and ``component`` for sets that have a link.
     """
-    postings = stage(shared_keys(docs.mapInArrow(
-        keyed, "key long, place int, node long, members int")), folder)
-    sizes = (F.least("members", "lead_members") * 100 >= F.greatest("members", "lead_members") * percent)
-    near = sizes & may_link(percent, "members", "place", "lead_members", "lead_place") if ordered else sizes
-    best = (postings.where("node <> lead").where(near)
-            .groupBy("node", "members", "lead", "lead_members").count()
-            .groupBy("node", "members")
-            .agg(F.max(F.struct("count", "lead", "lead_members")).alias("best")))
-    pairs = best.select(F.col("node").alias("a"), F.col("best.lead").alias("b"),
-                        F.col("members").alias("members_a"), F.col("best.lead_members").alias("members_b"))
-    first = stage(overlaps(stage(pairs, folder), docs, sets, fragments, folder), folder)
-    linked = (F.col("shared") * 100 >= F.col("union") * percent)
-    found = components(first.where(linked), folder)
+    postings = filed(docs, keyed, folder)
+    near = may_link(percent, "members", "place", "lead_members", "lead_place")
+    best = (first_pairs(postings.where(near)).groupBy("a", "members_a")
+            .agg(F.max(F.struct("count", "b", "members_b")).alias("best")))
+    pairs = best.select("a", F.col("best.b").alias("b"), "members_a", F.col("best.members_b").alias("members_b"))
+    first = stage(overlaps(stage(pairs, folder), docs, holders, sets, fragments, folder), folder)
+    found = components(first.where(linked(percent)), folder)
 
     # What else can link: sets under one key that are still in different components. Two sets whose
     # distances to the same third one differ by more than a link's distance can't be linked.
@@ -177,18 +208,18 @@ def similar_components(docs: DataFrame, keyed: Keyed, sets: Sets, percent: int,
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("key"))
     mixed = stage(placed.join(mixed, "key", "left_semi"), folder)
-    other = mixed.select("key", *(F.col(c).alias(f"{c}_b") for c in mixed.columns if c != "key"))
+    other = mixed.select(*(F.col(c).alias(f"{c}_b") for c in mixed.columns))
     apart = ((F.col("near") == F.col("near_b"))
              & (F.abs(F.col("likeness") - F.col("likeness_b")) * 100 > 100 - percent + 1e-6))
     met = ((F.col("near") == F.col("node_b")) | (F.col("near_b") == F.col("node")))
-    fits = (F.least("members", "members_b") * 100 >= F.greatest("members", "members_b") * percent)
-    if ordered:
-        fits &= may_link(percent, "members", "place", "members_b", "place_b")
-    rest = (mixed.join(other, (mixed["key"] == other["key"]) & (F.col("node") < F.col("node_b"))
-                       & (F.col("component") != F.col("component_b")) & fits
+    rest = (mixed.join(other, (F.col("key") == F.col("key_b")) & (F.col("node") < F.col("node_b"))
+                       & (F.col("component") != F.col("component_b"))
+                       & may_link(percent, "members", "place", "members_b", "place_b")
                        & ~F.coalesce(apart | met, F.lit(False)))
             .select(F.col("node").alias("a"), F.col("node_b").alias("b"),
-                    F.col("members").alias("members_a"), F.col("members_b")).distinct())
-    second = stage(overlaps(stage(rest, folder), docs, sets, fragments, folder).where(linked), folder)
-    links = first.where(linked).select("a", "b").union(second.select("a", "b"))
-    return components(links, folder)
+                    F.col("members").alias("members_a"), "members_b").distinct())
+    rest = stage(rest, folder)
+    if rest.isEmpty():
+        return found
+    second = stage(overlaps(rest, docs, holders, sets, fragments, folder).where(linked(percent)), folder)
+    return components(first.where(linked(percent)).select("a", "b").union(second.select("a", "b")), folder)

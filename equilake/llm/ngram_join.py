@@ -9,13 +9,14 @@ are counted in each fragment separately and summed for each pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm.linking import Wanted, set_id, similar_components
+from equilake.llm.linking import Wanted, set_ids, similar_components
 from equilake.llm.words import grams, hash_words, mix, pieces
 from equilake.session import run_dir
 from equilake.sinks.tables import stage
@@ -25,61 +26,70 @@ from equilake.sources.tables import read_table
 COUNTERS = 2**18
 
 
-def gram_sets(size: int, text: str = "text"):
-    """A function from record batches to the distinct n-grams of every text that has words."""
-
-    def sets(batches: Iterator[pa.RecordBatch],
-             wanted: Wanted | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        for piece in pieces(batches, text):
-            words = hash_words(piece.column(text))
-            for start, end in zip(words.first[:-1], words.first[1:], strict=True):
-                if end > start:
-                    members = np.unique(grams(words.hashes[start:end], size))
-                    node = set_id(members)
-                    if wanted is None or wanted(np.array([node]))[0]:
-                        yield node, members
-
-    return sets
+@dataclass
+class Sets:
+    """Distinct n-grams of texts: set i has ``members[first[i]:first[i + 1]]``, sorted, and belongs to ``texts[i]``."""
+
+    texts: np.ndarray
+    nodes: np.ndarray
+    members: np.ndarray
+    first: np.ndarray
+
+
+def gram_sets(texts: pa.Array, size: int) -> Sets:
+    """The n-grams of every text that has words."""
+    words = hash_words(texts)
+    lengths = np.diff(words.first)
+    used = np.flatnonzero(lengths)
+    starts, lengths = words.first[:-1][used], lengths[used]
+    counts = np.maximum(lengths - size + 1, 1)
+    first = np.append(0, np.cumsum(counts))
+    owner = np.repeat(np.arange(len(used)), counts)
+    runs = grams(words.hashes, size) if len(words.hashes) else words.hashes
+    at = np.arange(first[-1]) - first[:-1][owner] + starts[owner]
+    members = runs[np.minimum(at, len(runs) - 1)]
+    for i in np.flatnonzero(lengths < size):
+        members[first[i]] = grams(words.hashes[starts[i]:starts[i] + lengths[i]], size)[0]
+    for start, end in zip(first[:-1], first[1:], strict=True):
+        members[start:end].sort()
+    new = np.ones(len(members), bool)
+    new[1:] = (members[1:] != members[:-1]) | (owner[1:] != owner[:-1])
+    members = members[new]
+    first = np.append(0, np.cumsum(np.bincount(owner[new], minlength=len(used))))
+    return Sets(used, set_ids(members, first), members, first)
 
 
 def counter(members: np.ndarray) -> np.ndarray:
     return (mix(members) >> np.uint64(46)).astype(np.int64)
 
 
-def frequencies(docs: DataFrame, size: int, text: str) -> np.ndarray:
-    """How many documents have n-grams under each counter."""
-    sets = gram_sets(size, text)
+def summarized(docs: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
+    """A row (id, node, n_shingles) per document, and rows (slot, n) with how many n-grams each counter saw.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for _, members in sets(batches):
-            np.add.at(total, counter(members), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
-
-    rows = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(COUNTERS, np.int64)
-    out[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return out
-
-
-def documents_as_sets(docs: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
-    """A row (id, node, n_shingles) per document; node is null and n_shingles 0 without words."""
+    ``node`` is null and ``n_shingles`` 0 without words.
+    """
+    kind = docs.schema[id_column].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        names = [id_column, "node", "n_shingles", "slot", "n"]
+        ids = None
         for piece in pieces(batches, text):
-            words = hash_words(piece.column(text))
-            nodes, counts = [], []
-            for start, end in zip(words.first[:-1], words.first[1:], strict=True):
-                members = np.unique(grams(words.hashes[start:end], size))
-                nodes.append(set_id(members) if len(members) else None)
-                counts.append(len(members))
+            sets = gram_sets(piece.column(text), size)
+            total += np.bincount(counter(sets.members), minlength=COUNTERS)
+            nodes, counts = np.zeros(piece.num_rows, np.int64), np.zeros(piece.num_rows, np.int64)
+            nodes[sets.texts], counts[sets.texts] = sets.nodes, np.diff(sets.first)
+            ids = piece.column(id_column)
+            empty = pa.nulls(piece.num_rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [piece.column(id_column), pa.array(nodes, pa.int64()), pa.array(counts, pa.int64())],
-                names=[id_column, "node", "n_shingles"])
+                [ids, pa.array(nodes, mask=counts == 0), pa.array(counts), empty, empty], names=names)
+        used = np.flatnonzero(total)
+        if len(used):
+            empty = pa.nulls(len(used), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(used), ids.type), empty, empty, pa.array(used), pa.array(total[used])], names=names)
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.mapInArrow(rows, f"`{id_column}` {kind}, node long, n_shingles long")
+    return docs.mapInArrow(rows, f"`{id_column}` {kind}, node long, n_shingles long, slot long, n long")
 
 
 def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
@@ -90,37 +100,46 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
     set and the smallest id that it reaches over links. Words lie between white
     space and A-Z count as a-z; a text of fewer than ``size`` words is one
     n-gram. Texts that are null, empty or blank have an empty set and link with
-    nothing. Repeated texts are one set, however many. An empty table gives an
+    nothing. Ids are integers. Repeated texts are one set, however many. An empty table gives an
     empty result; other columns are ignored. ``folder`` must be shared by all
     executors.
     """
     docs = docs.select(id_column, text)
-    order = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size, text))
-
-    def rarest(members: np.ndarray) -> np.ndarray:
-        n = len(members)
-        least = -(-n * percent // 100)
-        if n * 100 // percent == n == least:  # only an equal set could be similar enough
-            return members[:0]
-        return members[np.lexsort((members, order.value[counter(members)]))][:n - least + 1]
+    found = stage(summarized(docs, size, id_column, text), folder)
+    counts = found.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    order = docs.sparkSession.sparkContext.broadcast(frequency)
+    sets = found.where("slot is null").select(id_column, "node", "n_shingles")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for piece in batches:
+        for piece in pieces(batches, text):
+            found = gram_sets(piece.column(text), size)
+            ranks = order.value[counter(found.members)]
             rows = []
-            for node, members in gram_sets(size, text)(iter([piece])):
-                if node not in seen:
-                    seen.add(node)
-                    keys = rarest(members)
+            for node, start, end in zip(found.nodes.tolist(), found.first[:-1], found.first[1:], strict=True):
+                n = int(end - start)
+                least = -(-n * percent // 100)
+                # Of some small sets, only an equal one could be similar enough.
+                if node not in seen and not n * 100 // percent == n == least:
+                    keys = found.members[start:end][np.argsort(ranks[start:end], kind="stable")[:n - least + 1]]
                     rows.append((keys.view(np.int64), np.arange(len(keys), dtype=np.int32),
-                                 np.full(len(keys), node), np.full(len(keys), len(members), np.int32)))
+                                 np.full(len(keys), node), np.full(len(keys), n, np.int32)))
+                seen.add(node)
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)],
                     names=["key", "place", "node", "members"])
 
-    sets = stage(documents_as_sets(docs, size, id_column, text), folder)
-    found = similar_components(docs, keyed, gram_sets(size, text), percent, folder)
+    def members(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[tuple[int, np.ndarray]]:
+        for piece in pieces(batches, text):
+            found = gram_sets(piece.column(text), size)
+            for i in np.flatnonzero(wanted(found.nodes)):
+                yield int(found.nodes[i]), found.members[found.first[i]:found.first[i + 1]]
+
+    holders = sets.where("node is not null").select("node", F.col(id_column).alias("holder"))
+    found = similar_components(docs, holders, keyed, members, percent, folder)
     nodes = (sets.where("node is not null").groupBy("node").agg(F.min(id_column).alias("first"))
              .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     nodes = stage(nodes, folder)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes taken through the vector code at a time; one longer text is taken alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 200_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -36,12 +37,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
+@lru_cache(maxsize=8)
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[:1] = 1
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    return _powers(int(base), 1 << max(n - 1, 1).bit_length())[:n]
+
+
 @dataclass
 class Words:
     """Hashes of all words of some texts; text i has words ``first[i]:first[i + 1]``.
@@ -83,7 +90,9 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = BETWEEN_SPACES) -> Word
     if len(starts) == 0:
         hashes = np.zeros(0, np.uint64)
     else:
-        codes = np.where(inside[:-1], _CODES[data], np.uint64(0)) * powers(_BASE, len(data))
+        codes = _CODES[data]
+        codes *= powers(_BASE, len(data))
+        codes *= inside[:-1]
         hashes = mix(np.add.reduceat(codes, starts) * powers(_INVERSE, len(data))[starts])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, offsets, data)
 
