@@ -8,14 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.functions import is_decimal_text
 from equilake.operators import fundamentals as ops
 from equilake.operators.quality import check_constraints as audit
 from equilake.session import run_dir
-from equilake.sinks.tables import run_concurrently, stage, write_fanned_out, write_partitioned
+from equilake.sinks.tables import (
+    run_concurrently,
+    stage,
+    table_exists,
+    write_fanned_out,
+    write_partitioned,
+)
 from equilake.sources import facts as src
 from equilake.sources.payloads import ingest_profile_payloads
 from equilake.sources.tables import read_table
@@ -169,7 +175,7 @@ def load_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None =
                                    _profiles(spark, data_dir)),
         "dim_filing": ops.filings(flat),
         "dim_concept": ops.concepts(src.concept_entries(parsed)),
-        "dim_unit": ops.units(flat),
+        "dim_unit": ops.units(src.flatten_facts(parsed)),
         "fact_numeric": ops.numeric_facts(flat, load_ts),
         "fact_text": ops.text_facts(flat),
     }
@@ -233,26 +239,33 @@ def price_fundamental_alignment(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the fundamentals tables current as documents arrive.
 
-    Documents arrive in two waves: every company's earlier fetches, then the
-    latest ones. Each wave inserts or replaces companies on ``cik``, filings
-    on ``accn`` and numeric and text facts on ``fact_id``, and adds concepts
-    and units not seen before. Returns the numeric fact table after both.
+    All documents are applied, each company's in the order of their fetches, so
+    the latest wins for every key and what only an older one has stays. A document
+    inserts or replaces companies on ``cik``, filings on ``accn`` and numeric and
+    text facts on ``fact_id``, and adds concepts and units not seen before. A
+    later call on the same ``out_dir`` goes on from the tables there. Returns the
+    numeric fact table.
     """
     from equilake.operators.loads import insert_if_absent as add_new
     from equilake.operators.loads import upsert_rows
 
     out = out_dir or run_dir(spark, "upsert_fundamentals")
     staging = os.path.join(out, "_staging")
-    parsed = stage(_parsed(spark, data_dir), staging)
-    newest = src.latest_documents(parsed)
-    waves = [parsed.join(newest.select("doc_id"), "doc_id", "left_anti"), newest]
+    turn = F.row_number().over(Window.partitionBy("cik").orderBy("fetched_at", "doc_id"))
+    parsed = stage(_parsed(spark, data_dir).withColumn("turn", turn), staging)
     cik_map = read_table(spark, data_dir, "cik_map")
     profiles = _profiles(spark, data_dir)
     keys = {"dim_entity": ["cik"], "dim_filing": ["accn"], "fact_numeric": ["fact_id"],
             "fact_text": ["fact_id"], "dim_concept": ["concept_id"], "dim_unit": ["unit_id"]}
     current: dict[str, DataFrame] = {}
-    for wave_no, wave in enumerate(waves):
-        flat = stage(src.flatten_facts(src.latest_documents(wave)), staging)
+    version = 0
+    versions = os.path.join(out, "versions")
+    if table_exists(spark, versions):  # it names a version once all of its tables are written
+        version = spark.read.parquet(versions).agg(F.max("version")).first()[0]
+        current = {name: spark.read.parquet(os.path.join(out, name, f"version={version}")) for name in keys}
+    for number in range(1, (parsed.agg(F.max("turn")).first()[0] or 0) + 1):
+        wave = parsed.where(F.col("turn") == number).drop("turn")
+        flat = stage(src.flatten_facts(wave), staging)
         incoming = {
             "dim_entity": ops.entities(wave, cik_map, profiles),
             "dim_filing": ops.filings(flat),
@@ -269,8 +282,10 @@ def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None
                 merged[name] = add_new(current[name], rows, keys[name])
             else:
                 merged[name] = upsert_rows(current[name], rows, keys[name])
-        paths = {name: os.path.join(out, name, f"wave={wave_no}") for name in merged}
-        run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode(
-            "errorifexists").parquet(path)) for name, df in merged.items()})
-        current = {name: spark.read.parquet(path) for name, path in paths.items()}
-    return current["fact_numeric"]
+        version += 1
+        paths = {name: os.path.join(out, name, f"version={version}") for name in merged}
+        run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+                          for name, df in merged.items()})
+        spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(versions)
+        current = {name: spark.read.schema(merged[name].schema).parquet(path) for name, path in paths.items()}
+    return current["fact_numeric"] if current else ops.numeric_facts(src.flatten_facts(parsed))

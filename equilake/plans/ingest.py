@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions import trimmed_upper
 from equilake.operators.universe import universe_symbols
-from equilake.schemas import PROFILE_COLUMNS, RAW_BAR_FIELDS
+from equilake.schemas import PROFILE_COLUMNS, RAW_BAR_FIELDS, RAW_STORE_SCHEMA
 from equilake.session import run_dir
 from equilake.sinks.tables import replace_keyed_table, stage, table_exists, write_fanned_out
 from equilake.sources import payloads
@@ -112,7 +112,7 @@ def land_raw_copies(responses: DataFrame, raw_path: str) -> DataFrame:
     bars = payloads.explode_price_bars(responses).select(
         "ticker", "pos", *RAW_BAR_FIELDS, "response_id")
     write_fanned_out(bars, raw_path, ["ticker"], ["pos"], dynamic=True)
-    stored = responses.sparkSession.read.parquet(raw_path)
+    stored = responses.sparkSession.read.schema(RAW_STORE_SCHEMA).parquet(raw_path)
     return stored.select("ticker", "pos", *RAW_BAR_FIELDS, "response_id")
 
 

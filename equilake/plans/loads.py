@@ -20,7 +20,7 @@ from equilake.operators.screens import PRICE_SCREEN_COLUMNS
 from equilake.operators.universe import stale_symbols, universe_symbols
 from equilake.plans.ingest import EXPLODED_BARS_SQL, VENDOR_DATE_SQL, land_raw_copies
 from equilake.plans.screens import price_change_screen
-from equilake.schemas import PRICE_COLUMNS
+from equilake.schemas import PRICE_COLUMNS, RAW_STORE_SCHEMA
 from equilake.session import run_dir
 from equilake.sinks import tables as sinks
 from equilake.sources import payloads
@@ -86,7 +86,7 @@ def _seed_price_table(spark: SparkSession, data_dir: str, path: str) -> None:
 
 
 def _read_prices(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PRICE_COLUMNS)
+    return sinks.read_price_table(spark, path).select(*PRICE_COLUMNS)
 
 
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -229,7 +229,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str, years=(2024, 2025),
     out = out_dir or run_dir(spark, "partitioned_layout")
     table = os.path.join(out, "prices")
     sinks.create_price_table(read_table(spark, data_dir, "daily_prices"), table)
-    return (spark.read.parquet(table)
+    return (sinks.read_price_table(spark, table)
             .where(F.col("year").isin(*[int(y) for y in years]))
             .select(*PRICE_COLUMNS, F.col("year").cast("int").alias("year")))
 
@@ -301,19 +301,28 @@ def _refresh_targets(spark: SparkSession, data_dir: str, as_of: str) -> DataFram
     return latest.select(F.col("symbol").alias("ticker"), F.col("m.response_id").alias("response_id"))
 
 
+PROGRESS_SCHEMA = ("ticker string, response_id bigint, ok boolean, status int, reason string, "
+                   "batch int")
+
+
+def _progress_path(out: str, as_of: str) -> str:
+    return os.path.join(out, "progress", f"as_of={as_of}")
+
+
 def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
                batches: int = 1, stop_after: int | None = None) -> None:
     """Land raw copies for stale tickers in batches, persisting per-ticker progress.
 
-    Tickers already in ``<out>/progress`` are skipped, so a restart after a
-    stop neither fetches them again nor loses them. Failed responses are
+    Tickers already in the progress of the same ``as_of`` are skipped, so a
+    restart after a stop neither fetches them again nor loses them, and a run
+    for another day takes every stale ticker. Failed responses are
     listed in ``<out>/failures`` and leave the ticker's stored rows alone.
     """
-    progress_path = os.path.join(out, "progress")
+    progress_path = _progress_path(out, as_of)
     staging = os.path.join(out, "_staging")
     targets = _refresh_targets(spark, data_dir, as_of)
     if sinks.table_exists(spark, progress_path):
-        done = spark.read.parquet(progress_path).select("ticker")
+        done = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select("ticker")
         targets = targets.join(done, "ticker", "left_anti")
     targets = sinks.stage(targets.withColumn(
         "batch", F.pmod(F.xxhash64("ticker"), F.lit(batches)).cast("int")), staging)
@@ -336,16 +345,16 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
          .withColumn("batch", F.lit(b))
          .write.mode("append").parquet(progress_path))
     if sinks.table_exists(spark, progress_path):
-        (spark.read.parquet(progress_path).where(~F.col("ok"))
+        (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).where(~F.col("ok"))
          .select("ticker", "response_id", "status", "reason")
          .write.mode("overwrite").parquet(os.path.join(out, "failures")))
 
 
-def load_stage(spark: SparkSession, data_dir: str, out: str, start: str) -> None:
+def load_stage(spark: SparkSession, data_dir: str, out: str, start: str, as_of: str) -> None:
     """Upsert the landed raw copies of this run's refreshed tickers; summarise."""
     table, staging = os.path.join(out, "prices"), os.path.join(out, "_staging")
-    progress = spark.read.parquet(os.path.join(out, "progress")).where(F.col("ok"))
-    raw = spark.read.parquet(os.path.join(out, "raw")).join(
+    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(out, as_of)).where(F.col("ok"))
+    raw = spark.read.schema(RAW_STORE_SCHEMA).parquet(os.path.join(out, "raw")).join(
         progress.select("ticker", "response_id"), ["ticker", "response_id"], "left_semi")
     conformed = (raw.select("ticker", "pos", parse_vendor_date("date").alias("dt"),
                             *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
@@ -381,7 +390,7 @@ def run_price_refresh(spark: SparkSession, data_dir: str, out: str, as_of: str =
         if stop_after is not None:
             return
     if load:
-        load_stage(spark, data_dir, out, start)
+        load_stage(spark, data_dir, out, start, as_of)
 
 
 def refresh_prices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,

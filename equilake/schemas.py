@@ -29,6 +29,11 @@ VENDOR_BAR_SCHEMA = T.StructType(
     + [T.StructField(f, T.LongType() if f in _LONG_BAR_FIELDS else T.DoubleType())
        for f in RAW_BAR_FIELDS[1:]]
 )
+# The same as it stands in JSON, where a whole number may be written 100.0 or 1.5e6.
+JSON_BAR_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DecimalType(38, 6) if f.name in _LONG_BAR_FIELDS else f.dataType)
+     for f in VENDOR_BAR_SCHEMA.fields]
+)
 
 # A company profile response body; other fields stay in the raw body text.
 PROFILE_BODY_SCHEMA = T.StructType([
@@ -44,6 +49,11 @@ PROFILE_BODY_SCHEMA = T.StructType([
     T.StructField("weburl", T.StringType()),
 ])
 
+RAW_STORE_SCHEMA = T.StructType(
+    [T.StructField("pos", T.IntegerType()), *VENDOR_BAR_SCHEMA.fields,
+     T.StructField("response_id", T.LongType()), T.StructField("ticker", T.StringType())]
+)
+
 PROFILE_COLUMNS = ["ticker", "name", "market_cap", "industry", "fetched_at", "body"]
 
 # One fact object of a company-facts document. Every field is read as text so

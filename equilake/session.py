@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,17 +10,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "equilake") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
+                  app_name: str = "equilake", shared_dir: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect to run.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
-    runtime, session time is UTC, and the web UI stays off.
+    runtime, session time is UTC, and the web UI stays off. ``shared_dir``
+    is the folder for tables that jobs write, which all executors must share;
+    without it, and without ``shuffle_partitions``, Spark's own settings hold.
     """
+    builder = SparkSession.builder
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shared_dir is not None:
+        builder = builder.config(CHECKPOINT_CONF, shared_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,14 +41,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is
-    created and registered so later checkpoints land there too.
+    A machine's own folder won't do on a cluster, so none is made up.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="equilake-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share, "
+                         "for instance with build_session(shared_dir=...)")
     return path.rstrip("/")
 
 

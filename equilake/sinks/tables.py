@@ -16,8 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from equilake.schemas import PRICE_COLUMNS
+from equilake.schemas import PRICE_COLUMNS, PRICE_SCHEMA
 
 PRICE_PARTITION = "year"
 
@@ -64,8 +65,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"  # a table written without a row
     return True
 
 
@@ -114,7 +115,9 @@ def create_price_table(prices: DataFrame, path: str) -> None:
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The stored prices with their ``year``; a table without rows has no file to take a schema from."""
+    stored = T.StructType([*PRICE_SCHEMA.fields, T.StructField(PRICE_PARTITION, T.IntegerType())])
+    return spark.read.schema(stored).parquet(path)
 
 
 def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, key: list[str],
@@ -122,16 +125,19 @@ def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, key:
                        sort_cols: list[str] | None = None) -> None:
     """Insert or replace ``incoming`` (unique on ``key``) into a partitioned table.
 
-    Only partitions holding an incoming row are read and rewritten. Their
+    Rows that the table already holds are dropped first, and only partitions
+    with a row left are rewritten. Their
     values (one per partition, so bounded by the layout rather than the data)
     are gathered first and turned into a partition filter, which prunes the
     scan before any file is opened.
     """
-    incoming = stage(incoming, staging_root)
+    current = spark.read.schema(incoming.schema).parquet(path)
+    same = [incoming[c].eqNullSafe(current[c]) for c in incoming.columns if c not in key]
+    equal = [incoming[c] == current[c] for c in key]
+    incoming = stage(incoming.join(current, [*equal, *same], "left_anti"), staging_root)
     touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(path)
     affected = current.where(F.col(partition_col).isin(*touched))
     kept = affected.join(incoming.select(*key, partition_col), [*key, partition_col], "left_anti")
     merged = stage(kept.unionByName(incoming.select(*current.columns)), staging_root)

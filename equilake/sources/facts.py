@@ -20,7 +20,9 @@ FLAT_FACT_COLUMNS = ["doc_id", "cik", "ns", "concept", "unit", "pos", "accn", "p
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, fetched_at, cik (bigint), entity_name, facts`` per document."""
-    j = F.from_json("document", FACTS_DOCUMENT_SCHEMA)
+    # A number read as text would be written anew (1.10 as 1.1), so numbers are quoted first.
+    quoted = F.regexp_replace("document", r'(?<!\\)("val"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    j = F.from_json(quoted, FACTS_DOCUMENT_SCHEMA)
     return (docs.select("doc_id", "fetched_at", j.alias("j"))
             .select("doc_id", "fetched_at",
                     F.col("j.cik").try_cast("long").alias("cik"),
@@ -37,8 +39,8 @@ def read_company_facts(docs: DataFrame) -> DataFrame:
         lambda acc, m: acc + F.aggregate(
             F.map_values(m), F.lit(0).cast("long"),
             lambda a2, c: a2 + F.aggregate(
-                F.map_values(c["units"]), F.lit(0).cast("long"),
-                lambda a3, arr: a3 + F.size(arr).cast("long"))))
+                F.coalesce(F.map_values(c["units"]), F.array()), F.lit(0).cast("long"),
+                lambda a3, arr: a3 + F.greatest(F.size(arr), F.lit(0)).cast("long"))))
     return parsed.select("doc_id", "cik", "entity_name",
                          F.coalesce(concepts, F.lit(0)).cast("int").alias("n_concepts"),
                          F.coalesce(facts, F.lit(0).cast("long")).alias("n_facts"))

@@ -15,20 +15,33 @@ from pyspark.sql import types as T
 
 from equilake.functions import nan_to_null, parse_vendor_date, trimmed_upper
 from equilake.operators.prices import date_lit
-from equilake.schemas import PROFILE_BODY_SCHEMA, RAW_BAR_FIELDS, VENDOR_BAR_SCHEMA
+from equilake.schemas import JSON_BAR_SCHEMA, PROFILE_BODY_SCHEMA, VENDOR_BAR_SCHEMA
 
 DEFAULT_START = "2000-01-01"
-BARS_TYPE = T.ArrayType(VENDOR_BAR_SCHEMA)
+BARS_TYPE = T.ArrayType(JSON_BAR_SCHEMA)
+
+
+def whole_value(body, kind: T.DataType, end: str, is_end):
+    """``body`` parsed as ``kind`` if it is one JSON value and nothing else, otherwise NULL.
+
+    The parser ignores text after a value. The body is therefore read as the
+    first of two elements, and the second, ``end``, must come right after it.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f",{end}]")), T.ArrayType(kind))
+    checked = F.filter(F.array(both), lambda x: (F.size(x) == 2) & is_end(F.get(x, F.lit(1))))
+    return F.get(F.get(checked, F.lit(0)), F.lit(0))
 
 
 def parsed_bars():
     """The bar array of a 200 response whose body is a whole JSON array, else NULL.
 
-    A lone object would otherwise read as a one-element array; a cut-off or
-    otherwise malformed body parses to NULL.
+    A lone object, a cut-off or otherwise malformed body and a body with more
+    text after the array give NULL.
     """
     is_array = F.regexp_like(F.col("body"), F.lit(r"^\s*\["))
-    return F.when((F.col("status") == 200) & is_array, F.from_json("body", BARS_TYPE))
+    bars = whole_value(F.col("body"), BARS_TYPE, '[{"date":"end"}]',
+                       lambda x: F.get(x, F.lit(0))["date"] == "end")
+    return F.when((F.col("status") == 200) & is_array, bars)
 
 
 def price_response_outcome(responses: DataFrame) -> DataFrame:
@@ -60,7 +73,8 @@ def explode_price_bars(responses: DataFrame) -> DataFrame:
     return (responses.select("response_id", trimmed_upper("ticker").alias("ticker"), "fetched_at",
                              F.posexplode(parsed_bars()).alias("pos", "bar"))
             .select("response_id", "ticker", "fetched_at", F.col("pos").cast("int").alias("pos"),
-                    *[F.col("bar")[f].alias(f) for f in RAW_BAR_FIELDS]))
+                    *[F.col("bar")[f.name].cast(f.dataType).alias(f.name)
+                      for f in VENDOR_BAR_SCHEMA.fields]))
 
 
 def ingest_price_payloads(responses: DataFrame, start: str | _dt.date | None = DEFAULT_START,
@@ -88,12 +102,13 @@ def ingest_price_payloads(responses: DataFrame, start: str | _dt.date | None = D
 def ingest_profile_payloads(responses: DataFrame) -> DataFrame:
     """Typed rows of valid profile responses.
 
-    Valid: status 200 and a JSON object body with a non-empty ``name``. The
+    Valid: status 200 and a JSON object body with a non-empty text ``name``. The
     raw body is kept unchanged so fields not named here survive.
     """
-    body = F.from_json("body", PROFILE_BODY_SCHEMA)
+    body = whole_value(F.col("body"), PROFILE_BODY_SCHEMA, '{"name":"end"}', lambda x: x["name"] == "end")
+    name_type = F.expr("schema_of_variant(variant_get(try_parse_json(body), '$.name'))")
     is_object = F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
-    parsed = (responses.where((F.col("status") == 200) & is_object)
+    parsed = (responses.where((F.col("status") == 200) & is_object & (name_type == "STRING"))
               .select("response_id", "ticker", "fetched_at", "body", body.alias("p")))
     return (parsed.where(F.length(F.col("p.name")) > 0)
             .select("response_id", trimmed_upper("ticker").alias("ticker"),

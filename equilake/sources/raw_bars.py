@@ -61,7 +61,7 @@ def raw_file_footers(spark: SparkSession, folder: str) -> DataFrame:
                     errors.append(None)
                 except Exception as exc:
                     cols.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:300])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": pdf["path"], "modification_time": pdf["modification_time"],
                                 "columns": cols, "error": errors})
 

@@ -27,6 +27,7 @@ from equilake.operators.loads import upsert_rows, winning_bars
 from equilake.schemas import PRICE_COLUMNS
 from equilake.sinks.tables import (
     create_price_table,
+    read_price_table,
     run_concurrently,
     stage,
     table_exists,
@@ -59,9 +60,10 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
     base_path, table = os.path.join(out_dir, "base"), os.path.join(out_dir, "prices")
     cand_root, counts_root = os.path.join(out_dir, "candidates"), os.path.join(out_dir, "file_counts")
     report_root, staging = os.path.join(out_dir, "load_report"), os.path.join(out_dir, "_staging")
-    if not table_exists(spark, base_path):
-        run_concurrently({"base": lambda: create_price_table(base, base_path),
-                          "table": lambda: create_price_table(base, table)})
+    # Each is checked by itself, so that a stop between the two is made up for.
+    missing = [p for p in (base_path, table) if not table_exists(spark, p)]
+    if missing:
+        run_concurrently({p: (lambda p=p: create_price_table(base, p)) for p in missing})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cands = stage(_candidates(batch), staging)
@@ -94,7 +96,7 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
         accepted = scope.join(status.where(F.col("status") == "loaded").select("file_id"),
                               "file_id", "left_semi")
         winners = winning_bars(accepted, ["landed_at", "file_id"])
-        base_years = spark.read.parquet(base_path).where(F.col("year").isin(*years))
+        base_years = read_price_table(spark, base_path).where(F.col("year").isin(*years))
         rebuilt = with_year(upsert_rows(base_years.select(*PRICE_COLUMNS), winners,
                                         ["ticker", "dt"]))
         rebuilt = stage(rebuilt, staging)
@@ -105,4 +107,4 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
 
 
 def current_prices(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "prices")).select(*PRICE_COLUMNS)
+    return read_price_table(spark, os.path.join(out_dir, "prices")).select(*PRICE_COLUMNS)

@@ -12,11 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app_name="equilake-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="equilake-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    session = build_session("local[*]", shuffle_partitions=8, app_name="equilake-tests",
+                            shared_dir=tempfile.mkdtemp(prefix="equilake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
