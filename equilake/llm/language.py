@@ -17,7 +17,7 @@ from equilake.llm.words import mix, pieces, text_bytes
 from equilake.sources.tables import read_table
 
 #: Labelled texts used of each language; a quarter of them calibrate.
-SAMPLE = 1000
+SAMPLE = 400
 #: Subwords share so many embeddings of so many dimensions.
 BUCKETS, DIMENSIONS = 4096, 16
 #: Bytes of a subword.
