@@ -110,6 +110,22 @@ def may_link(percent: int, members: str, place: str, others: str, other_place: s
     return (F.col(place) <= F.col(members) - both) & (F.col(other_place) <= F.col(others) - both)
 
 
+def share_enough(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sets have as many keys in common as similar sets must have.
+
+    A set of n members has all but its last ceil(n * percent / 100) - 1 as keys
+    (``keys``: node, keys), and two sets share no more beyond the keys of one of
+    them than it has other members.
+    """
+    def rest(members: str) -> F.Column:
+        return F.ceil(F.col(members) * percent / 100) - 1
+
+    both = F.ceil((F.col("members_a") + F.col("members_b")) * percent / (100 + percent))
+    return (pairs.join(keys.toDF("a", "keys_a"), "a").join(keys.toDF("b", "keys_b"), "b")
+            .where(F.size(F.array_intersect("keys_a", "keys_b")) >= both - F.greatest(rest("members_a"), rest("members_b")))
+            .select(*pairs.columns))
+
+
 def overlaps(pairs: DataFrame, docs: DataFrame, holders: DataFrame, sets: Sets, fragments: int,
              folder: str) -> DataFrame:
     """``pairs`` (a, b, members_a, members_b) with what they share and have together.
@@ -218,7 +234,8 @@ def similar_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets:
                        & ~F.coalesce(apart | met, F.lit(False)))
             .select(F.col("node").alias("a"), F.col("node_b").alias("b"),
                     F.col("members").alias("members_a"), "members_b").distinct())
-    rest = stage(rest, folder)
+    keys = mixed.select("node").distinct().join(postings, "node").groupBy("node").agg(F.collect_set("key").alias("keys"))
+    rest = stage(share_enough(stage(rest, folder), stage(keys, folder), percent), folder)
     if rest.isEmpty():
         return found
     second = stage(overlaps(rest, docs, holders, sets, fragments, folder).where(linked(percent)), folder)
