@@ -136,7 +136,7 @@ def overlaps(pairs: DataFrame, docs: DataFrame, holders: DataFrame, sets: Sets,
     """
     spark = docs.sparkSession
     wanted = stage(pairs.select("a").union(pairs.select("b")).toDF("node").distinct()
-                   .join(holders, "node").groupBy("node").agg(F.min("holder").alias("holder")), folder)
+                   .join(holders.groupBy("node").agg(F.min("holder").alias("holder")), "node"), folder)
     bits = spark.sparkContext.broadcast((sketch(wanted.select("holder")), sketch(wanted.select("node"))))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
