@@ -9,7 +9,7 @@ ticker that was landed thousands of times before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.functions import nan_to_null, parse_vendor_date, ticker_from_file_name
@@ -105,3 +105,59 @@ def dividend_history(bar_files: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("landed_at", "file_id", "div_cash")).alias("w")))
     return (latest.select("ticker", "dt", F.col("w.div_cash").alias("div_cash"))
             .where(F.col("div_cash") > 0))
+
+
+def bar_versions(bar_files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every version of every daily bar, with the time span in which it was the known one.
+
+    The stored row comes first (``known_from`` NULL), then the rows of accepted files
+    in the order of landing. A row that repeats the values before it is no new
+    version; a value that comes back after a change is. The newest versions
+    (``known_to`` NULL) are the table that a load of all files gives.
+    """
+    landed = accepted_bars(bar_files).select("ticker", "dt", "landed_at", "file_id", F.struct(*VALUE_COLUMNS).alias("bar"))
+    first = stored.select("ticker", "dt", F.lit(None).cast("timestamp").alias("landed_at"),
+                          F.lit(None).cast("long").alias("file_id"), F.struct(*VALUE_COLUMNS).alias("bar"))
+    # Dealt by day once: the choice inside a file and the order of files both need no more.
+    rows = (landed.unionByName(first).repartition("ticker", "dt")
+            .groupBy("ticker", "dt", "landed_at", "file_id").agg(F.max("bar").alias("bar")))
+    day = Window.partitionBy("ticker", "dt").orderBy("landed_at", "file_id")
+    clean = F.struct(*[nan_to_null(f"bar.{c}").alias(c) for c in VALUE_COLUMNS[:-1]], "bar.volume")
+    changed = (rows.withColumn("clean", clean)
+               .withColumn("same", F.col("clean").eqNullSafe(F.lag("clean").over(day))).where(~F.col("same")))
+    return changed.select("ticker", "dt", F.row_number().over(day).alias("version"), "bar.*",
+                          F.col("landed_at").alias("known_from"), F.lead("landed_at").over(day).alias("known_to"))
+
+
+def adjusted_close_check(prices: DataFrame, bar_files: DataFrame) -> DataFrame:
+    """Stored adjusted closes next to closes rebuilt from landed splits and cash dividends.
+
+    A landed day multiplies all closes before it by 1 / split - dividend / previous close.
+    ``rebuilt_close`` is NULL for tickers without landed bars and where such a
+    factor isn't positive; ``ratio`` is adj_close / rebuilt_close. Numbers that
+    aren't finite count as NULL.
+    """
+    def finite(name: str) -> F.Column:
+        return F.when(~F.isnan(name) & (F.abs(name) < float("inf")), F.col(name))
+
+    rank = F.struct("landed_at", "file_id", finite("close").alias("close"), finite("divCash").alias("dividend"),
+                    finite("splitFactor").alias("split"))
+    landed = (bar_files.withColumn("ticker", ticker_from_file_name("file_name"))
+              .withColumn("dt", parse_vendor_date("date")).where("dt IS NOT NULL")
+              .groupBy("ticker", "dt").agg(F.max(rank).alias("bar")).select("ticker", "dt", "bar.*"))
+    before = Window.partitionBy("ticker").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(before)
+    split = F.when(F.col("split") > 0, F.col("split")).otherwise(1.0)
+    factor = 1 / split - F.coalesce(F.col("dividend") / previous, F.lit(0.0))
+    factors = landed.select("ticker", "dt", factor.alias("factor"))
+    # From the newest day back, a stored row before the landed one of its day: it meets later days only.
+    back = (Window.partitionBy("ticker").orderBy(F.desc("dt"), F.col("factor").isNotNull())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = (prices.select("ticker", "dt", finite("close").alias("close"), finite("adj_close").alias("adj_close"))
+            .unionByName(factors, allowMissingColumns=True))
+    known = F.count("factor").over(Window.partitionBy("ticker")) > 0
+    positive = F.coalesce(F.min("factor").over(back) > 0, F.lit(True))
+    rebuilt = F.col("close") * F.coalesce(F.product("factor").over(back), F.lit(1.0))
+    return (both.withColumn("rebuilt_close", F.when(known & positive, rebuilt)).where("factor IS NULL")
+            .select("ticker", "dt", "close", "adj_close", "rebuilt_close",
+                    F.try_divide("adj_close", "rebuilt_close").alias("ratio")))

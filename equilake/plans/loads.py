@@ -428,3 +428,54 @@ DIVIDEND_HISTORY_SQL = (
     "WHERE file_id IN (SELECT file_id FROM (" + _REPORT + ") WHERE status = 'loaded')) "
     "GROUP BY ticker, dt) WHERE w.div_cash > 0"
 )
+
+
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time price history: each version of each bar and when it was the known one."""
+    return ops.bar_versions(read_table(spark, data_dir, "bar_files"), read_table(spark, data_dir, "daily_prices"))
+
+
+_VALUES_RANK = ", ".join(f"{c} IS NOT NULL, coalesce({c}, 0)" for c in ops.VALUE_COLUMNS)
+
+BAR_VERSIONS_SQL = (
+    "WITH b AS (SELECT ticker, dt, landed_at, file_id, "
+    "arg_max(struct_pack(open, high, low, close, adj_close, volume), (" + _VALUES_RANK + ")) AS v "
+    "FROM (" + _CONFORMED + ") WHERE file_id IN (SELECT file_id FROM (" + _REPORT + ") WHERE status = 'loaded') "
+    "GROUP BY ALL UNION ALL SELECT ticker, dt, NULL, NULL, struct_pack("
+    + ", ".join(f"{c} := " + _NAN.format(c=c) for c in ops.VALUE_COLUMNS[:-1])
+    + ", volume := volume) FROM daily_prices), "
+    "c AS (SELECT *, row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS changed FROM b "
+    "WINDOW w AS (PARTITION BY ticker, dt ORDER BY landed_at NULLS FIRST, file_id)) "
+    "SELECT ticker, dt, CAST(row_number() OVER w AS INTEGER) AS version, v.open, v.high, v.low, v.close, "
+    "v.adj_close, v.volume, landed_at AS known_from, lead(landed_at) OVER w AS known_to FROM c WHERE changed "
+    "WINDOW w AS (PARTITION BY ticker, dt ORDER BY landed_at NULLS FIRST, file_id)"
+)
+
+
+def adjusted_close_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored adjusted closes against closes rebuilt from landed splits and dividends."""
+    return ops.adjusted_close_check(read_table(spark, data_dir, "daily_prices"),
+                                    read_table(spark, data_dir, "bar_files"))
+
+
+_FINITE = "CASE WHEN isfinite({c}) THEN {c} END"
+
+ADJUSTED_CLOSE_CHECK_SQL = (
+    "WITH rows AS (SELECT upper(regexp_replace(file_name, '(?i)\\.parquet$', '')) AS ticker, "
+    + _FILE_DATE + " AS dt, landed_at, file_id, " + _FINITE.format(c="close") + " AS close, "
+    + _FINITE.format(c="divCash") + " AS div, " + _FINITE.format(c="splitFactor") + " AS split FROM bar_files), "
+    "landed AS (SELECT ticker, dt, arg_max(struct_pack(close, div, split), (landed_at, file_id, "
+    + ", ".join(f"{c} IS NOT NULL, coalesce({c}, 0)" for c in ["close", "div", "split"])
+    + ")) AS v FROM rows WHERE dt IS NOT NULL GROUP BY ALL), "
+    "factors AS (SELECT ticker, dt, 1 / CASE WHEN v.split > 0 THEN v.split ELSE 1 END - coalesce(v.div / "
+    "last_value(CASE WHEN v.close > 0 THEN v.close END IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY dt "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS f FROM landed), "
+    "later AS (SELECT ticker, dt, product(f) OVER w AS f, min(f) OVER w AS least FROM factors "
+    "WINDOW w AS (PARTITION BY ticker ORDER BY dt DESC)), "
+    "p AS (SELECT ticker, dt, " + _FINITE.format(c="close") + " AS close, " + _FINITE.format(c="adj_close")
+    + " AS adj_close FROM daily_prices) "
+    "SELECT ticker, dt, close, adj_close, rebuilt_close, adj_close / nullif(rebuilt_close, 0) AS ratio FROM ("
+    "SELECT p.*, CASE WHEN p.ticker IN (SELECT ticker FROM landed) AND coalesce(later.least > 0, true) "
+    "THEN p.close * coalesce(later.f, 1) END AS rebuilt_close "
+    "FROM p ASOF LEFT JOIN later ON p.ticker = later.ticker AND p.dt < later.dt)"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from equilake.operators import backtests
 from equilake.operators import prices as ops
 from equilake.sources.tables import read_table
 
@@ -227,3 +228,31 @@ SELECT ticker, dt, prev_dt, close, adj_close, ratio FROM (
   WINDOW w AS (PARTITION BY ticker ORDER BY dt))
 WHERE ratio IS NOT NULL AND (ratio > 1.2 OR ratio < 1.0 / 1.2)
 """
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of the fifth of tickers that rose most over three months, against all tickers."""
+    return backtests.momentum_backtest(load_prices(spark, data_dir))
+
+
+MOMENTUM_BACKTEST_SQL = """
+WITH p AS (
+  SELECT ticker, year(dt) * 12 + month(dt) AS m, arg_max(adj_close, dt) AS price
+  FROM daily_prices WHERE adj_close > 0 AND isfinite(adj_close) GROUP BY ALL),
+e AS (
+  SELECT a.m + 1 AS m, a.ticker, a.price / b.price - 1 AS signal,
+         coalesce(c.price / a.price - 1, 0) AS r
+  FROM p a JOIN p b ON b.ticker = a.ticker AND b.m = a.m - 3
+  LEFT JOIN p c ON c.ticker = a.ticker AND c.m = a.m + 1
+  WHERE a.m + 1 <= (SELECT max(year(dt) * 12 + month(dt)) FROM daily_prices)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY m ORDER BY signal DESC, ticker)
+            <= ceil(count(*) OVER (PARTITION BY m) / 5) AS held
+  FROM e),
+monthly AS (
+  SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, count(*) AS eligible,
+         count(*) FILTER (WHERE held) AS held, avg(r) FILTER (WHERE held) AS portfolio_return,
+         avg(r) AS market_return
+  FROM ranked GROUP BY m)
+SELECT *, product(1 + portfolio_return) OVER (ORDER BY month) AS growth FROM monthly
+"""
