@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.functions import hash_id, is_decimal_text, normalize_cik, trimmed_upper
-from equilake.schemas import MART_METRICS, PERIODIC_FORMS
+from equilake.schemas import HEADLINE_FACTS, MART_METRICS, PERIODIC_FORMS
 
 DEFAULT_LOAD_TS = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -40,13 +40,9 @@ def with_ids(facts: DataFrame) -> DataFrame:
 
 def surrogate_ids(facts: DataFrame) -> DataFrame:
     """Distinct ``(kind, key, id)`` for the concepts, units and facts seen."""
-    f = with_ids(facts)
-    concepts = f.select(F.lit("concept").alias("kind"),
-                        F.concat_ws(":", "ns", "concept").alias("key"))
-    units = f.select(F.lit("unit").alias("kind"), F.col("unit").alias("key"))
-    keys = f.select(F.lit("fact").alias("kind"), F.col("fact_key").alias("key"))
-    return (concepts.unionByName(units).unionByName(keys).distinct()
-            .withColumn("id", hash_id("key")))
+    keys = {"concept": F.concat_ws(":", "ns", "concept"), "unit": F.col("unit"), "fact": F.col("fact_key")}
+    named = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()])
+    return (with_ids(facts).select(F.inline(named)).distinct().withColumn("id", hash_id("key")))
 
 
 def _first_per(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -190,40 +186,98 @@ def archive_filings(facts: DataFrame) -> DataFrame:
                  F.to_json(F.array_sort(F.collect_list(fact))).alias("payload")))
 
 
-def mart_with_availability(long_with_filed: DataFrame) -> DataFrame:
-    """The mart keyed as usual plus ``available_date``: the earliest filing date
-    among the filings that fed the row, when the figures became public."""
-    return (long_with_filed.groupBy("cik", "ticker", "fy", "fp", "period_end")
-            .agg(F.min("filed_date").alias("available_date"),
-                 *[F.max(F.when(F.col("concept") == name, F.col("value"))).alias(metric)
-                   for metric, name in MART_METRICS.items()]))
+def metric_of(keys: dict[str, tuple[str, str]]) -> F.Column:
+    """The name in ``keys`` whose (concept, unit) a numeric fact has, else NULL."""
+    return F.coalesce(*[
+        F.when((F.col("concept_id") == hash_id(F.lit(concept))) & (F.col("unit_id") == hash_id(F.lit(unit))), name)
+        for name, (concept, unit) in keys.items()])
+
+
+def filed_figures(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
+    """What each 10-Q or 10-K reports of its own period, and the day on which it was filed.
+
+    ``period_end`` is the latest end of a period in the filing. Revenue, net income
+    and earnings per share are those of the shortest period that ends then, so
+    neither year-to-date sums nor figures of the year before stand in for them.
+    """
+    figure = F.struct("period_end", "period_start", "value")
+    lasts = F.col("period_start").isNotNull()
+    facts = (fact_numeric.withColumn("metric", metric_of(HEADLINE_FACTS)).where("metric IS NOT NULL")
+             .groupBy("accn")
+             .agg(F.coalesce(F.max(F.when(lasts, F.col("period_end"))), F.max("period_end")).alias("reported"),
+                  *[F.max(F.when(F.col("metric") == name, figure)).alias(name) for name in HEADLINE_FACTS]))
+    own = {name: F.when((F.col(name).period_end == F.col("reported")) | F.lit(name == "shares_out"),
+                        F.col(name).value) for name in HEADLINE_FACTS}
+    filed = (dim_filing.where(F.col("form").isin(*PERIODIC_FORMS) & F.col("filed_date").isNotNull())
+             .select("accn", "cik", "fy", "fp", F.col("filed_date").alias("available_date")))
+    return (facts.join(filed, "accn")
+            .select("cik", "fy", "fp", F.col("reported").alias("period_end"), "available_date",
+                    *[value.alias(name) for name, value in own.items()]))
 
 
 def align_prices_with_fundamentals(prices: DataFrame, quarters: DataFrame) -> DataFrame:
-    """As-of join: each daily bar with the latest quarter public on or before that day.
+    """As-of join: each daily bar with the newest period public on or before that day.
 
-    Prices and quarters are unioned per ticker and ordered by date (a quarter
-    sorts before a bar of the same day); ``last(..., ignorenulls)`` carries the
-    latest quarter forward. No future filing leaks into a past bar, and the
-    window holds one ticker's history, bounded by its trading days.
+    Prices and filings are unioned per ticker and ordered by date (a filing
+    sorts before a bar of the same day); a running maximum carries the newest
+    period forward. So a late filing for an older period changes nothing, one that
+    amends the newest period replaces it, and no future filing leaks into a past
+    bar. The window holds one ticker's history, bounded by its trading days.
     """
-    metrics = list(MART_METRICS)
-    q_cols = ["cik", "fy", "fp", "period_end", "available_date", *metrics]
+    q_cols = ["period_end", "available_date", "cik", "fy", "fp", *MART_METRICS]
     q = quarters.where(F.col("ticker").isNotNull() & F.col("available_date").isNotNull())
     qs = q.select("ticker", F.col("available_date").alias("at"), F.lit(0).alias("kind"),
                   F.lit(None).cast("double").alias("close"),
                   F.struct(*q_cols).alias("q"))
     bars = prices.select("ticker", F.col("dt").alias("at"), F.lit(1).alias("kind"), "close",
                          F.lit(None).cast(qs.schema["q"].dataType).alias("q"))
-    w = (Window.partitionBy("ticker").orderBy("at", "kind", F.col("q.period_end"))
+    w = (Window.partitionBy("ticker").orderBy("at", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = (bars.unionByName(qs)
-               .withColumn("cur", F.last("q", ignorenulls=True).over(w))
+               .withColumn("cur", F.max("q").over(w))
                .where(F.col("kind") == 1))
     close = F.when(~F.isnan("close"), F.col("close"))
     return carried.select(
         "ticker", F.col("at").alias("dt"), close.alias("close"),
-        *[F.col("cur")[c].alias(c) for c in q_cols],
+        *[F.col("cur")[c].alias(c) for c in ["cik", "fy", "fp", "period_end", "available_date", *MART_METRICS]],
         (close * F.col("cur.shares_out")).alias("market_cap"),
         F.try_divide(close, F.col("cur.eps_diluted")).alias("price_to_eps"),
     )
+
+
+TRAILING_FACTS = {"revenue_ttm": HEADLINE_FACTS["revenue"], "net_income_ttm": HEADLINE_FACTS["net_income"]}
+
+
+def reported_periods(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
+    """Revenue and net income per company and period of up to 380 days, as last filed in a 10-Q or 10-K."""
+    filed = dim_filing.where(F.col("form").isin(*PERIODIC_FORMS)).select("accn", "filed_date")
+    return (fact_numeric.withColumn("metric", metric_of(TRAILING_FACTS))
+            .withColumn("days", F.date_diff("period_end", "period_start"))
+            .where(F.col("metric").isNotNull() & F.col("days").between(1, 380))
+            .join(filed, "accn")
+            .groupBy("cik", "metric", "period_start", "period_end", "days")
+            .agg(F.max(F.struct("filed_date", "accn", "value")).value.alias("value")))
+
+
+def trailing_year(periods: DataFrame) -> DataFrame:
+    """Revenue and net income of the year up to every reported period end.
+
+    A reported year counts as it is. A shorter period counts with the year before it,
+    less the part of that year which ends about a year earlier; NULL where either is missing.
+    """
+    key = ["cik", "metric"]
+    longest = (periods.groupBy(*key, "period_end")
+               .agg(F.max(F.struct("days", "period_start", "value")).alias("p")).select(*key, "period_end", "p.*"))
+    years = longest.where("days >= 350").select(
+        *key, F.date_add("period_end", 1).alias("period_start"), F.col("period_start").alias("year_start"),
+        F.col("value").alias("year_value"))
+    parts = periods.select(*key, F.col("period_start").alias("year_start"), F.col("period_end").alias("part_end"),
+                           F.col("value").alias("part_value"))
+    found = longest.join(years, [*key, "period_start"], "left").join(parts, [*key, "year_start"], "left")
+    year_ago = F.date_diff("period_end", "part_end").between(360, 372)
+    part = F.max(F.when(year_ago, F.struct("part_end", "part_value"))).part_value
+    sums = (found.groupBy(*key, "period_end", "days", "value", "year_value").agg(part.alias("part"))
+            .withColumn("ttm", F.when(F.col("days") >= 350, F.col("value"))
+                        .otherwise(F.col("value") + F.col("year_value") - F.col("part"))))
+    return sums.groupBy("cik", "period_end").agg(
+        *[F.max(F.when(F.col("metric") == name, F.col("ttm"))).alias(name) for name in TRAILING_FACTS])

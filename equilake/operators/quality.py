@@ -57,3 +57,18 @@ def check_constraints(prices: DataFrame, cik_map: DataFrame, numeric_flat: DataF
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def orphans(child: str, keys: DataFrame, parent: str, parent_keys: DataFrame) -> DataFrame:
+    """One row: how many non-null ``keys`` there are, and how many rows and keys the parent lacks.
+
+    Both frames have one column. Keys are counted before the join, so a key
+    with very many rows is one row there.
+    """
+    used = keys.toDF("key").where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("n"))
+    known = parent_keys.toDF("key").distinct().withColumn("known", F.lit(True))
+    lost = F.when(F.col("known").isNull(), F.col("n"))
+    return (used.join(known, "key", "left")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("checked"), F.coalesce(F.sum(lost), F.lit(0)).alias("orphans"),
+                 F.count(lost).alias("orphan_keys"))
+            .select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*"))

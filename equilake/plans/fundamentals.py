@@ -7,6 +7,7 @@ concept dimension and surrogate ids cover every document.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from equilake.functions import is_decimal_text
 from equilake.operators import fundamentals as ops
 from equilake.operators.quality import check_constraints as audit
+from equilake.operators.quality import orphans
+from equilake.operators.universe import ticker_ciks, universe_symbols
 from equilake.session import run_dir
 from equilake.sinks.tables import (
     run_concurrently,
@@ -35,6 +38,13 @@ def _latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.flatten_facts(src.latest_documents(_parsed(spark, data_dir)))
 
 
+def _staged(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """All parsed documents and the facts of the latest ones, each written once for the tables made from them."""
+    staging = run_dir(spark, job)
+    parsed = stage(_parsed(spark, data_dir), staging)
+    return parsed, stage(src.flatten_facts(src.latest_documents(parsed)), staging)
+
+
 def read_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: company id and name, concept and fact counts."""
     return src.read_company_facts(read_table(spark, data_dir, "facts_documents"))
@@ -81,8 +91,7 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    parsed = _parsed(spark, data_dir)
-    flat = src.flatten_facts(src.latest_documents(parsed))
+    parsed, flat = _staged(spark, data_dir, "fundamentals")
     return {
         "fact_numeric": ops.numeric_facts(flat),
         "dim_filing": ops.filings(flat),
@@ -152,7 +161,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of null keys, duplicate keys and conflicting filings."""
-    flat = _latest_facts(spark, data_dir)
+    _, flat = _staged(spark, data_dir, "check_constraints")
     numeric_flat = ops.with_ids(flat).where(is_decimal_text("val"))
     return audit(read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "cik_map"),
                  numeric_flat, flat)
@@ -215,25 +224,60 @@ def audit_written(tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> D
 
 
 def price_fundamental_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily bar with the latest quarterly figures public on that day.
+    """Each daily bar with the newest quarterly or yearly figures public on that day.
 
-    Companies map to price tickers through the id map; a quarter becomes
-    visible on the earliest filing date that reported it, so a backtest never
-    sees figures before they were filed. Adds market value (close times
-    shares outstanding) and price over diluted EPS.
+    Figures are visible from the day on which their own 10-Q or 10-K was filed, so
+    a backtest never looks ahead. Every ticker of a company gets them. Adds
+    market value (close times shares outstanding) and price over diluted EPS.
     """
-    parsed = _parsed(spark, data_dir)
-    flat = src.flatten_facts(src.latest_documents(parsed))
-    dim_filing = ops.filings(flat)
-    dim_entity = ops.entities(parsed, read_table(spark, data_dir, "cik_map"),
-                              _profiles(spark, data_dir))
-    long = ops.fundamentals_long(ops.numeric_facts(flat), dim_filing, dim_entity,
-                                 ops.concepts(src.concept_entries(parsed)))
-    filed = dim_filing.select("cik", "fy", "fp", "period_end", "filed_date")
-    quarters = ops.mart_with_availability(
-        long.join(filed, ["cik", "fy", "fp", "period_end"], "left"))
+    _, flat = _staged(spark, data_dir, "price_fundamental_alignment")
+    figures = ops.filed_figures(ops.numeric_facts(flat), ops.filings(flat))
+    tickers = ticker_ciks(read_table(spark, data_dir, "cik_map")).select("ticker", F.col("cik").try_cast("long").alias("cik"))
     prices = read_table(spark, data_dir, "daily_prices").select("ticker", "dt", "close")
-    return ops.align_prices_with_fundamentals(prices, quarters)
+    return ops.align_prices_with_fundamentals(prices, figures.join(tickers, "cik"))
+
+
+def trailing_year_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing-twelve-month revenue and net income per company at every reported period end."""
+    _, flat = _staged(spark, data_dir, "trailing_year")
+    periods = ops.reported_periods(ops.numeric_facts(flat), ops.filings(flat))
+    return ops.trailing_year(stage(periods, run_dir(spark, "trailing_year")))
+
+
+def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose filing, concept, unit, company or listing doesn't exist, for nine references between tables."""
+    parsed, flat = _staged(spark, data_dir, "orphan_audit")
+    prices = read_table(spark, data_dir, "daily_prices")
+    profiles = _profiles(spark, data_dir)
+    tables = {
+        "fact_numeric": ops.numeric_facts(flat).select("accn", "concept_id", "unit_id"),
+        "fact_text": ops.text_facts(flat).select("accn", "concept_id"),
+        "dim_filing": ops.filings(flat).select("accn", "cik"),
+        "dim_concept": ops.concepts(src.concept_entries(parsed)).select("concept_id"),
+        "dim_unit": ops.units(src.flatten_facts(parsed)).select("unit_id"),
+        "dim_entity": ops.entities(parsed, read_table(spark, data_dir, "cik_map"), profiles).select("cik", "ticker"),
+    }
+    staging = run_dir(spark, "orphan_audit")
+    tables = run_concurrently({name: (lambda df=df: stage(df, staging)) for name, df in tables.items()})
+    tables |= {"daily_prices": prices, "profiles": profiles,
+               "universe": universe_symbols(read_table(spark, data_dir, "listing_rows"))}
+    rows = [orphans(f"{child}.{column}", tables[child].select(column), parent, tables[parent].select(key))
+            for child, column, parent, key in REFERENCES]
+    return reduce(DataFrame.unionByName, rows)
+
+
+#: Column by column, the table and key that it refers to.
+REFERENCES = [
+    ("fact_numeric", "accn", "dim_filing", "accn"),
+    ("fact_numeric", "concept_id", "dim_concept", "concept_id"),
+    ("fact_numeric", "unit_id", "dim_unit", "unit_id"),
+    ("fact_text", "accn", "dim_filing", "accn"),
+    ("fact_text", "concept_id", "dim_concept", "concept_id"),
+    ("dim_filing", "cik", "dim_entity", "cik"),
+    ("dim_entity", "ticker", "universe", "symbol"),
+    ("daily_prices", "ticker", "universe", "symbol"),
+    ("daily_prices", "ticker", "profiles", "ticker"),
+]
 
 
 def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

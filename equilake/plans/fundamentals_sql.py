@@ -8,6 +8,8 @@ integer.
 
 from __future__ import annotations
 
+from equilake.plans.universe import SYMBOL_UNIVERSE_SQL
+
 
 def _h(expr: str) -> str:
     u = f"CAST(CAST(('0x' || substr(md5({expr}), 1, 16)) AS UBIGINT) AS HUGEINT)"
@@ -175,3 +177,44 @@ CHECK_CONSTRAINTS_SQL = (
     "HAVING count(DISTINCT (coalesce(form, chr(0)), coalesce(CAST(fy AS VARCHAR), chr(0)), "
     "coalesce(fp, chr(0)))) > 1)"
 )
+
+TRAILING_YEAR_SQL = (
+    "WITH f AS (" + BUILD_NUMERIC_FACTS_SQL + "), g AS (" + DEDUPE_BY_KEY_SQL + "), "
+    "p AS (SELECT f.cik, f.concept_id AS c, f.period_start AS s, f.period_end AS e, "
+    "arg_max(value, (filed_date IS NOT NULL, coalesce(filed_date, DATE '0001-01-01'), f.accn)) AS v "
+    "FROM f JOIN g ON f.accn = g.accn AND g.form IN ('10-Q', '10-K') "
+    "WHERE unit_id = " + _h("'USD'") + " AND f.period_end - f.period_start BETWEEN 1 AND 380 "
+    "AND concept_id IN (" + _h("'us-gaap:Revenues'") + ", " + _h("'us-gaap:NetIncomeLoss'") + ") GROUP BY ALL), "
+    "l AS (SELECT cik, c, e, min(s) AS s, arg_min(v, s) AS v FROM p GROUP BY ALL), "
+    "t AS (SELECT cik, c, e, CASE WHEN e - s >= 350 THEN v ELSE v + (SELECT y.v - (SELECT arg_max(q.v, q.e) "
+    "FROM p q WHERE q.cik = l.cik AND q.c = l.c AND q.s = y.s AND l.e - q.e BETWEEN 360 AND 372) FROM l y "
+    "WHERE y.cik = l.cik AND y.c = l.c AND y.e = l.s - 1 AND y.e - y.s >= 350) END AS ttm FROM l) "
+    "SELECT cik, e AS period_end, max(ttm) FILTER (WHERE c = " + _h("'us-gaap:Revenues'") + ") AS revenue_ttm, "
+    "max(ttm) FILTER (WHERE c = " + _h("'us-gaap:NetIncomeLoss'") + ") AS net_income_ttm FROM t GROUP BY ALL"
+)
+
+
+def _orphans(child: str, column: str, parent: str, key: str) -> str:
+    lost = f"{column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"
+    return (f"SELECT '{child}.{column}' AS child, '{parent}' AS parent, count({column}) AS checked, "
+            f"count({column}) FILTER (WHERE {lost}) AS orphans, "
+            f"count(DISTINCT {column}) FILTER (WHERE {lost}) AS orphan_keys FROM {child}")
+
+
+ORPHAN_AUDIT_SQL = (
+    "WITH fact_numeric AS MATERIALIZED (" + BUILD_NUMERIC_FACTS_SQL + "), fact_text AS (" + BUILD_TEXT_FACTS_SQL + "), "
+    "dim_filing AS MATERIALIZED (" + DEDUPE_BY_KEY_SQL + "), dim_concept AS (" + INSERT_IF_ABSENT_SQL + "), "
+    "dim_unit AS (SELECT id AS unit_id FROM (" + SURROGATE_IDS_SQL + ") WHERE kind = 'unit'), "
+    "dim_entity AS (" + BUILD_DIMENSIONS_SQL + "), universe AS (" + SYMBOL_UNIVERSE_SQL + "), "
+    "profiles AS (" + _VALID_PROFILES + ") "
+    + " UNION ALL ".join([
+        _orphans("fact_numeric", "accn", "dim_filing", "accn"),
+        _orphans("fact_numeric", "concept_id", "dim_concept", "concept_id"),
+        _orphans("fact_numeric", "unit_id", "dim_unit", "unit_id"),
+        _orphans("fact_text", "accn", "dim_filing", "accn"),
+        _orphans("fact_text", "concept_id", "dim_concept", "concept_id"),
+        _orphans("dim_filing", "cik", "dim_entity", "cik"),
+        _orphans("dim_entity", "ticker", "universe", "symbol"),
+        _orphans("daily_prices", "ticker", "universe", "symbol"),
+        _orphans("daily_prices", "ticker", "profiles", "ticker")])
+)

@@ -84,5 +84,13 @@ MART_METRICS = {
     "net_income": "NetIncomeLoss",
 }
 
+# The same figures by full concept name and unit.
+HEADLINE_FACTS = {
+    "shares_out": ("dei:EntityCommonStockSharesOutstanding", "shares"),
+    "eps_diluted": ("us-gaap:EarningsPerShareDiluted", "USD/shares"),
+    "revenue": ("us-gaap:Revenues", "USD"),
+    "net_income": ("us-gaap:NetIncomeLoss", "USD"),
+}
+
 # Filing forms whose facts feed the quarterly mart.
 PERIODIC_FORMS = ["10-Q", "10-K"]

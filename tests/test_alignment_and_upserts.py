@@ -5,8 +5,10 @@ import os
 
 import pandas as pd
 
-from equilake.operators.fundamentals import align_prices_with_fundamentals
+from equilake.functions import hash_id
+from equilake.operators.fundamentals import align_prices_with_fundamentals, filed_figures
 from equilake.plans import fundamentals, prices
+from equilake.schemas import HEADLINE_FACTS
 from tests import facts_rules as ref
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -33,6 +35,36 @@ def test_alignment_never_looks_ahead(spark):
     assert got[("BBB", dt.date(2024, 1, 3))].close is None
 
 
+def test_figures_are_of_the_reported_period_and_the_newest_public_one_counts(spark):
+    """Facts made up for the test: a quarter, a late filing for an older one, an amendment and an 8-K."""
+    concepts = {name: (concept, unit) for name, (concept, unit) in HEADLINE_FACTS.items()}
+    day = dt.date
+    facts = [  # accn, figure, start, end, value
+        ("q2", "eps_diluted", day(2024, 4, 1), day(2024, 6, 30), 2.0),
+        ("q2", "eps_diluted", day(2024, 1, 1), day(2024, 6, 30), 5.0),
+        ("q2", "eps_diluted", day(2023, 4, 1), day(2023, 6, 30), 9.0),
+        ("q2", "shares_out", None, day(2024, 7, 20), 100.0),
+        ("late", "eps_diluted", day(2024, 1, 1), day(2024, 3, 31), 3.0),
+        ("again", "eps_diluted", day(2024, 4, 1), day(2024, 6, 30), 1.0),
+        ("event", "eps_diluted", day(2024, 7, 1), day(2024, 9, 30), 7.0),
+    ]
+    numeric = (spark.createDataFrame([(a, *concepts[f], s, e, v) for a, f, s, e, v in facts],
+                                     "accn string, concept string, unit string, period_start date, "
+                                     "period_end date, value double")
+               .withColumn("concept_id", hash_id("concept")).withColumn("unit_id", hash_id("unit")))
+    filings = spark.createDataFrame(
+        [("q2", 1, "10-Q", 2024, "Q2", day(2024, 8, 1)), ("late", 1, "10-Q", 2024, "Q1", day(2024, 8, 5)),
+         ("again", 1, "10-Q", 2024, "Q2", day(2024, 8, 9)), ("event", 1, "8-K", 2024, None, day(2024, 8, 2))],
+        "accn string, cik bigint, form string, fy int, fp string, filed_date date")
+    tickers = spark.createDataFrame([(1, "AAA"), (1, "AAA-B")], "cik bigint, ticker string")
+    bars = spark.createDataFrame([(t, day(2024, 8, d), 10.0) for t in ("AAA", "AAA-B") for d in (1, 6, 9)]
+                                 + [("AAA", day(2024, 7, 31), 10.0)], "ticker string, dt date, close double")
+    found = align_prices_with_fundamentals(bars, filed_figures(numeric, filings).join(tickers, "cik")).collect()
+    got = {(r.ticker, r.dt.day): (r.eps_diluted, r.shares_out) for r in found}
+    assert got == {("AAA", 31): (None, None), **{(t, d): (eps, shares) for t in ("AAA", "AAA-B")
+                   for d, eps, shares in [(1, 2.0, 100.0), (6, 2.0, 100.0), (9, 1.0, None)]}}
+
+
 def test_alignment_keeps_every_bar(spark):
     d = os.path.join(data_root(), "sf0.01")
     got = fundamentals.price_fundamental_alignment(spark, d)

@@ -23,6 +23,8 @@ CASES = [
     (jobs.peer_comparison, sql.PEER_COMPARISON_SQL, True),
     (jobs.fundamental_series, sql.FUNDAMENTAL_SERIES_SQL, True),
     (jobs.check_constraints, sql.CHECK_CONSTRAINTS_SQL, False),
+    (jobs.trailing_year_fundamentals, sql.TRAILING_YEAR_SQL, False),
+    (jobs.orphan_audit, sql.ORPHAN_AUDIT_SQL, False),
     (jobs.load_fundamentals, sql.MART_QUARTERLY_SQL, False),
 ]
 
