@@ -125,6 +125,8 @@ def document_quality(spark: SparkSession, data_dir: str, least: float = 0.7) ->
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     held_out = remainder("doc_id", 4) == 2
-    model = fit_quality(docs.join(labels.where(~held_out), "doc_id"))
+    # The sample is chosen before any text is read; its bound makes it safe to broadcast.
+    sample = balanced_sample(labels.where(~held_out & F.col("quality").isin(0, 1)), "quality", "doc_id", SAMPLE)
+    model = fit_quality(docs.join(F.broadcast(sample), "doc_id"))
     return quality_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
