@@ -1,5 +1,6 @@
 """Write-side jobs and streams: laws, brute-force results and plan checks."""
 
+import datetime
 import json
 import os
 import random
@@ -267,3 +268,21 @@ def test_load_counts_side_output(spark):
     report = spark.read.parquet(os.path.join(out, "load_report"))
     assert counts.files_loaded == report.where("status = 'loaded'").count()
     assert counts.files_rejected == report.where("status = 'rejected'").count() > 0
+
+
+def test_stream_drops_the_year_of_a_file_that_is_rejected_later(spark):
+    """Bars made up for the test: the second part of file 1 has a bad date, after the first was applied."""
+    landing, out = run_dir(spark, "test-rejected-landing"), run_dir(spark, "test-rejected")
+    landed = datetime.datetime(2025, 11, 3)
+    columns = "file_id long, file_name string, landed_at timestamp, date string, close double"
+    for i, rows in enumerate([[(1, "aaa.parquet", landed, "2031-01-02", 1.0), (2, "bbb.parquet", landed, "2025-11-03", 2.0)],
+                              [(1, "aaa.parquet", landed, "n/a", 1.0)]]):
+        part = os.path.join(landing, f"part-{i}")
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(part)
+        name = next(n for n in os.listdir(part) if n.endswith(".parquet"))
+        os.rename(os.path.join(part, name), os.path.join(landing, f"bar_files-{i}.parquet"))
+        got = streams.stream_bar_files_upsert(spark, _dir("sf0.001"), source_dir=landing, out_dir=out)
+        assert got.where("year(dt) = 2031").count() == 1 - i
+        assert got.where("ticker = 'BBB' AND dt = '2025-11-03'").count() == 1
+    report = spark.read.parquet(os.path.join(out, "load_report")).select("file_id", "rows", "status").collect()
+    assert sorted(map(tuple, report)) == [(1, 2, "rejected"), (2, 1, "loaded")]
