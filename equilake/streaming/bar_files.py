@@ -6,7 +6,7 @@ retract rows an earlier batch applied. Each batch therefore:
 
 1. stores its conformed rows as candidates (partitioned by year) and its
    per-file row and bad-row counts, both under its batch id;
-2. derives the status of all files of the tickers it touched;
+2. derives the status of all files from their counts so far;
 3. rebuilds the years of its files: touched tickers from the base table and their
    accepted candidates, all others as they stand;
 4. writes these years as a new version and then names that version in an index,
@@ -100,15 +100,15 @@ def upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, base: Data
                                       F.count_if(F.col("dt").isNull()).alias("bad_rows"),
                                       F.max("ticker").alias("ticker"),
                                       F.max("landed_at").alias("landed_at"),
+                                      F.collect_set("ticker").alias("tickers"),
                                       F.collect_set("year").alias("years"))
          .write.mode("overwrite").parquet(batch_path(counts_root, batch_id)))
-        tickers = cands.select("ticker").distinct()
-        counts = (spark.read.parquet(counts_root).where(F.col("batch_id") <= batch_id)
-                  .join(tickers, "ticker", "left_semi"))
-        # Years touched by this batch's files, including earlier rows of files it
-        # rejects; one value per year partition, so it is small.
-        touched = stage(counts.join(cands.select("file_id").distinct(), "file_id", "left_semi")
-                        .select(F.explode("years").alias("year")).distinct(), staging)
+        counts = spark.read.parquet(counts_root).where(F.col("batch_id") <= batch_id)
+        # Years and tickers touched by this batch's files, including earlier rows of files it
+        # rejects; one value per year partition, so the years are few.
+        files = counts.join(cands.select("file_id").distinct(), "file_id", "left_semi")
+        tickers = files.select(F.explode("tickers").alias("ticker")).distinct()
+        touched = stage(files.select(F.explode("years").alias("year")).distinct(), staging)
         years = [r.year for r in touched.collect()]
         if not years:
             return
