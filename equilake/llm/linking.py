@@ -31,6 +31,7 @@ Keyed = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Bits of the sketch of wanted sets: 8 MB for any number of sets.
 SKETCH_BITS = 2**26
 
+
 def set_ids(members: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A signed 64-bit id for each set; set i has the distinct members ``first[i]:first[i + 1]``, at least one."""
     sums = np.add.reduceat(mix(members), first[:-1]) if len(first) > 1 else np.zeros(0, np.uint64)
@@ -224,18 +225,21 @@ def similar_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets:
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("key"))
     mixed = stage(placed.join(mixed, "key", "left_semi"), folder)
-    other = mixed.select(*(F.col(c).alias(f"{c}_b") for c in mixed.columns))
-    apart = ((F.col("near") == F.col("near_b"))
-             & (F.abs(F.col("likeness") - F.col("likeness_b")) * 100 > 100 - percent + 1e-6))
-    met = ((F.col("near") == F.col("node_b")) | (F.col("near_b") == F.col("node")))
-    rest = (mixed.join(other, (F.col("key") == F.col("key_b")) & (F.col("node") < F.col("node_b"))
-                       & (F.col("component") != F.col("component_b"))
-                       & may_link(percent, "members", "place", "members_b", "place_b")
-                       & ~F.coalesce(apart | met, F.lit(False)))
-            .select(F.col("node").alias("a"), F.col("node_b").alias("b"),
-                    F.col("members").alias("members_a"), "members_b").distinct())
-    keys = mixed.select("node").distinct().join(postings, "node").groupBy("node").agg(F.collect_set("key").alias("keys"))
-    rest = stage(share_enough(stage(rest, folder), stage(keys, folder), percent), folder)
+    # Both sides are the same rows dealt by the same key, so Spark shuffles them once.
+    one, other = mixed.alias("one"), mixed.alias("other")
+    apart = ((F.col("one.near") == F.col("other.near"))
+             & (F.abs(F.col("one.likeness") - F.col("other.likeness")) * 100 > 100 - percent + 1e-6))
+    met = (F.col("one.near") == F.col("other.node")) | (F.col("other.near") == F.col("one.node"))
+    rest = stage(one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.node") < F.col("other.node"))
+                          & (F.col("one.component") != F.col("other.component"))
+                          & may_link(percent, "one.members", "one.place", "other.members", "other.place")
+                          & ~F.coalesce(apart | met, F.lit(False)))
+                 .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"),
+                         F.col("one.members").alias("members_a"), F.col("other.members").alias("members_b"))
+                 .distinct(), folder)
+    open_sets = rest.select("a").union(rest.select("b")).toDF("node").distinct()
+    keys = postings.select("node", "key").join(open_sets, "node").groupBy("node").agg(F.collect_set("key").alias("keys"))
+    rest = stage(share_enough(rest, stage(keys, folder), percent), folder)
     if rest.isEmpty():
         return found
     second = stage(overlaps(rest, docs, holders, sets, fragments, folder).where(linked(percent)), folder)
