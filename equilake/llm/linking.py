@@ -59,17 +59,20 @@ def in_sketch(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
 
-def shared_keys(rows: DataFrame) -> DataFrame:
+def shared_keys(rows: DataFrame, percent: int) -> DataFrame:
     """The filed rows whose key has several sets, each with the first set of its key.
 
     Rows are dealt by ranges of all columns, so a key with very many sets is
-    spread over tasks; each task then has a first set of its own for it.
+    spread over tasks; each task then has a first set of its own for it. Of two
+    similar sets the smaller one has their first common key early, so a key that
+    all its sets have late can't be one: ``may_lead`` is false there.
     """
-    order = ["key", "place", "node"]
+    late = F.col("place") * (100 + percent) > F.col("members") * (100 - percent)
+    order = ["key", late, "place", "node"]
     columns = ["key", "place", "node", "members"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = lead = None
+        held = lead = opening = None
         opened = True
         for batch in batches:
             new = np.column_stack([batch.column(c).to_numpy() for c in columns]).astype(np.int64)
@@ -86,19 +89,23 @@ def shared_keys(rows: DataFrame) -> DataFrame:
             keep = (same | ~heads) & ~twice
             keep[0] |= opened
             opened = False
+            # The first key of a task may have early sets in the task before.
+            opening = rows[0, 0] if opening is None else opening
             # The last row waits: whether it stands alone shows in the next batch.
-            yield batch_of(rows[:-1][keep[:-1]], leads[:-1][keep[:-1]])
+            yield batch_of(rows[:-1][keep[:-1]], leads[:-1][keep[:-1]], opening)
             held, lead = rows[-1:], leads[-1]
         if held is not None:
-            yield batch_of(held, lead[None])
+            yield batch_of(held, lead[None], opening)
 
-    def batch_of(rows: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
+    def batch_of(rows: np.ndarray, leads: np.ndarray, opening: int) -> pa.RecordBatch:
+        early = leads[:, 1] * (100 + percent) <= leads[:, 3] * (100 - percent)
         return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (*rows.T, leads[:, 2], leads[:, 3], leads[:, 1])],
-            names=[*columns, "lead", "lead_members", "lead_place"])
+            [pa.array(x) for x in (*rows.T, leads[:, 2], leads[:, 3], leads[:, 1], early | (rows[:, 0] == opening))],
+            names=[*columns, "lead", "lead_members", "lead_place", "may_lead"])
 
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        runs, "key long, place long, node long, members long, lead long, lead_members long, lead_place long")
+        runs, "key long, place long, node long, members long, lead long, lead_members long, lead_place long, "
+              "may_lead boolean")
 
 
 def may_link(percent: int, members: str, place: str, others: str, other_place: str) -> F.Column:
@@ -177,8 +184,8 @@ def first_pairs(postings: DataFrame) -> DataFrame:
                     F.col("lead_members").alias("members_b")).groupBy(*PAIR).count())
 
 
-def filed(docs: DataFrame, keyed: Keyed, folder: str) -> DataFrame:
-    return stage(shared_keys(docs.mapInArrow(keyed, "key long, place int, node long, members int")), folder)
+def filed(docs: DataFrame, keyed: Keyed, percent: int, folder: str) -> DataFrame:
+    return stage(shared_keys(docs.mapInArrow(keyed, "key long, place int, node long, members int"), percent), folder)
 
 
 def linked(percent: int) -> F.Column:
@@ -192,7 +199,7 @@ def banded_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets: S
     Under each key a set is compared with the first one only, so the work grows
     with the number of sets, not of pairs. Arguments are as for ``similar_components``.
     """
-    postings = filed(docs, keyed, folder)
+    postings = filed(docs, keyed, percent, folder)
     sizes = F.least("members", "lead_members") * 100 >= F.greatest("members", "lead_members") * percent
     pairs = stage(first_pairs(postings.where(sizes)).select(*PAIR), folder)
     found = overlaps(pairs, docs, holders, sets, 1, folder).where(linked(percent))
@@ -207,7 +214,7 @@ def similar_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets:
     documents that have each set. The keys of a set are its first members in one
     global order. Returns ``node`` and ``component`` for sets that have a link.
     """
-    postings = filed(docs, keyed, folder)
+    postings = filed(docs, keyed, percent, folder)
     near = may_link(percent, "members", "place", "lead_members", "lead_place")
     best = (first_pairs(postings.where(near)).groupBy("a", "members_a")
             .agg(F.max(F.struct("count", "b", "members_b")).alias("best")))
@@ -219,7 +226,7 @@ def similar_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets:
     # distances to the same third one differ by more than a link's distance can't be linked.
     known = first.select(F.col("a").alias("node"), F.col("b").alias("near"),
                          (F.col("shared") / F.col("union")).alias("likeness"))
-    placed = stage(postings.select("key", "place", "node", "members").join(found, "node", "left")
+    placed = stage(postings.where("may_lead").select("key", "place", "node", "members").join(found, "node", "left")
                    .join(known, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")), folder)
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
