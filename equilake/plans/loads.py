@@ -1,9 +1,10 @@
 """Write-side jobs: scanning and loading landed files, upserts, layout, export,
 SQL registration and the daily refresh.
 
-The stored price table lives under a job's output folder, partitioned by
-``year`` and sorted by ``(ticker, dt)``; it is seeded from ``daily_prices``
-when the folder is new.
+The stored price table lives in a job's output folder as ``daily_prices.parquet``,
+partitioned by ``year`` and sorted by ``(ticker, dt)``, so lookups and screens
+read it when they are given that folder. It is seeded from the input's
+``daily_prices`` when the folder is new.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from equilake.session import run_dir
 from equilake.sinks import tables as sinks
 from equilake.sources import payloads
 from equilake.sources.raw_bars import scan_raw_prices as scan_bars
-from equilake.sources.tables import read_table
+from equilake.sources.tables import read_table, table_path
 
 DEFAULT_AS_OF = "2025-12-01"
 
@@ -98,7 +99,7 @@ def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     same files again changes nothing.
     """
     out = out_dir or run_dir(spark, "load_price_files")
-    table = os.path.join(out, "prices")
+    table = table_path(out, "daily_prices")
     load_files_into(spark, read_table(spark, data_dir, "bar_files"), table, out,
                     seed=lambda: _seed_price_table(spark, data_dir, table))
     return _read_prices(spark, table)
@@ -164,7 +165,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rewritten; applying the same input twice equals applying it once.
     """
     out = out_dir or run_dir(spark, "upsert_prices")
-    table, staging = os.path.join(out, "prices"), os.path.join(out, "_staging")
+    table, staging = table_path(out, "daily_prices"), os.path.join(out, "_staging")
     bars = payloads.ingest_price_payloads(read_table(spark, data_dir, "price_responses"),
                                           keep_pos=True)
     winners = ops.winning_bars(bars, ["fetched_at", "response_id", "pos"])
@@ -227,7 +228,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str, years=(2024, 2025),
                        out_dir: str | None = None) -> DataFrame:
     """Write the price table partitioned by year; read back only ``years``."""
     out = out_dir or run_dir(spark, "partitioned_layout")
-    table = os.path.join(out, "prices")
+    table = table_path(out, "daily_prices")
     sinks.create_price_table(read_table(spark, data_dir, "daily_prices"), table)
     return (sinks.read_price_table(spark, table)
             .where(F.col("year").isin(*[int(y) for y in years]))
@@ -352,7 +353,7 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
 
 def load_stage(spark: SparkSession, data_dir: str, out: str, start: str, as_of: str) -> None:
     """Upsert the landed raw copies of this run's refreshed tickers; summarise."""
-    table, staging = os.path.join(out, "prices"), os.path.join(out, "_staging")
+    table, staging = table_path(out, "daily_prices"), os.path.join(out, "_staging")
     progress = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(out, as_of)).where(F.col("ok"))
     raw = spark.read.schema(RAW_STORE_SCHEMA).parquet(os.path.join(out, "raw")).join(
         progress.select("ticker", "response_id"), ["ticker", "response_id"], "left_semi")
@@ -398,7 +399,7 @@ def refresh_prices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     """Run the daily update end to end and return the final price table."""
     out = out_dir or run_dir(spark, "refresh_prices")
     run_price_refresh(spark, data_dir, out, as_of, start)
-    return _read_prices(spark, os.path.join(out, "prices"))
+    return _read_prices(spark, table_path(out, "daily_prices"))
 
 
 def resume_price_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -411,7 +412,7 @@ def resume_price_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     out = out_dir or run_dir(spark, "resume_price_refresh")
     run_price_refresh(spark, data_dir, out, as_of, start, batches=2, stop_after=1)
     run_price_refresh(spark, data_dir, out, as_of, start, batches=2)
-    return _read_prices(spark, os.path.join(out, "prices"))
+    return _read_prices(spark, table_path(out, "daily_prices"))
 
 
 def dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:

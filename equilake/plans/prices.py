@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equilake.operators import backtests
 from equilake.operators import prices as ops
-from equilake.sources.tables import read_table
+from equilake.schemas import PRICE_COLUMNS
+from equilake.sinks.tables import read_price_table
+from equilake.sources.tables import table_path
 
 
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "daily_prices")
+    """The stored bars of a data folder, or of the output folder of a load."""
+    return read_price_table(spark, table_path(data_dir, "daily_prices")).select(*PRICE_COLUMNS)
 
 
 def prices_on_date(spark: SparkSession, data_dir: str, d: str = "2025-09-30") -> DataFrame:

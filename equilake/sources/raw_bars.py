@@ -8,10 +8,15 @@ the raw vendor fields).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.functions import ticker_from_file_name
+from equilake.functions import parse_vendor_date, ticker_from_file_name
 from equilake.schemas import VENDOR_BAR_SCHEMA
 
 RAW_COLUMNS = ["date", "open", "high", "low", "close", "volume", "adjOpen", "adjHigh",
@@ -105,3 +110,56 @@ def read_raw_bar_folder(spark: SparkSession, folder: str, footers: DataFrame | N
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Columns without which a raw file can't be loaded.
+NEEDED_COLUMNS = ["date", "open", "high", "low", "close", "adjClose", "volume"]
+_ARROW_TYPES = {"date": pa.string(), "volume": pa.int64()}
+BARS = pa.struct([pa.field(c, _ARROW_TYPES.get(c, pa.float64())) for c in NEEDED_COLUMNS])
+
+
+def bars_of_file(content: bytes | None) -> pa.StructArray:
+    """The bars in the bytes of one Parquet file; columns may have any type that holds such values."""
+    if content is None:
+        raise ValueError("content isn't base64")
+    table = pq.read_table(pa.BufferReader(content))
+    if missing := [c for c in NEEDED_COLUMNS if c not in table.column_names]:
+        raise ValueError(f"no column {', '.join(missing)}")
+    columns = []
+    for field in BARS:
+        column = table[field.name].combine_chunks()
+        if field.name == "volume" and pa.types.is_floating(column.type):
+            column = pc.if_else(pc.is_finite(column), column, None)
+        columns.append(column.cast(field.type, safe=False))
+    return pa.StructArray.from_arrays(columns, fields=list(BARS))
+
+
+def decode_raw_files(raw_files: DataFrame) -> DataFrame:
+    """Each ``.parquet`` file of a landing folder with its bars, or the reason why it can't be loaded.
+
+    ``raw_files`` has the file's bytes in base64 as ``content``. A file is read by
+    itself, so files may differ in column types and a corrupt one only marks
+    itself. A file with a date that is missing or doesn't parse is an error too.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, content in enumerate(batch.column("bytes")):
+                bars, error = pa.array([], BARS), None
+                try:
+                    bars = bars_of_file(content.as_py())
+                except (ValueError, OSError, NotImplementedError) as reason:  # Arrow's own errors are among these
+                    error = f"{type(reason).__name__}: {reason}"
+                row = batch.slice(i, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [row.column("file_id"), row.column("file_name"), row.column("landed_at"),
+                     pa.ListArray.from_arrays(pa.array([0, len(bars)], pa.int32()), bars), pa.array([error], pa.string())],
+                    names=["file_id", "file_name", "landed_at", "bars", "error"])
+
+    files = raw_files.where(F.col("path").endswith(".parquet")).select(
+        "file_id", F.substring_index("path", "/", -1).alias("file_name"), "landed_at",
+        F.try_to_binary("content", F.lit("base64")).alias("bytes"))
+    fields = ", ".join(f"{c}: {'string' if c == 'date' else 'long' if c == 'volume' else 'double'}" for c in NEEDED_COLUMNS)
+    decoded = files.mapInArrow(decode, "file_id long, file_name string, landed_at timestamp, "
+                                       f"bars array<struct<{fields}>>, error string")
+    undated = F.exists("bars", lambda bar: parse_vendor_date(bar["date"]).isNull())
+    return decoded.withColumn("error", F.coalesce("error", F.when(undated, "a date is missing or doesn't parse")))

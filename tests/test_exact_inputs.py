@@ -109,7 +109,7 @@ def test_a_run_for_another_day_takes_all_its_stale_tickers(spark, sf0001):
 
 def test_loading_the_same_rows_again_rewrites_no_file(spark, sf0001):
     out = run_dir(spark, "again")
-    path = os.path.join(out, "prices")
+    path = os.path.join(out, "daily_prices.parquet")
     prices = spark.read.parquet(os.path.join(sf0001, "daily_prices.parquet"))
     sinks.create_price_table(prices, path)
     before = set(sinks.read_price_table(spark, path).inputFiles())

@@ -62,8 +62,8 @@ def test_load_price_files_twice_changes_nothing(spark, folder):
     out = run_dir(spark, "test-load")
     first = loads.load_price_files(spark, d, out_dir=out).toPandas()
     from equilake.sources.tables import read_table
-    loads.load_files_into(spark, read_table(spark, d, "bar_files"), os.path.join(out, "prices"), out)
-    assert_same_rows(spark.read.parquet(os.path.join(out, "prices")).select(*PRICE_COLS), first)
+    loads.load_files_into(spark, read_table(spark, d, "bar_files"), os.path.join(out, "daily_prices.parquet"), out)
+    assert_same_rows(spark.read.parquet(os.path.join(out, "daily_prices.parquet")).select(*PRICE_COLS), first)
     report = spark.read.parquet(os.path.join(out, "load_report"))
     rejected = report.where("status = 'rejected'").count()
     assert spark.read.parquet(os.path.join(out, "rejected_files")).select("file_id").distinct().count() == rejected
@@ -102,7 +102,7 @@ def test_refresh_and_resume(spark, folder):
     progress = spark.read.parquet(os.path.join(out2, "progress"))
     assert progress.count() == progress.select("ticker").distinct().count()
     assert landed_before <= {r.ticker for r in progress.collect()}
-    assert_same_rows(spark.read.parquet(os.path.join(out2, "prices")).select(*PRICE_COLS), expected)
+    assert_same_rows(spark.read.parquet(os.path.join(out2, "daily_prices.parquet")).select(*PRICE_COLS), expected)
 
 
 def test_export_csv_round_trip(spark):
@@ -122,7 +122,7 @@ def test_partitioned_layout_prunes_and_round_trips(spark):
     got = loads.partitioned_layout(spark, d, out_dir=out)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
-    whole = spark.read.parquet(os.path.join(out, "prices")).select(*PRICE_COLS)
+    whole = spark.read.parquet(os.path.join(out, "daily_prices.parquet")).select(*PRICE_COLS)
     assert_same_rows(whole, spark.read.parquet(os.path.join(d, "daily_prices.parquet")).toPandas())
 
 
@@ -245,9 +245,9 @@ def test_refresh_stages_run_alone_and_failures_stop_later_stages(spark, monkeypa
     loads.run_price_refresh(spark, d, out, load=False)
     from equilake.sinks.tables import table_exists
     assert table_exists(spark, os.path.join(out, "progress"))
-    assert not table_exists(spark, os.path.join(out, "prices"))
+    assert not table_exists(spark, os.path.join(out, "daily_prices.parquet"))
     loads.run_price_refresh(spark, d, out, fetch=False)
-    assert_same_rows(spark.read.parquet(os.path.join(out, "prices")).select(*PRICE_COLS),
+    assert_same_rows(spark.read.parquet(os.path.join(out, "daily_prices.parquet")).select(*PRICE_COLS),
                      _brute_refresh(spark, d))
 
     def broken(*args, **kwargs):
@@ -257,7 +257,7 @@ def test_refresh_stages_run_alone_and_failures_stop_later_stages(spark, monkeypa
     monkeypatch.setattr(loads, "land_stage", broken)
     with pytest.raises(RuntimeError):
         loads.run_price_refresh(spark, d, out2)
-    assert not table_exists(spark, os.path.join(out2, "prices"))
+    assert not table_exists(spark, os.path.join(out2, "daily_prices.parquet"))
 
 
 def test_load_counts_side_output(spark):
