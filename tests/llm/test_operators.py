@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from equilake.llm import decontamination, fingerprints, language, mixing, quality, token_counts, warc
 from equilake.llm.ngram_join import ngram_join
-from equilake.llm.paragraph_dedup import repeated_paragraphs
+from equilake.llm.paragraph_dedup import paragraphs, repeated_paragraphs
 from equilake.llm.passages import cut
 from equilake.llm.suffix_dedup import repeated_passages
 from equilake.llm.words import hash_words
@@ -92,6 +92,14 @@ def test_paragraphs_inside_lines_are_found(spark):
     assert sum(r.end_word - r.first_word for r in found) > 40
 
 
+def test_cuts_depend_on_their_own_line_only():
+    line, *others = made_up(9, 60, seed=13)
+    alone = paragraphs(pa.array([line]))
+    for other in others:
+        found = paragraphs(pa.array([other, f"{other}\n{line}\n{other}", other]))
+        assert set(alone.nodes.tolist()) <= set(found.nodes.tolist())
+
+
 def test_benchmark_items_are_found_with_their_place(spark):
     items = [("q1", " ".join(f"w{i}" for i in range(14))), ("q2", "Short one?"), ("q3", "..."), (None, "x"), ("q4", None)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
