@@ -59,17 +59,19 @@ def in_sketch(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
 
-def shared_keys(rows: DataFrame, percent: int) -> DataFrame:
+def shared_keys(rows: DataFrame, percent: int, by_size: bool = False) -> DataFrame:
     """The filed rows whose key has several sets, each with the first set of its key.
 
     Rows are dealt by ranges of all columns, so a key with very many sets is
     spread over tasks; each task then has a first set of its own for it. Of two
     similar sets the smaller one has their first common key early, so a key that
-    all its sets have late can't be one: ``may_lead`` is false there.
+    all its sets have late can't be one: ``may_lead`` is false there. With
+    ``by_size`` the sets of a key are sorted by size, and where the next one is too
+    large to be similar, it is the first set of those that follow.
     """
     late = F.col("place") * (100 + percent) > F.col("members") * (100 - percent)
-    order = ["key", late, "place", "node"]
-    columns = ["key", "place", "node", "members"]
+    order = ["key", "members", "node"] if by_size else ["key", late, "place", "node"]
+    columns = ["key", "place", "node", "members", *(c for c in rows.columns if c == "bits")]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = lead = opening = None
@@ -78,6 +80,8 @@ def shared_keys(rows: DataFrame, percent: int) -> DataFrame:
             new = np.column_stack([batch.column(c).to_numpy() for c in columns]).astype(np.int64)
             rows = new if held is None else np.concatenate([held, new])
             same = np.append(rows[1:, 0] == rows[:-1, 0], True)
+            if by_size:
+                same[:-1] &= rows[:-1, 3] * 100 >= rows[1:, 3] * percent
             twice = np.append(False, (rows[1:, [0, 2]] == rows[:-1, [0, 2]]).all(1))
             heads = np.append(True, ~same[:-1])
             if lead is not None and lead[0] == rows[0, 0]:
@@ -100,12 +104,12 @@ def shared_keys(rows: DataFrame, percent: int) -> DataFrame:
     def batch_of(rows: np.ndarray, leads: np.ndarray, opening: int) -> pa.RecordBatch:
         early = leads[:, 1] * (100 + percent) <= leads[:, 3] * (100 - percent)
         return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (*rows.T, leads[:, 2], leads[:, 3], leads[:, 1], early | (rows[:, 0] == opening))],
-            names=[*columns, "lead", "lead_members", "lead_place", "may_lead"])
+            [pa.array(x) for x in (*rows.T, *leads[:, [2, 3, 1, *range(4, len(columns))]].T,
+                                   early | (rows[:, 0] == opening))], names=names)
 
+    names = [*columns, "lead", "lead_members", "lead_place", *(f"lead_{c}" for c in columns[4:]), "may_lead"]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        runs, "key long, place long, node long, members long, lead long, lead_members long, lead_place long, "
-              "may_lead boolean")
+        runs, ", ".join(f"{c} long" for c in names[:-1]) + ", may_lead boolean")
 
 
 def may_link(percent: int, members: str, place: str, others: str, other_place: str) -> F.Column:
@@ -192,18 +196,55 @@ def linked(percent: int) -> F.Column:
     return F.col("shared") * 100 >= F.col("union") * percent
 
 
+def may_be_similar(percent: int, one: str, other: str) -> F.Column:
+    """Whether sizes and ``bits`` of two sets allow them to be similar.
+
+    Each member flips one of 64 bits, so two sets differ in as many members at
+    least as in bits, and similar sets differ in few.
+    """
+    members, others = F.col(f"{one}members"), F.col(f"{other}members")
+    return ((F.least(members, others) * 100 >= F.greatest(members, others) * percent)
+            & (F.bit_count(F.col(f"{one}bits").bitwiseXOR(F.col(f"{other}bits"))) * (100 + percent)
+               <= (members + others) * (100 - percent)))
+
+
 def banded_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets: Sets, percent: int,
                       folder: str) -> DataFrame:
     """Components of sets with a Jaccard similarity of ``percent`` or more, found under equal band keys.
 
-    Under each key a set is compared with the first one only, so the work grows
-    with the number of sets, not of pairs. Arguments are as for ``similar_components``.
+    Under each key a set is first compared with one other only. Then those are
+    compared that are still in different components. Arguments are as for
+    ``similar_components``; the rows of ``keyed`` also have ``bits``, in which
+    each member of the set has flipped one of 64 bits.
     """
-    postings = filed(docs, keyed, percent, folder)
-    sizes = F.least("members", "lead_members") * 100 >= F.greatest("members", "lead_members") * percent
-    pairs = stage(first_pairs(postings.where(sizes)).select(*PAIR), folder)
-    found = overlaps(pairs, docs, holders, sets, 1, folder).where(linked(percent))
-    return components(found.select("a", "b"), folder)
+    rows = docs.mapInArrow(keyed, "key long, place int, node long, members int, bits long")
+    postings = stage(shared_keys(rows, percent, by_size=True), folder)
+    pairs = stage(first_pairs(postings.where(may_be_similar(percent, "", "lead_"))).select(*PAIR), folder)
+    first = stage(overlaps(pairs, docs, holders, sets, 1, folder).where(linked(percent)).select("a", "b"), folder)
+    found = components(first, folder)
+
+    placed = stage(postings.select("key", "node", "members", "bits", "lead").join(found, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")), folder)
+    # A first set has met all others that have it as theirs.
+    other = F.when(F.col("node") != F.col("lead"), F.col("component"))
+    mixed = (placed.groupBy("key").agg(F.min(other).alias("low"), F.max(other).alias("high"),
+                                       F.min("lead").alias("lead_low"), F.max("lead").alias("lead_high"))
+             .where("low <> high or lead_low <> lead_high").select("key"))
+    mixed = stage(placed.join(mixed, "key", "left_semi"), folder)
+    # Both sides are the same rows dealt by the same key, so Spark shuffles them once.
+    rest = stage(mixed.alias("one").join(mixed.alias("other"), (F.col("one.key") == F.col("other.key"))
+                                         & (F.col("one.node") < F.col("other.node"))
+                                         & (F.col("one.component") != F.col("other.component"))
+                                         & (F.col("one.lead") != F.col("other.node"))
+                                         & (F.col("other.lead") != F.col("one.node"))
+                                         & may_be_similar(percent, "one.", "other."))
+                 .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"),
+                         F.col("one.members").alias("members_a"), F.col("other.members").alias("members_b"))
+                 .distinct(), folder)
+    if rest.isEmpty():
+        return found
+    second = overlaps(rest, docs, holders, sets, 1, folder).where(linked(percent)).select("a", "b")
+    return components(first.union(second), folder)
 
 
 def similar_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets: Sets, percent: int, folder: str,

@@ -92,6 +92,22 @@ def test_paragraphs_inside_lines_are_found(spark):
     assert sum(r.end_word - r.first_word for r in found) > 40
 
 
+def test_edited_lines_are_found_whole(spark):
+    lines, around = made_up(80, 50, seed=11), made_up(160, 30, seed=12)
+    copies = [edited(t, [25]) if i % 2 else t for i, t in enumerate(lines)]
+    texts = [*lines, *(f"{around[2 * i]}\n{t}\n{around[2 * i + 1]}" for i, t in enumerate(copies))]
+    found = repeated_paragraphs(table(spark, texts), run_dir(spark, "t")).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == {(80 + i, 30, 80) for i in range(80)}
+
+
+def test_copies_are_found_among_many_variants_of_a_line(spark):
+    common, ends = made_up(1, 30, seed=14)[0], made_up(60, 30, seed=15)
+    variants = [f"{common} {end}" for end in ends]
+    texts = [*variants, *(edited(t, [57]) for t in variants)]
+    found = repeated_paragraphs(table(spark, texts), run_dir(spark, "t")).collect()
+    assert {r.doc_id for r in found if r.end_word - r.first_word == 60} == set(range(60, 120))
+
+
 def test_cuts_depend_on_their_own_line_only():
     line, *others = made_up(9, 60, seed=13)
     alone = paragraphs(pa.array([line]))
