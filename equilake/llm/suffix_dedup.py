@@ -3,7 +3,9 @@
 Of all suffixes (the texts from each word on) only those stay that begin at a
 minimiser: the word run with the smallest hash of its surroundings. Equal
 passages therefore keep the same suffixes. These are sorted, neighbours are
-compared, and their matches are extended to the left and right.
+compared, and their matches are extended to the left and right. Passages around
+a run that this leaves open are then matched by their hashes, however far apart
+their suffixes are sorted.
 """
 
 from __future__ import annotations
@@ -16,21 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.passages import merged, sliding
-from equilake.llm.words import grams, hash_words, pieces
+from equilake.llm.words import grams, hash_words, mix, pieces, powers
 from equilake.session import run_dir
 from equilake.sinks.tables import stage
 from equilake.sources.tables import read_table
 
 #: Words that a suffix starts with and that its minimiser is chosen by.
 RUN = 8
-#: Rows at each end of a sorted partition that are compared with the next partition's.
-EDGE = 32
-#: How far apart sorted rows are still compared.
-NEIGHBOURS = 16
 #: Sorted rows compared at a time.
 BLOCK = 40_000
 ORDER = ["run", "after", "doc", "place"]
-SCHEMA = "run long, after binary, before binary, doc long, place int, first_word int, end_word int"
+SCHEMA = "passage long, doc long, first_word int, end_word int"
+_FACTORS = np.random.default_rng(5).integers(1, 2**63, 2, dtype=np.uint64) | np.uint64(1)
 
 
 def suffixes(docs: DataFrame, least: int, id_column: str, text: str) -> DataFrame:
@@ -95,87 +94,98 @@ def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return same.argmin(1)
 
 
-def matches(rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def matches(run: np.ndarray, doc: np.ndarray, after: np.ndarray, before: np.ndarray,
+            least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compare sorted neighbours until none is left that repeats an earlier document.
 
     Of two neighbours from different documents that agree over ``least`` words,
     the one from the later document is a repeat and leaves the comparison, so
     that its neighbours meet. Returns the repeats with the words that they
-    share before and from their place on, and the rows that remain.
+    share before and from their place on; a row can be there twice.
     """
-    run, doc = rows["run"].to_numpy(), rows["doc"].to_numpy()
-    after, before = (codes_of(rows[c].combine_chunks(), least - RUN) for c in ("after", "before"))
-    left, right = np.zeros(len(run), np.int32), np.zeros(len(run), np.int32)
     gone = np.zeros(len(run), bool)
     live = np.arange(len(run))
-
-    def meet(a: np.ndarray, b: np.ndarray) -> None:
+    found = [(live[:0], live[:0], live[:0])]
+    met = np.ones(max(len(run) - 1, 0), bool)
+    while met.any():
+        a, b = live[:-1][met], live[1:][met]
         near = (run[a] == run[b]) & (doc[a] != doc[b])
         a, b = a[near], b[near]
         back, ahead = agreement(before[a], before[b]), RUN + agreement(after[a], after[b])
         long = back + ahead >= least
         late = np.where(doc[a] > doc[b], a, b)[long]
-        np.maximum.at(left, late, back[long])
-        np.maximum.at(right, late, ahead[long])
+        found.append((late, back[long], ahead[long]))
         gone[late] = True
-
-    met = np.ones(max(len(run) - 1, 0), bool)
-    while met.any():
-        meet(live[:-1][met], live[1:][met])
         kept = np.flatnonzero(~gone[live])
         met = np.diff(kept) > 1  # these were not yet compared
         live = live[kept]
-    # What agrees most from its place on may differ before it, while a row further off agrees in both.
-    for step in range(2, NEIGHBOURS + 1):
-        meet(live[:-step], live[step:])
-        live = live[~gone[live]]
-    late = np.flatnonzero(gone)
-    return late, left[late], right[late], live
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def compared(rows: DataFrame, least: int, edges: bool) -> DataFrame:
-    """Ranges of repeated words from sorted suffixes; with ``edges``, also the rows at partition ends."""
+def open_passages(run: np.ndarray, after: np.ndarray, before: np.ndarray, least: int,
+                  found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages of ``least`` words around sorted runs that no match covers and other rows may have too.
+
+    Returns the hash of each, its row and how many of its words come before the run.
+    Rows of the first and last run may go on elsewhere, so all their passages are
+    returned; of other runs, those that occur twice.
+    """
+    reach = least - RUN
+    steps = np.arange(reach + 1)
+    # No text goes on after its end, so a passage is inside if its outermost words are.
+    inside = np.ones((len(run), reach + 1), bool)
+    inside[:, 1:] &= before != 0
+    inside[:, :-1] &= after[:, ::-1] != 0
+    late, back, ahead = found
+    order = np.argsort(late, kind="stable")
+    again = np.append(False, late[order][1:] == late[order][:-1])
+    for part in (order[~again], order[again]):
+        inside[late[part]] &= (steps > back[part, None]) | (least - steps > ahead[part, None])
+    rows = np.flatnonzero(inside.any(1))
+    same = run[rows][1:] == run[rows][:-1]
+    ends = (run[rows] == run[:1]) | (run[rows] == run[-1:])
+    rows = rows[np.append(False, same)[:len(rows)] | np.append(same, False)[:len(rows)] | ends]
+    sums = []
+    for codes, factor in zip((before[rows], after[rows]), _FACTORS, strict=True):
+        total = np.zeros((len(rows), reach + 1), np.uint64)
+        np.cumsum(codes.astype(np.uint64) * powers(factor, reach + 1)[1:reach + 1], axis=1, out=total[:, 1:])
+        sums.append(total)
+    hashes = mix(mix(sums[0] + run[rows].view(np.uint64)[:, None]) + sums[1][:, ::-1] + steps.astype(np.uint64))
+    at, step = np.nonzero(inside[rows])
+    hashes, at = hashes[at, step], rows[at]
+    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    keep = (counts[which] > 1) | (run[at] == run[:1]) | (run[at] == run[-1:])
+    return hashes[keep].view(np.int64), at[keep], step[keep]
+
+
+def compared(rows: DataFrame, least: int) -> DataFrame:
+    """Ranges of repeated words from sorted suffixes, and open passages with their hash in ``passage``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        opened = False
-        tail = None
         for batch in batches:
             held.append(batch)
-            if sum(x.num_rows for x in held) < BLOCK:
-                continue
-            ranges, rest = block(held)
-            yield ranges
-            if edges and not opened:
-                yield bare(rest.slice(0, EDGE))
-                opened = True
-            tail = rest.slice(max(0, rest.num_rows - EDGE))
-            held = tail.to_batches()
+            if sum(x.num_rows for x in held) >= BLOCK:
+                yield from block(pa.Table.from_batches(held))
+                held = []
         if held:
-            ranges, rest = block(held)
-            yield ranges
-            if edges:
-                if not opened:
-                    yield bare(rest.slice(0, EDGE))
-                yield bare(rest.slice(max(0, rest.num_rows - EDGE)))
-
-    def block(held: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.Table]:
-        table = pa.Table.from_batches(held)
-        late, left, right, live = matches(table, least)
-        place = table["place"].to_numpy()[late]
-        nothing = [pa.nulls(len(late), t) for t in (pa.int64(), pa.binary(), pa.binary())]
+            yield from block(pa.Table.from_batches(held))
+
+    def block(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if table.num_rows == 0:
+            return
+        run, doc, place = (table[c].to_numpy() for c in ("run", "doc", "place"))
+        after, before = (codes_of(table[c].combine_chunks(), least - RUN) for c in ("after", "before"))
+        found = late, back, ahead = matches(run, doc, after, before, least)
+        yield ranges(pa.nulls(len(late), pa.int64()), doc[late], place[late] - back, place[late] + ahead)
+        passage, at, step = open_passages(run, after, before, least, found)
+        yield ranges(pa.array(passage), doc[at], place[at] - step, place[at] - step + least)
+
+    def ranges(passage: pa.Array, doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [*nothing, pa.array(table["doc"].to_numpy()[late]), pa.array(place),
-             pa.array((place - left).astype(np.int32)), pa.array((place + right).astype(np.int32))],
-            names=names), table.take(pa.array(live))
-
-    def bare(table: pa.Table) -> pa.RecordBatch:
-        empty = pa.nulls(table.num_rows, pa.int32())
-        columns = [table[c].combine_chunks() for c in names[:5]]
-        columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
-        return pa.RecordBatch.from_arrays([*columns, empty, empty], names=names)
+            [passage, pa.array(doc), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
+            names=["passage", "doc", "first_word", "end_word"])
 
-    names = ["run", "after", "before", "doc", "place", "first_word", "end_word"]
     return rows.sortWithinPartitions(*ORDER).mapInArrow(scan, SCHEMA)
 
 
@@ -192,11 +202,13 @@ def repeated_passages(docs: DataFrame, folder: str, least: int = 50,
     document don't count. Other columns are ignored. ``folder`` must be shared by all executors.
     """
     rows = suffixes(docs.select(id_column, text), least, id_column, text).repartitionByRange(*ORDER)
-    found = stage(compared(rows, least, edges=True), folder)
-    ends = found.where("run is not null").select("run", "after", "before", "doc", "place").distinct()
-    ranges = (found.where("run is null")
-              .unionByName(compared(ends.repartition(1), least, edges=False))
-              .select(F.col("doc").alias(id_column), "first_word", "end_word"))
+    found = stage(compared(rows, least), folder)
+    passages = found.where("passage is not null")
+    firsts = (passages.groupBy("passage").agg(F.min("doc").alias("keeper"), F.max("doc").alias("latest"))
+              .where("keeper < latest").select("passage", "keeper"))
+    ranges = (found.where("passage is null").drop("passage")
+              .unionByName(passages.join(firsts, "passage").where("doc > keeper").drop("passage", "keeper"))
+              .withColumnRenamed("doc", id_column))
     return merged(ranges, id_column)
 
 

@@ -84,6 +84,14 @@ def test_passages_are_found_where_they_repeat_and_cut(spark):
     assert all(left[i] == t for i, t in enumerate(texts) if i not in ranges)
 
 
+def test_passages_that_end_in_a_common_line_are_found(spark):
+    footer, starts, ends = made_up(1, 30, seed=16)[0], made_up(40, 25, seed=17), made_up(680, 60, seed=18)
+    texts = [*(f"{end} {footer} {end[::-1]}" for end in ends[:600]),
+             *(f"{starts[i % 40]} {footer} {end}" for i, end in enumerate(ends[600:]))]
+    found = repeated_passages(table(spark, texts), run_dir(spark, "t")).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == {(640 + i, 0, 55) for i in range(40)}
+
+
 def test_paragraphs_inside_lines_are_found(spark):
     base, passage = made_up(20, 120), made_up(1, 90, seed=9)[0]
     texts = [*base, f"{base[0][:50]} {passage}", f"{base[1][:70]} {passage} end", *ODD]
