@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 # A vendor date: a calendar date, alone or followed by 'T' and a time of day
 # (optionally with fractional seconds and a zone suffix).
-VENDOR_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+VENDOR_DATE_PATTERN = (r"^\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
+                       r"(Z|[+-]\d{2}:?\d{2})?)?\z")
 
 # Leading or trailing white space as listing files carry it: space, tab, CR, LF.
 EDGE_WHITESPACE_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 # A whole decimal number, optionally signed and with an exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

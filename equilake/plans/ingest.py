@@ -46,7 +46,7 @@ _OK_RESPONSE = ("status = 200 AND body IS NOT NULL AND json_valid(body) "
                 "AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' "
                 "AND json_array_length(body) >= 1 ELSE false END")
 VENDOR_DATE_SQL = ("CASE WHEN regexp_full_match(b.date, "
-                r"'\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?') "
+                r"'\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?') "
                 "THEN CAST(try_strptime(substr(b.date, 1, 10), '%Y-%m-%d') AS DATE) END")
 _NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
@@ -109,13 +109,16 @@ def payloads_for_tickers(responses: DataFrame) -> DataFrame:
 
 def land_raw_copies(responses: DataFrame, raw_path: str) -> DataFrame:
     """Write the bars of ``responses`` (at most one per ticker) to the raw store."""
-    bars = payloads.explode_price_bars(responses).select(
-        "ticker", "pos", *RAW_BAR_FIELDS, "response_id")
-    write_fanned_out(bars, raw_path, ["ticker"], ["pos"], dynamic=True)
+    land_raw_bars(payloads.explode_price_bars(responses), raw_path)
     stored = responses.sparkSession.read.schema(RAW_STORE_SCHEMA).parquet(raw_path)
     return stored.select("ticker", "pos", *RAW_BAR_FIELDS, "response_id")
 
 
+def land_raw_bars(bars: DataFrame, raw_path: str) -> None:
+    """Replace the raw copy of every ticker in ``bars`` whole."""
+    write_fanned_out(bars.select("ticker", "pos", *RAW_BAR_FIELDS, "response_id"), raw_path, ["ticker"], ["pos"], dynamic=True)
+
+
 WRITE_RAW_PRICES_SQL = (
     "WITH e AS (" + EXPLODED_BARS_SQL + "), last AS (SELECT ticker, arg_max(response_id, "
     "(fetched_at, response_id)) AS rid FROM e GROUP BY ticker) "

@@ -44,7 +44,7 @@ FROM bar_files
 """
 
 _FILE_DATE = ("CASE WHEN regexp_full_match(date, "
-              r"'\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?') "
+              r"'\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?') "
               "THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END")
 _NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 _CONFORMED = (
@@ -80,13 +80,13 @@ _REPORT = (
 LOAD_REPORT_SQL = _REPORT
 
 
-def _seed_price_table(spark: SparkSession, data_dir: str, path: str) -> None:
+def seed_price_table(spark: SparkSession, data_dir: str, path: str) -> None:
     """Create the stored table from ``daily_prices`` unless it already exists."""
     if not sinks.table_exists(spark, path):
         sinks.create_price_table(read_table(spark, data_dir, "daily_prices"), path)
 
 
-def _read_prices(spark: SparkSession, path: str) -> DataFrame:
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_price_table(spark, path).select(*PRICE_COLUMNS)
 
 
@@ -101,8 +101,8 @@ def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "load_price_files")
     table = table_path(out, "daily_prices")
     load_files_into(spark, read_table(spark, data_dir, "bar_files"), table, out,
-                    seed=lambda: _seed_price_table(spark, data_dir, table))
-    return _read_prices(spark, table)
+                    seed=lambda: seed_price_table(spark, data_dir, table))
+    return read_prices(spark, table)
 
 
 def load_files_into(spark: SparkSession, bar_files: DataFrame, table: str, out: str,
@@ -131,9 +131,9 @@ def load_files_into(spark: SparkSession, bar_files: DataFrame, table: str, out:
         "counts": lambda: counts.write.mode("overwrite").parquet(os.path.join(out, "load_counts")),
         "rejected": lambda: bar_files.join(rejected, "file_id", "left_semi").write.mode(
             "overwrite").parquet(os.path.join(out, "rejected_files")),
-        "upsert": lambda: sinks.upsert_prices(spark, table, winners, staging),
+        "upsert": lambda: sinks.upsert_prices(spark, table, sinks.stage(winners, staging), staging),
     })
-    table_summary(_read_prices(spark, table)).write.mode("overwrite").parquet(
+    table_summary(read_prices(spark, table)).write.mode("overwrite").parquet(
         os.path.join(out, "summary"))
 
 
@@ -172,13 +172,13 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     # Parsing the responses and creating the table do not depend on each other.
     staged = sinks.run_concurrently({
         "winners": lambda: sinks.stage(winners, staging),
-        "seed": lambda: _seed_price_table(spark, data_dir, table),
+        "seed": lambda: seed_price_table(spark, data_dir, table),
     })["winners"]
     sinks.upsert_prices(spark, table, staged, staging)
-    return _read_prices(spark, table)
+    return read_prices(spark, table)
 
 
-_INGESTED = (
+INGESTED_BARS_SQL = (
     "SELECT ticker, dt, pos, response_id, fetched_at, " + _NAN.format(c="b.open") + " AS open, "
     + _NAN.format(c="b.high") + " AS high, " + _NAN.format(c="b.low") + " AS low, "
     + _NAN.format(c="b.close") + " AS close, " + _NAN.format(c="b.adjClose") + " AS adj_close, "
@@ -204,7 +204,7 @@ def _upsert_sql(incoming: str, order: str) -> str:
     )
 
 
-UPSERT_PRICES_SQL = _upsert_sql(_INGESTED, "fetched_at, response_id, pos")
+UPSERT_PRICES_SQL = _upsert_sql(INGESTED_BARS_SQL, "fetched_at, response_id, pos")
 
 _STALE_LATEST = (
     "WITH u AS (SELECT DISTINCT nullif(upper(replace(replace(regexp_replace(symbol, "
@@ -221,7 +221,7 @@ _STALE_LATEST = (
 )
 
 REFRESH_PRICES_SQL = _upsert_sql(
-    "SELECT * FROM (" + _INGESTED + ") WHERE response_id IN (" + _STALE_LATEST + ")", "pos")
+    "SELECT * FROM (" + INGESTED_BARS_SQL + ") WHERE response_id IN (" + _STALE_LATEST + ")", "pos")
 
 
 def partitioned_layout(spark: SparkSession, data_dir: str, years=(2024, 2025),
@@ -351,23 +351,27 @@ def land_stage(spark: SparkSession, data_dir: str, out: str, as_of: str,
          .write.mode("overwrite").parquet(os.path.join(out, "failures")))
 
 
+def conformed_raw_bars(raw: DataFrame, start: str) -> DataFrame:
+    """Bars of the raw store from ``start`` on as price columns, with their place in the response."""
+    return (raw.select("ticker", "pos", parse_vendor_date("date").alias("dt"),
+                       *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
+                       nan_to_null("adjClose").alias("adj_close"), "volume")
+            .where(F.col("dt").isNotNull() & (F.col("dt") >= F.lit(start).cast("date"))))
+
+
 def load_stage(spark: SparkSession, data_dir: str, out: str, start: str, as_of: str) -> None:
     """Upsert the landed raw copies of this run's refreshed tickers; summarise."""
     table, staging = table_path(out, "daily_prices"), os.path.join(out, "_staging")
     progress = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(out, as_of)).where(F.col("ok"))
     raw = spark.read.schema(RAW_STORE_SCHEMA).parquet(os.path.join(out, "raw")).join(
         progress.select("ticker", "response_id"), ["ticker", "response_id"], "left_semi")
-    conformed = (raw.select("ticker", "pos", parse_vendor_date("date").alias("dt"),
-                            *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
-                            nan_to_null("adjClose").alias("adj_close"), "volume")
-                 .where(F.col("dt").isNotNull() & (F.col("dt") >= F.lit(start).cast("date"))))
-    winners = ops.winning_bars(conformed, ["pos"])
+    winners = ops.winning_bars(conformed_raw_bars(raw, start), ["pos"])
     staged = sinks.run_concurrently({
         "winners": lambda: sinks.stage(winners, staging),
-        "seed": lambda: _seed_price_table(spark, data_dir, table),
+        "seed": lambda: seed_price_table(spark, data_dir, table),
     })["winners"]
     sinks.upsert_prices(spark, table, staged, staging)
-    final = _read_prices(spark, table)
+    final = read_prices(spark, table)
     sinks.run_concurrently({
         "summary": lambda: table_summary(final).write.mode("overwrite").parquet(
             os.path.join(out, "summary")),
@@ -399,7 +403,7 @@ def refresh_prices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     """Run the daily update end to end and return the final price table."""
     out = out_dir or run_dir(spark, "refresh_prices")
     run_price_refresh(spark, data_dir, out, as_of, start)
-    return _read_prices(spark, table_path(out, "daily_prices"))
+    return read_prices(spark, table_path(out, "daily_prices"))
 
 
 def resume_price_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -412,7 +416,7 @@ def resume_price_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     out = out_dir or run_dir(spark, "resume_price_refresh")
     run_price_refresh(spark, data_dir, out, as_of, start, batches=2, stop_after=1)
     run_price_refresh(spark, data_dir, out, as_of, start, batches=2)
-    return _read_prices(spark, table_path(out, "daily_prices"))
+    return read_prices(spark, table_path(out, "daily_prices"))
 
 
 def dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equilake.schemas import PRICE_COLUMNS, PRICE_SCHEMA
+from equilake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 
 PRICE_PARTITION = "year"
 
@@ -120,34 +120,61 @@ def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(stored).parquet(path)
 
 
+def distinct_partitions(rows: DataFrame, column: str) -> list:
+    """The partition values of ``rows``; a layout has few, however many rows there are."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def changed_rows(stored: DataFrame, incoming: DataFrame, key: list[str], partition_col: str) -> DataFrame:
+    """The rows of ``incoming`` that ``stored`` lacks or holds with other values.
+
+    ``before`` has the values they replace and is null for new keys. Only the
+    partitions of incoming rows are opened. ``incoming`` is read twice and must be
+    unique on ``key``; a key that is stored several times counts as changed if one
+    of its rows differs.
+    """
+    values = [c for c in incoming.columns if c not in (*key, partition_col)]
+    old = stored.where(F.col(partition_col).isin(distinct_partitions(incoming, partition_col)))
+    old = old.select(*key, partition_col, F.struct(*values).alias("before"))
+    found = incoming.join(old, [*key, partition_col], "left")
+    differs = F.col("before").isNull() | ~F.col("before").eqNullSafe(F.struct(*values))
+    return found.where(differs).dropDuplicates(key)
+
+
+def apply_changes(spark: SparkSession, path: str, changes: DataFrame, key: list[str], partition_col: str,
+                  staging_root: str, sort_cols: list[str] | None = None) -> None:
+    """Put changed rows into a partitioned table; applying them again changes nothing.
+
+    Only partitions with a change are read and rewritten. Their values become a
+    partition filter, which prunes the scan before any file is opened.
+    """
+    touched = distinct_partitions(changes, partition_col)
+    if not touched:
+        return
+    rows = changes.drop("before")
+    affected = spark.read.schema(rows.schema).parquet(path).where(F.col(partition_col).isin(touched))
+    kept = affected.join(rows.select(*key, partition_col), [*key, partition_col], "left_anti")
+    merged = stage(kept.unionByName(rows), staging_root)
+    write_partitioned(merged, path, [partition_col], sort_cols or key, dynamic=True)
+
+
 def upsert_partitioned(spark: SparkSession, path: str, incoming: DataFrame, key: list[str],
                        partition_col: str, staging_root: str,
                        sort_cols: list[str] | None = None) -> None:
     """Insert or replace ``incoming`` (unique on ``key``) into a partitioned table.
 
-    Rows that the table already holds are dropped first, and only partitions
-    with a row left are rewritten. Their
-    values (one per partition, so bounded by the layout rather than the data)
-    are gathered first and turned into a partition filter, which prunes the
-    scan before any file is opened.
+    Rows that the table already holds are left out, so loading the same input
+    again rewrites nothing. ``incoming`` is read twice: pass a staged table.
     """
-    current = spark.read.schema(incoming.schema).parquet(path)
-    same = [incoming[c].eqNullSafe(current[c]) for c in incoming.columns if c not in key]
-    equal = [incoming[c] == current[c] for c in key]
-    incoming = stage(incoming.join(current, [*equal, *same], "left_anti"), staging_root)
-    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    affected = current.where(F.col(partition_col).isin(*touched))
-    kept = affected.join(incoming.select(*key, partition_col), [*key, partition_col], "left_anti")
-    merged = stage(kept.unionByName(incoming.select(*current.columns)), staging_root)
-    write_partitioned(merged, path, [partition_col], sort_cols or key, dynamic=True)
+    stored = spark.read.schema(incoming.schema).parquet(path)
+    changes = stage(changed_rows(stored, incoming, key, partition_col), staging_root)
+    apply_changes(spark, path, changes, key, partition_col, staging_root, sort_cols)
 
 
 def upsert_prices(spark: SparkSession, path: str, incoming: DataFrame, staging_root: str) -> None:
     """Insert or replace bars on ``(ticker, dt)`` into a year-partitioned price table."""
     upsert_partitioned(spark, path, with_year(incoming.select(*PRICE_COLUMNS)),
-                       ["ticker", "dt"], PRICE_PARTITION, staging_root)
+                       PRICE_KEY, PRICE_PARTITION, staging_root)
 
 
 def replace_keyed_table(df: DataFrame, path: str, staging_root: str) -> DataFrame:

@@ -128,7 +128,10 @@ def bars_of_file(content: bytes | None) -> pa.StructArray:
     columns = []
     for field in BARS:
         column = table[field.name].combine_chunks()
-        if field.name == "volume" and pa.types.is_floating(column.type):
+        if field.name == "date" and pa.types.is_timestamp(column.type):
+            column = column.cast(pa.date32(), safe=False)
+        if field.name == "volume" and not pa.types.is_integer(column.type):
+            column = column.cast(pa.float64())
             column = pc.if_else(pc.is_finite(column), column, None)
         columns.append(column.cast(field.type, safe=False))
     return pa.StructArray.from_arrays(columns, fields=list(BARS))

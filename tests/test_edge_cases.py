@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from equilake.functions import hash_id, normalize_cik, normalize_symbol, parse_vendor_date
+from equilake.functions import hash_id, is_decimal_text, normalize_cik, normalize_symbol, parse_vendor_date
 from equilake.operators import prices as P
 from equilake.operators import screens as S
 from equilake.operators import universe as U
@@ -95,10 +95,16 @@ def test_cik_rules(spark):
 
 def test_vendor_dates(spark):
     raw = ["2024-01-02T00:00:00.000Z", "2024-01-02", "2025-02-30T00:00:00.000Z", "01/02/2024",
-           "", "n/a", None, "2024-02-29T23:59:59Z"]
+           "", "n/a", None, "2024-02-29T23:59:59Z", "2024-01-02\n", "2024-01-02T99:99", "2024-01-02T23:60:00",
+           "2024-01-02T24:00", "2024-01-02T00:00Z\n"]
     df = spark.createDataFrame([(s,) for s in raw], "s string")
     got = [r.d for r in df.select(parse_vendor_date("s").alias("d")).collect()]
-    assert got == [D1, D1, None, None, None, None, None, dt.date(2024, 2, 29)]
+    assert got == [D1, D1, None, None, None, None, None, dt.date(2024, 2, 29), *[None] * 5]
+
+
+def test_numbers_are_whole_texts(spark):
+    df = spark.createDataFrame([(s,) for s in ["12", "-1.5E3", ".5", "12\n", "12 ", "1,2", "", None]], "s string")
+    assert [r.n for r in df.select(is_decimal_text("s").alias("n")).collect()] == [True] * 3 + [False] * 5
 
 
 def test_hash_ids(spark):

@@ -49,6 +49,20 @@ def test_folder_load(spark):
     assert [r.date for r in prices.recent_prices(spark, out, "abc", 5).collect()] == [second, first]
 
 
+def test_values_count_whatever_their_types(spark):
+    day = datetime.datetime(2025, 10, 1, 5)
+    files = [_file(date=[day, day + datetime.timedelta(days=1)], volume=["100.0", None], open=["1", "2"]),
+             _file(date=[day.date(), datetime.date(2025, 10, 2)], volume=pa.array([None, None]))]
+    data = run_dir(spark, "folder-input")
+    spark.createDataFrame([(i, f"{name}.parquet", day, content) for i, (name, content) in enumerate(zip("ab", files, strict=True))],
+                          "file_id long, path string, landed_at timestamp, content string").write.parquet(
+        os.path.join(data, "raw_files.parquet"))
+    first, second = datetime.date(2025, 10, 1), datetime.date(2025, 10, 2)
+    rows = load_price_folder(spark, data).select("ticker", "dt", "open", "volume").collect()
+    assert sorted(map(tuple, rows), key=str) == [("A", first, 1.0, 100), ("A", second, 2.0, None),
+                                                 ("B", first, 1.0, None), ("B", second, 2.0, None)]
+
+
 def test_folder_without_loadable_files(spark):
     data = run_dir(spark, "folder-input")
     spark.createDataFrame([], "file_id long, path string, landed_at timestamp, content string").write.parquet(
