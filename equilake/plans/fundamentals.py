@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from equilake.functions import is_decimal_text
 from equilake.operators import fundamentals as ops
+from equilake.operators import mart_history as history
 from equilake.operators.quality import check_constraints as audit
 from equilake.operators.quality import orphans
 from equilake.operators.universe import ticker_ciks, universe_symbols
 from equilake.session import run_dir
 from equilake.sinks.tables import (
+    apply_changes,
     run_concurrently,
     stage,
     table_exists,
@@ -333,3 +335,72 @@ def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None
         spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(versions)
         current = {name: spark.read.schema(merged[name].schema).parquet(path) for name, path in paths.items()}
     return current["fact_numeric"] if current else ops.numeric_facts(src.flatten_facts(parsed))
+
+
+def apply_documents(spark: SparkSession, documents: DataFrame, cik_map: DataFrame, out: str) -> None:
+    """Bring the quarterly table under ``out`` up to date with documents that have arrived, and log its changes.
+
+    ``filings`` keeps what the latest document of each company says, so earlier documents
+    aren't parsed again, and only parts of the table with a change are rewritten. Documents
+    that a later fetch of their company has overtaken change nothing. The
+    folder ``state`` names the last complete version of both.
+    """
+    staging, state = os.path.join(out, "_staging"), os.path.join(out, "state")
+    version = 0
+    if table_exists(spark, state):
+        version = spark.read.parquet(state).agg(F.max("version")).first()[0]
+    parsed = src.parse_documents(documents)
+    time = F.struct("fetched_at", "doc_id")
+    new = parsed.select("doc_id", "cik", time.alias("at"))
+    contents = stage(history.filing_contents(src.flatten_facts(parsed)), staging)
+    if version:
+        kept = spark.read.parquet(os.path.join(out, "filings", f"version={version}"))
+        known = spark.read.parquet(os.path.join(out, "companies", f"version={version}"))
+        latest = known.select(F.struct("cik").alias("company"), F.col("at").alias("latest"))
+        new = (new.withColumn("company", F.struct("cik")).join(latest, "company", "left")
+               .where(F.col("latest").isNull() | (F.col("at") > F.col("latest"))).select("doc_id", "cik", "at"))
+        companies = new.unionByName(known)
+        contents = contents.join(new.select("doc_id"), "doc_id", "left_semi").unionByName(kept)
+    else:
+        companies = new
+    by_time = Window.partitionBy("cik").orderBy("at")
+    spans = stage(companies.withColumn("until", F.lead("at").over(by_time)), staging)
+    spanned = stage(contents.join(spans, "doc_id"), staging)
+    changes = stage(history.mart_changes(spanned, cik_map).join(
+        new.select("at"), "at", "left_semi"), staging)
+
+    version += 1
+    current = F.col("until").isNull()
+    last = changes.groupBy(*history.ROW).agg(F.max(F.struct("at", "change", *history.VALUES)).alias("last"))
+    rows = stage(last.select(*history.ROW, "last.*").drop("at")
+                 .withColumn("row", F.to_json(F.struct(*history.ROW))).withColumn("part", F.pmod(F.hash("cik"), F.lit(MART_PARTS))), staging)
+    run_concurrently({
+        "filings": lambda: spanned.where(current).select(*contents.columns).write.mode("overwrite").parquet(
+            os.path.join(out, "filings", f"version={version}")),
+        "companies": lambda: spans.where(current).drop("until").write.mode("overwrite").parquet(
+            os.path.join(out, "companies", f"version={version}")),
+        "log": lambda: changes.write.mode("overwrite").parquet(os.path.join(out, "changes", f"version={version}")),
+    })
+    mart = os.path.join(out, "mart")
+    if table_exists(spark, mart):
+        apply_changes(spark, mart, rows, ["row"], "part", staging, removed="change = 'removed'")
+    else:
+        write_partitioned(rows.where("change <> 'removed'"), mart, ["part"], ["row"])
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(state)
+
+
+#: Parts of the stored quarterly table, by company.
+MART_PARTS = 16
+
+
+def stored_mart(spark: SparkSession, out: str) -> DataFrame:
+    """The quarterly table that ``apply_documents`` keeps."""
+    schema = f"cik long, ticker string, fy int, fp string, period_end date, {', '.join(f'{v} double' for v in history.VALUES)}"
+    return spark.read.schema(schema).parquet(os.path.join(out, "mart"))
+
+
+def mart_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the quarterly metrics table current and log what each company document added, changed or removed."""
+    out = out_dir or run_dir(spark, "mart_changes")
+    apply_documents(spark, read_table(spark, data_dir, "facts_documents"), read_table(spark, data_dir, "cik_map"), out)
+    return spark.read.parquet(os.path.join(out, "changes")).select("at.doc_id", *history.ROW, "change", *history.VALUES)

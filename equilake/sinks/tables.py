@@ -142,9 +142,11 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, key: list[str], partiti
 
 
 def apply_changes(spark: SparkSession, path: str, changes: DataFrame, key: list[str], partition_col: str,
-                  staging_root: str, sort_cols: list[str] | None = None) -> None:
+                  staging_root: str, sort_cols: list[str] | None = None, removed: str = "false") -> None:
     """Put changed rows into a partitioned table; applying them again changes nothing.
 
+    Rows for which the condition ``removed`` holds are taken out of the table.
+
     Only partitions with a change are read and rewritten. Their values become a
     partition filter, which prunes the scan before any file is opened.
     """
@@ -154,7 +156,7 @@ def apply_changes(spark: SparkSession, path: str, changes: DataFrame, key: list[
     rows = changes.drop("before")
     affected = spark.read.schema(rows.schema).parquet(path).where(F.col(partition_col).isin(touched))
     kept = affected.join(rows.select(*key, partition_col), [*key, partition_col], "left_anti")
-    merged = stage(kept.unionByName(rows), staging_root)
+    merged = stage(kept.unionByName(rows.where(f"NOT ({removed})")), staging_root)
     write_partitioned(merged, path, [partition_col], sort_cols or key, dynamic=True)
 
 
