@@ -281,3 +281,46 @@ def trailing_year(periods: DataFrame) -> DataFrame:
                         .otherwise(F.col("value") + F.col("year_value") - F.col("part"))))
     return sums.groupBy("cik", "period_end").agg(
         *[F.max(F.when(F.col("metric") == name, F.col("ttm"))).alias(name) for name in TRAILING_FACTS])
+
+
+def standalone_quarters(periods: DataFrame) -> DataFrame:
+    """Revenue and net income of single quarters, reported or as the difference of two longer periods.
+
+    ``periods`` are those of ``reported_periods``. Without a quarter that ends on a day,
+    the longest period up to it counts, less the part with the same start that ended a quarter earlier.
+    """
+    key = ["cik", "metric"]
+    quarter = F.col("days").between(80, 100)
+    length = F.struct("days", "value")
+    ends = (periods.groupBy(*key, "period_end")
+            .agg(F.max(F.when(quarter, length)).value.alias("quarter"), F.max(F.struct("days", "period_start", "value")).alias("longest"))
+            .select(*key, "period_end", "quarter", F.col("longest.period_start").alias("period_start"), F.col("longest.value").alias("value")))
+    parts = periods.select(*key, "period_start", F.col("period_end").alias("part_end"), F.col("value").alias("part"))
+    quarter_ago = F.date_diff("period_end", "part_end").between(80, 100)
+    found = (ends.join(parts, [*key, "period_start"]).groupBy(*key, "period_end", "quarter", "value")
+             .agg(F.max(F.when(quarter_ago, F.struct("part_end", "part"))).part.alias("part")))
+    value = F.coalesce("quarter", F.col("value") - F.col("part"))
+    counted = found.select(*key, "period_end", F.struct(value.alias("value"), F.when(value.isNotNull(), F.col("quarter").isNull())
+                                                        .alias("derived")).alias("of"))
+    figures = {name.removesuffix("_ttm"): F.max(F.when(F.col("metric") == name, F.col("of"))) for name in TRAILING_FACTS}
+    return (counted.groupBy("cik", "period_end").agg(*[figure.alias(name) for name, figure in figures.items()])
+            .select("cik", "period_end", *[F.col(name).value.alias(name) for name in figures],
+                    *[F.col(name).derived.alias(f"{name}_derived") for name in figures]))
+
+
+def restated_figures(fact_numeric: DataFrame, dim_filing: DataFrame, dim_concept: DataFrame, dim_unit: DataFrame) -> DataFrame:
+    """Reports of a figure whose value differs from the report before it, by filing date.
+
+    A figure is a company's value of one concept and unit for one period.
+    """
+    figure = ["cik", "concept_id", "unit_id", "period_start", "period_end"]
+    filed = dim_filing.select("accn", "filed_date")
+    by_filing = Window.partitionBy(*figure).orderBy("filed_date", "accn")
+    reports = (fact_numeric.select(*figure, "accn", F.col("value").alias("new_value")).join(filed, "accn")
+               .withColumn("old_value", F.lag("new_value").over(by_filing)).withColumn("previous_accn", F.lag("accn").over(by_filing)))
+    concepts = dim_concept.select("concept_id", F.concat_ws(":", "ns", "name").alias("concept"))
+    change = F.try_divide(F.col("new_value") - F.col("old_value"), F.abs("old_value"))
+    return (reports.where("previous_accn IS NOT NULL AND new_value <> old_value").join(concepts, "concept_id")
+            .join(dim_unit.select("unit_id", F.col("unit_key").alias("unit")), "unit_id")
+            .select("cik", "concept", "unit", "period_start", "period_end", "accn", "filed_date", "previous_accn",
+                    "old_value", "new_value", change.alias("change")))

@@ -37,13 +37,12 @@ def conflicting_filings(facts: DataFrame):
             .agg(F.count_if(F.col("n") > 1).alias("v")))
 
 
-def check_constraints(prices: DataFrame, cik_map: DataFrame, numeric_flat: DataFrame,
-                      flat: DataFrame) -> DataFrame:
+def check_constraints(prices: DataFrame, cik_map: DataFrame, numeric_flat: DataFrame) -> DataFrame:
     """Five audit rows: price NULL and duplicate keys, CIK-map duplicate tickers,
-    duplicate fact ids and filings with conflicting form or period.
+    duplicate fact ids and filings whose numeric facts differ in form or period.
 
-    ``numeric_flat`` are the numeric flattened facts with ``fact_id`` before
-    de-duplication; ``flat`` all flattened facts of the latest documents.
+    ``numeric_flat`` are the numeric flattened facts of the latest documents with
+    ``fact_id``, before de-duplication.
     """
     checks = [
         _check("daily_prices", "null_key", null_keys(prices, ["ticker", "dt"])),
@@ -51,7 +50,7 @@ def check_constraints(prices: DataFrame, cik_map: DataFrame, numeric_flat: DataF
         _check("cik_map", "duplicate_key",
                duplicate_keys(cik_map.select(F.lower(trimmed_upper("ticker")).alias("t")), ["t"])),
         _check("fact_numeric", "duplicate_key", duplicate_keys(numeric_flat, ["fact_id"])),
-        _check("dim_filing", "conflict", conflicting_filings(flat)),
+        _check("dim_filing", "conflict", conflicting_filings(numeric_flat)),
     ]
     out = checks[0]
     for c in checks[1:]:

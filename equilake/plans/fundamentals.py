@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from equilake.functions import is_decimal_text
 from equilake.operators import fundamentals as ops
 from equilake.operators import mart_history as history
+from equilake.operators import names
 from equilake.operators.quality import check_constraints as audit
 from equilake.operators.quality import orphans
-from equilake.operators.universe import ticker_ciks, universe_symbols
+from equilake.operators.universe import resolve_cik, ticker_ciks, universe_symbols
 from equilake.session import run_dir
 from equilake.sinks.tables import (
     apply_changes,
@@ -28,7 +29,7 @@ from equilake.sinks.tables import (
     write_partitioned,
 )
 from equilake.sources import facts as src
-from equilake.sources.payloads import ingest_profile_payloads
+from equilake.sources.payloads import ingest_profile_payloads, pick_profile_per_ticker
 from equilake.sources.tables import read_table
 
 
@@ -165,8 +166,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of null keys, duplicate keys and conflicting filings."""
     _, flat = _staged(spark, data_dir, "check_constraints")
     numeric_flat = ops.with_ids(flat).where(is_decimal_text("val"))
-    return audit(read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "cik_map"),
-                 numeric_flat, flat)
+    return audit(read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "cik_map"), numeric_flat)
 
 
 def load_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -246,6 +246,31 @@ def trailing_year_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trailing_year(stage(periods, run_dir(spark, "trailing_year")))
 
 
+def standalone_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and net income of every single quarter, including fourth quarters."""
+    _, flat = _staged(spark, data_dir, "standalone_quarters")
+    periods = ops.reported_periods(ops.numeric_facts(flat), ops.filings(flat))
+    return ops.standalone_quarters(stage(periods, run_dir(spark, "standalone_quarters")))
+
+
+def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported figure that a later filing restated with another value."""
+    parsed, flat = _staged(spark, data_dir, "restated_figures")
+    return ops.restated_figures(ops.numeric_facts(flat), ops.filings(flat), ops.concepts(src.concept_entries(parsed)), ops.units(flat))
+
+
+def match_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A company for every listed symbol with a profile that the id map can't resolve, by similar names."""
+    unresolved = resolve_cik(universe_symbols(read_table(spark, data_dir, "listing_rows")),
+                             read_table(spark, data_dir, "cik_map")).where("cik IS NULL").select("symbol")
+    profiles = pick_profile_per_ticker(_profiles(spark, data_dir)).select(F.col("ticker").alias("symbol"), "name")
+    staging = run_dir(spark, "match_company_names")
+    wanted = stage(unresolved.join(profiles, "symbol").withColumn("form", names.plain_form("name")), staging)
+    companies = build_dimensions(spark, data_dir).where("cik IS NOT NULL AND entity_name IS NOT NULL")
+    found = names.match_names(wanted, stage(companies.select("cik", "entity_name"), staging))
+    return wanted.join(found, "form", "left").select("symbol", "name", "cik", "entity_name", "similarity")
+
+
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose filing, concept, unit, company or listing doesn't exist, for nine references between tables."""
     parsed, flat = _staged(spark, data_dir, "orphan_audit")

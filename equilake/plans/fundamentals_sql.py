@@ -8,7 +8,8 @@ integer.
 
 from __future__ import annotations
 
-from equilake.plans.universe import SYMBOL_UNIVERSE_SQL
+from equilake.plans.ingest import WRITE_PROFILES_SQL
+from equilake.plans.universe import RESOLVE_CIK_SQL, SYMBOL_UNIVERSE_SQL
 
 
 def _h(expr: str) -> str:
@@ -164,8 +165,7 @@ FUNDAMENTAL_SERIES_SQL = (
 )
 
 CHECK_CONSTRAINTS_SQL = (
-    "WITH n AS (SELECT * FROM (" + _with_ids(_LATEST_FLAT) + ") WHERE " + _DECIMAL + "), "
-    "l AS (" + _LATEST_FLAT + ") "
+    "WITH n AS (SELECT * FROM (" + _with_ids(_LATEST_FLAT) + ") WHERE " + _DECIMAL + ") "
     "SELECT 'daily_prices' AS table_name, 'null_key' AS check_name, "
     "count(*) FILTER (WHERE ticker IS NULL OR dt IS NULL) AS violations FROM daily_prices "
     "UNION ALL SELECT 'daily_prices', 'duplicate_key', "
@@ -173,19 +173,22 @@ CHECK_CONSTRAINTS_SQL = (
     "UNION ALL SELECT 'cik_map', 'duplicate_key', count(*) - count(DISTINCT "
     "lower(regexp_replace(ticker, " + _WS + ", '', 'g'))) FROM cik_map "
     "UNION ALL SELECT 'fact_numeric', 'duplicate_key', count(*) - count(DISTINCT fact_id) FROM n "
-    "UNION ALL SELECT 'dim_filing', 'conflict', count(*) FROM (SELECT accn FROM l GROUP BY accn "
+    "UNION ALL SELECT 'dim_filing', 'conflict', count(*) FROM (SELECT accn FROM n GROUP BY accn "
     "HAVING count(DISTINCT (coalesce(form, chr(0)), coalesce(CAST(fy AS VARCHAR), chr(0)), "
     "coalesce(fp, chr(0)))) > 1)"
 )
 
-TRAILING_YEAR_SQL = (
+_PERIODS = (
     "WITH f AS (" + BUILD_NUMERIC_FACTS_SQL + "), g AS (" + DEDUPE_BY_KEY_SQL + "), "
     "p AS (SELECT f.cik, f.concept_id AS c, f.period_start AS s, f.period_end AS e, "
     "arg_max(value, (filed_date IS NOT NULL, coalesce(filed_date, DATE '0001-01-01'), f.accn)) AS v "
     "FROM f JOIN g ON f.accn = g.accn AND g.form IN ('10-Q', '10-K') "
     "WHERE unit_id = " + _h("'USD'") + " AND f.period_end - f.period_start BETWEEN 1 AND 380 "
-    "AND concept_id IN (" + _h("'us-gaap:Revenues'") + ", " + _h("'us-gaap:NetIncomeLoss'") + ") GROUP BY ALL), "
-    "l AS (SELECT cik, c, e, min(s) AS s, arg_min(v, s) AS v FROM p GROUP BY ALL), "
+    "AND concept_id IN (" + _h("'us-gaap:Revenues'") + ", " + _h("'us-gaap:NetIncomeLoss'") + ") GROUP BY ALL)"
+)
+
+TRAILING_YEAR_SQL = (
+    _PERIODS + ", l AS (SELECT cik, c, e, min(s) AS s, arg_min(v, s) AS v FROM p GROUP BY ALL), "
     "t AS (SELECT cik, c, e, CASE WHEN e - s >= 350 THEN v ELSE v + (SELECT y.v - (SELECT arg_max(q.v, q.e) "
     "FROM p q WHERE q.cik = l.cik AND q.c = l.c AND q.s = y.s AND l.e - q.e BETWEEN 360 AND 372) FROM l y "
     "WHERE y.cik = l.cik AND y.c = l.c AND y.e = l.s - 1 AND y.e - y.s >= 350) END AS ttm FROM l) "
@@ -218,3 +221,40 @@ ORPHAN_AUDIT_SQL = (
         _orphans("daily_prices", "ticker", "universe", "symbol"),
         _orphans("daily_prices", "ticker", "profiles", "ticker")])
 )
+
+STANDALONE_QUARTERS_SQL = (
+    _PERIODS + ", q AS (SELECT cik, c, e, min(s) AS s, arg_min(v, s) AS v, "
+    "arg_min(v, s) FILTER (e - s BETWEEN 80 AND 100) AS own FROM p GROUP BY ALL), "
+    "r AS (SELECT cik, e, c = " + _h("'us-gaap:Revenues'") + " AS revenue, own IS NULL AS derived, coalesce(own, v - "
+    "(SELECT arg_max(p.v, p.e) FROM p WHERE p.cik = q.cik AND p.c = q.c AND p.s = q.s AND q.e - p.e BETWEEN 80 AND 100)) AS v FROM q) "
+    "SELECT cik, e AS period_end, max(v) FILTER (revenue) AS revenue, max(v) FILTER (NOT revenue) AS net_income, "
+    "bool_or(derived) FILTER (revenue AND v IS NOT NULL) AS revenue_derived, "
+    "bool_or(derived) FILTER (NOT revenue AND v IS NOT NULL) AS net_income_derived FROM r GROUP BY ALL"
+)
+
+RESTATED_FIGURES_SQL = (
+    "WITH f AS (SELECT f.cik, concept_id, unit_id, period_start, f.period_end, accn, filed_date, value AS new_value, "
+    "lag(value) OVER w AS old_value, lag(accn) OVER w AS previous_accn FROM (" + BUILD_NUMERIC_FACTS_SQL + ") f "
+    "JOIN (SELECT accn, filed_date FROM (" + DEDUPE_BY_KEY_SQL + ")) USING (accn) "
+    "WINDOW w AS (PARTITION BY f.cik, concept_id, unit_id, period_start, f.period_end ORDER BY filed_date NULLS FIRST, accn)) "
+    "SELECT cik, c.ns || ':' || c.name AS concept, u.key AS unit, period_start, period_end, accn, filed_date, previous_accn, "
+    "old_value, new_value, (new_value - old_value) / nullif(abs(old_value), 0) AS change "
+    "FROM f JOIN (" + INSERT_IF_ABSENT_SQL + ") c USING (concept_id) "
+    "JOIN (SELECT id, key FROM (" + SURROGATE_IDS_SQL + ") WHERE kind = 'unit') u ON u.id = unit_id WHERE new_value <> old_value"
+)
+
+_FORM = "trim(regexp_replace(lower({c}), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g'))"
+_PIECES = ("CASE WHEN form <> '' THEN list_distinct(list_transform(range(1, greatest(length(form) - 2, 1) + 1), "
+           "lambda i: substr(form, i, 3))) ELSE [] END AS pieces")
+
+MATCH_COMPANY_NAMES_SQL = (
+    "WITH s AS (SELECT symbol, name, " + _FORM.format(c="name") + " AS form, " + _PIECES + " FROM (" + RESOLVE_CIK_SQL + ") "
+    "JOIN (" + WRITE_PROFILES_SQL + ") ON symbol = ticker WHERE cik IS NULL), "
+    "e AS (SELECT cik, entity_name, " + _FORM.format(c="entity_name") + " AS form, " + _PIECES + " FROM (" + BUILD_DIMENSIONS_SQL + ") "
+    "WHERE entity_name IS NOT NULL), "
+    "p AS (SELECT symbol, cik, entity_name, len(list_intersect(s.pieces, e.pieces)) AS n, "
+    "n / (len(s.pieces) + len(e.pieces) - n) AS similarity FROM s, e WHERE n > 0), "
+    "b AS (SELECT symbol, arg_max(struct_pack(cik, entity_name, similarity), (similarity, -cik)) AS b FROM p "
+    "WHERE similarity >= 0.6 GROUP BY symbol) "
+    "SELECT s.symbol, name, b.cik, b.entity_name, b.similarity FROM s LEFT JOIN b ON s.symbol = b.symbol"
+)

@@ -9,6 +9,7 @@ from equilake.functions import hash_id, is_decimal_text, normalize_cik, normaliz
 from equilake.operators import prices as P
 from equilake.operators import screens as S
 from equilake.operators import universe as U
+from equilake.operators.quality import check_constraints
 from equilake.schemas import PRICE_SCHEMA
 
 D1, D2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -144,3 +145,11 @@ def test_implied_splits_by_hand(spark):
     # Factor 3 -> 1 is a 3-for-1 split (ratio 3); factor 1 -> 0.1 gives ratio 10.
     assert [(r.dt, r.prev_dt, round(r.ratio, 6)) for r in got] == [
         (dt.date(2024, 1, 4), D2, 3.0), (dt.date(2024, 1, 9), dt.date(2024, 1, 5), 10.0)]
+
+
+def test_only_numeric_facts_can_conflict(spark):
+    facts = [("a", "10-Q", 2024, "Q1", "1"), ("a", "10-Q", 2024, "Q2", "text"), ("b", "10-Q", 2024, "Q1", "1"), ("b", "10-Q", None, "Q1", "2")]
+    flat = spark.createDataFrame([(*f, i) for i, f in enumerate(facts)], "accn string, form string, fy int, fp string, val string, fact_id long")
+    prices = spark.createDataFrame([], PRICE_SCHEMA)
+    rows = check_constraints(prices, spark.createDataFrame([], "ticker string"), flat.where(is_decimal_text("val"))).collect()
+    assert {(r.table_name, r.check_name): r.violations for r in rows}["dim_filing", "conflict"] == 1

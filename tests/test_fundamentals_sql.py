@@ -25,6 +25,9 @@ CASES = [
     (jobs.check_constraints, sql.CHECK_CONSTRAINTS_SQL, False),
     (jobs.trailing_year_fundamentals, sql.TRAILING_YEAR_SQL, False),
     (jobs.orphan_audit, sql.ORPHAN_AUDIT_SQL, False),
+    (jobs.standalone_quarters, sql.STANDALONE_QUARTERS_SQL, False),
+    (jobs.restated_figures, sql.RESTATED_FIGURES_SQL, False),
+    (jobs.match_company_names, sql.MATCH_COMPANY_NAMES_SQL, False),
     (jobs.load_fundamentals, sql.MART_QUARTERLY_SQL, False),
 ]
 
