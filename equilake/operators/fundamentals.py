@@ -13,6 +13,7 @@ filing or concept repeated across many documents never gathers in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,18 +46,19 @@ def surrogate_ids(facts: DataFrame) -> DataFrame:
     return (with_ids(facts).select(F.inline(named)).distinct().withColumn("id", hash_id("key")))
 
 
-def _first_per(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """One row per ``key``: the first by (ns, concept, unit, pos, cik)."""
-    order = F.struct("ns", "concept", "unit", "pos", "cik", *fields)
+def _first_per(df: DataFrame, key: str, fields: list[str], before: Sequence[str] = ()) -> DataFrame:
+    """One row per ``key``: the first by the columns ``before``, then by (ns, concept, unit, pos, cik)."""
+    order = F.struct(*before, "ns", "concept", "unit", "pos", "cik", *fields)
     return (df.groupBy(key).agg(F.min(order).alias("m"))
             .select(key, *[F.col("m")[c].alias(c) for c in ["cik", *fields]]))
 
 
-def numeric_facts(facts: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def numeric_facts(facts: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+                  before: Sequence[str] = ()) -> DataFrame:
     """``fact_numeric``: facts whose value is a whole decimal number, one per fact id."""
     f = with_ids(facts).where(is_decimal_text("val"))
     first = _first_per(f, "fact_id", ["accn", "concept_id", "unit_id", "period_start",
-                                      "period_end", "frame", "val"])
+                                      "period_end", "frame", "val"], before)
     micros = int(load_ts.timestamp() * 1_000_000)
     return first.select(
         "fact_id", "cik", "accn", "concept_id", "unit_id", "period_start", "period_end", "frame",
@@ -66,17 +68,17 @@ def numeric_facts(facts: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
     )
 
 
-def text_facts(facts: DataFrame) -> DataFrame:
+def text_facts(facts: DataFrame, before: Sequence[str] = ()) -> DataFrame:
     """``fact_text``: facts whose value is not a number, one per fact id."""
     f = with_ids(facts).where(~is_decimal_text("val"))
-    first = _first_per(f, "fact_id", ["accn", "concept_id", "val"])
+    first = _first_per(f, "fact_id", ["accn", "concept_id", "val"], before)
     return first.select("fact_id", "cik", "accn", "concept_id",
                         F.col("val").alias("value_text"))
 
 
-def filings(facts: DataFrame) -> DataFrame:
+def filings(facts: DataFrame, before: Sequence[str] = ()) -> DataFrame:
     """``dim_filing``: one row per accession number, from its first fact."""
-    first = _first_per(facts, "accn", ["form", "fp", "fy", "filed_date", "period_end", "frame"])
+    first = _first_per(facts, "accn", ["form", "fp", "fy", "filed_date", "period_end", "frame"], before)
     return first.select("accn", "cik", "form", "fp", "fy", "filed_date", "period_end", "frame")
 
 

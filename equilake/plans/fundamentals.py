@@ -310,8 +310,9 @@ REFERENCES = [
 def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the fundamentals tables current as documents arrive.
 
-    All documents are applied, each company's in the order of their fetches, so
-    the latest wins for every key and what only an older one has stays. A document
+    All documents count, each company's in the order of their fetches, so the latest
+    wins for every key and what only an older one has stays. One aggregate per table
+    finds the winners, and each table is written once, however many documents there are. A document
     inserts or replaces companies on ``cik``, filings on ``accn`` and numeric and
     text facts on ``fact_id``, and adds concepts and units not seen before. A
     later call on the same ``out_dir`` goes on from the tables there. Returns the
@@ -322,44 +323,31 @@ def upsert_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None
 
     out = out_dir or run_dir(spark, "upsert_fundamentals")
     staging = os.path.join(out, "_staging")
+    # A company's newest document has its lowest number.
     turn = F.row_number().over(Window.partitionBy("cik").orderBy("fetched_at", "doc_id"))
-    parsed = stage(_parsed(spark, data_dir).withColumn("turn", turn), staging)
-    cik_map = read_table(spark, data_dir, "cik_map")
-    profiles = _profiles(spark, data_dir)
-    keys = {"dim_entity": ["cik"], "dim_filing": ["accn"], "fact_numeric": ["fact_id"],
-            "fact_text": ["fact_id"], "dim_concept": ["concept_id"], "dim_unit": ["unit_id"]}
-    current: dict[str, DataFrame] = {}
-    version = 0
-    versions = os.path.join(out, "versions")
+    parsed = stage(_parsed(spark, data_dir).withColumn("turn", -turn), staging)
+    flat = stage(src.flatten_facts(parsed).join(parsed.select("doc_id", "turn"), "doc_id"), staging)
+    incoming = {
+        "dim_entity": ops.entities(parsed, read_table(spark, data_dir, "cik_map"), _profiles(spark, data_dir)),
+        "dim_filing": ops.filings(flat, ["turn"]),
+        "fact_numeric": ops.numeric_facts(flat, before=["turn"]),
+        "fact_text": ops.text_facts(flat, ["turn"]),
+        "dim_concept": ops.concepts(src.concept_entries(parsed)),
+        "dim_unit": ops.units(flat),
+    }
+    version, versions = 0, os.path.join(out, "versions")
     if table_exists(spark, versions):  # it names a version once all of its tables are written
         version = spark.read.parquet(versions).agg(F.max("version")).first()[0]
-        current = {name: spark.read.parquet(os.path.join(out, name, f"version={version}")) for name in keys}
-    for number in range(1, (parsed.agg(F.max("turn")).first()[0] or 0) + 1):
-        wave = parsed.where(F.col("turn") == number).drop("turn")
-        flat = stage(src.flatten_facts(wave), staging)
-        incoming = {
-            "dim_entity": ops.entities(wave, cik_map, profiles),
-            "dim_filing": ops.filings(flat),
-            "fact_numeric": ops.numeric_facts(flat),
-            "fact_text": ops.text_facts(flat),
-            "dim_concept": ops.concepts(src.concept_entries(wave)),
-            "dim_unit": ops.units(flat),
-        }
-        merged = {}
+        keys = {"dim_entity": "cik", "dim_filing": "accn", "fact_numeric": "fact_id", "fact_text": "fact_id",
+                "dim_concept": "concept_id", "dim_unit": "unit_id"}
         for name, rows in incoming.items():
-            if name not in current:
-                merged[name] = rows
-            elif name in ("dim_concept", "dim_unit"):
-                merged[name] = add_new(current[name], rows, keys[name])
-            else:
-                merged[name] = upsert_rows(current[name], rows, keys[name])
-        version += 1
-        paths = {name: os.path.join(out, name, f"version={version}") for name in merged}
-        run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
-                          for name, df in merged.items()})
-        spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(versions)
-        current = {name: spark.read.schema(merged[name].schema).parquet(path) for name, path in paths.items()}
-    return current["fact_numeric"] if current else ops.numeric_facts(src.flatten_facts(parsed))
+            merge = add_new if name in ("dim_concept", "dim_unit") else upsert_rows
+            incoming[name] = merge(spark.read.parquet(os.path.join(out, name, f"version={version}")), rows, [keys[name]])
+    paths = {name: os.path.join(out, name, f"version={version + 1}") for name in incoming}
+    run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+                      for name, df in incoming.items()})
+    spark.range(1).select(F.lit(version + 1).alias("version")).write.mode("append").parquet(versions)
+    return spark.read.parquet(paths["fact_numeric"])
 
 
 def apply_documents(spark: SparkSession, documents: DataFrame, cik_map: DataFrame, out: str) -> None:

@@ -8,6 +8,7 @@ import pandas as pd
 from equilake.functions import hash_id
 from equilake.operators.fundamentals import align_prices_with_fundamentals, filed_figures
 from equilake.plans import fundamentals, prices
+from equilake.session import run_dir
 from equilake.schemas import HEADLINE_FACTS
 from tests import facts_rules as ref
 from tests.conftest import data_root
@@ -84,7 +85,11 @@ def test_upsert_fundamentals_equals_brute_force(spark):
             "frame", "value", "decimals", "created_at"]
     expected = pd.DataFrame([{**f, "value": float(f["val"]), "decimals": None,
                               "created_at": pd.Timestamp("2026-01-01")} for f in merged.values()])
-    assert_same_rows(fundamentals.upsert_fundamentals(spark, d), expected[cols])
+    out = run_dir(spark, "t")
+    for written in (1, 2):  # a second call on the same folder replaces every row by itself
+        assert_same_rows(fundamentals.upsert_fundamentals(spark, d, out_dir=out), expected[cols])
+        assert all(len(os.listdir(os.path.join(out, name))) == written
+                   for name in ("dim_entity", "dim_filing", "dim_concept", "dim_unit", "fact_numeric", "fact_text"))
 
 
 def test_approx_summary_within_five_percent(spark):
