@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ BUCKETS, DIMENSIONS = 4096, 16
 #: Bytes of a subword.
 SIZES = (2, 3, 4)
 ROWS = 500
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 _LOWER = np.full(256, 32, np.uint64)
 _LOWER[0x80:] = np.arange(0x80, 256)
@@ -104,20 +102,21 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text: str = "t
         for piece in small(batches, text):
             values = subwords(piece.column(text)).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [piece.column(label), piece.column("place"), pa.array(list(values), pa.list_(pa.float32()))],
+                [piece.column(label), piece.column("place"), pa.array([row.tobytes() for row in values], pa.binary())],
                 names=["label", "place", "bag"])
 
     rows = labelled.select(id_column, text, F.col(label).cast("string").alias(label))
     rows = rows.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    # A text takes BUCKETS * 4 bytes on its way to the driver, and stays packed there.
     sample = (balanced_sample(rows, label, id_column, SAMPLE)
               .select(text, label, F.xxhash64(F.lit("place"), id_column).alias("place"))
-              .mapInArrow(bags, "label string, place long, bag array<float>").toPandas()
-              .sort_values(["place", "label"], ignore_index=True))
-    languages = tuple(sorted(sample["label"].unique()))
+              .mapInArrow(bags, "label string, place long, bag binary").toArrow()
+              .sort_by([("place", "ascending"), ("label", "ascending")]))
+    languages = tuple(sorted(set(sample["label"].to_pylist())))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
-    x = np.stack(sample["bag"].to_numpy())
-    y = np.searchsorted(languages, sample["label"].to_numpy(str))
+    x = np.stack([np.frombuffer(bag.as_buffer(), np.float32) for bag in sample["bag"]])
+    y = np.searchsorted(languages, sample["label"].to_pylist())
     held = np.arange(len(x)) % 4 == 3
     table, offset = train(x[~held], y[~held], len(languages))
     if not held.any():
@@ -145,7 +144,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", result:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for piece in small(batches, text):
-            lettered = [bool(x and LETTER.search(x)) for x in piece.column(text).to_pylist()]
+            lettered = [any(map(str.isalpha, x or "")) for x in piece.column(text).to_pylist()]
             if known.languages:
                 scores = softmax((subwords(piece.column(text)) @ known.table + known.offset) * known.sharpness)
                 best, top = scores.argmax(1).tolist(), scores.max(1).tolist()

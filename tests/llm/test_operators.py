@@ -210,7 +210,7 @@ def test_classifiers_learn_from_labels(spark):
     fit, rest = docs.where("doc_id % 4 < 2"), docs.where("doc_id % 4 >= 2")
     found = language.identify(rest, language.fit_languages(fit))
     assert found.where("language.lang = lang and language.accepted").count() > 195
-    odd = language.identify(table(spark, [None, "", "12 !"]), language.fit_languages(fit)).collect()
+    odd = language.identify(table(spark, [None, "", "12 !", "½ 12", "①", "_", "٣"]), language.fit_languages(fit)).collect()
     assert all((r.language.lang, r.language.accepted) == ("und", False) for r in odd)
     scores = quality.quality_scores(rest, quality.fit_quality(fit)).join(rest, "doc_id")
     assert scores.where("(score >= 0.5) = (quality = 1)").count() > 190
