@@ -248,17 +248,28 @@ def align_prices_with_fundamentals(prices: DataFrame, quarters: DataFrame) -> Da
 
 
 TRAILING_FACTS = {"revenue_ttm": HEADLINE_FACTS["revenue"], "net_income_ttm": HEADLINE_FACTS["net_income"]}
+PERIOD = ["metric", "period_start", "period_end", "days"]
+#: Days before its last one from which a trailing year can need a period.
+REACH = 381
 
 
-def reported_periods(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
-    """Revenue and net income per company and period of up to 380 days, as last filed in a 10-Q or 10-K."""
+def period_reports(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
+    """What each 10-Q and 10-K says of revenue and net income over periods of up to 380 days."""
     filed = dim_filing.where(F.col("form").isin(*PERIODIC_FORMS)).select("accn", "filed_date")
     return (fact_numeric.withColumn("metric", metric_of(TRAILING_FACTS))
             .withColumn("days", F.date_diff("period_end", "period_start"))
             .where(F.col("metric").isNotNull() & F.col("days").between(1, 380))
-            .join(filed, "accn")
-            .groupBy("cik", "metric", "period_start", "period_end", "days")
-            .agg(F.max(F.struct("filed_date", "accn", "value")).value.alias("value")))
+            .join(filed, "accn").select("cik", *PERIOD, "filed_date", "accn", "value"))
+
+
+def last_filed(reports: DataFrame, *key: str) -> DataFrame:
+    """The value of each period in the report that was filed last."""
+    return reports.groupBy(*key, *PERIOD).agg(F.max(F.struct("filed_date", "accn", "value")).value.alias("value"))
+
+
+def reported_periods(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
+    """Revenue and net income per company and period of up to 380 days, as last filed in a 10-Q or 10-K."""
+    return last_filed(period_reports(fact_numeric, dim_filing), "cik")
 
 
 def trailing_year(periods: DataFrame) -> DataFrame:
@@ -326,3 +337,26 @@ def restated_figures(fact_numeric: DataFrame, dim_filing: DataFrame, dim_concept
             .join(dim_unit.select("unit_id", F.col("unit_key").alias("unit")), "unit_id")
             .select("cik", "concept", "unit", "period_start", "period_end", "accn", "filed_date", "previous_accn",
                     "old_value", "new_value", change.alias("change")))
+
+
+def trailing_year_versions(reports: DataFrame) -> DataFrame:
+    """The trailing year of each company's latest period as it was known after every filing date.
+
+    Columns: cik, known_from, period_end and the two sums. ``reports`` are those
+    of ``period_reports``. A filing date needs only periods that end within the year
+    before its latest one, so both are also matched by pieces of the calendar of that length.
+    """
+    dates = (reports.where("filed_date IS NOT NULL").groupBy("cik", "filed_date").agg(F.max("period_end").alias("latest"))
+             .select("cik", F.col("filed_date").alias("known_from"), F.max("latest").over(
+                 Window.partitionBy("cik").orderBy("filed_date").rowsBetween(Window.unboundedPreceding, 0)).alias("latest")))
+
+    def piece(day: str) -> F.Column:
+        return F.floor(F.unix_date(F.col(day)) / (REACH + 1))
+
+    dates = dates.withColumn("piece", F.explode(F.array(piece("latest"), piece("latest") - 1)))
+    known = (reports.withColumn("piece", piece("period_end")).join(dates, ["cik", "piece"])
+             .where((F.col("filed_date") <= F.col("known_from"))
+                    & F.date_diff("latest", "period_end").between(0, REACH)))
+    # To the sums, a company on a filing date is a company of its own.
+    versions = last_filed(known.withColumn("cik", F.struct("cik", "known_from", "latest")), "cik")
+    return trailing_year(versions).where("period_end = cik.latest").select("cik.cik", "cik.known_from", "period_end", *TRAILING_FACTS)

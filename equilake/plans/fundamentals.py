@@ -37,7 +37,8 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_documents(read_table(spark, data_dir, "facts_documents"))
 
 
-def _latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened facts of each company's latest document."""
     return src.flatten_facts(src.latest_documents(_parsed(spark, data_dir)))
 
 
@@ -65,17 +66,17 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_numeric_facts(spark: SparkSession, data_dir: str, load_ts=ops.DEFAULT_LOAD_TS) -> DataFrame:
     """The numeric fact table of the latest documents."""
-    return ops.numeric_facts(_latest_facts(spark, data_dir), load_ts)
+    return ops.numeric_facts(latest_facts(spark, data_dir), load_ts)
 
 
 def build_text_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fact table of the latest documents."""
-    return ops.text_facts(_latest_facts(spark, data_dir))
+    return ops.text_facts(latest_facts(spark, data_dir))
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filing dimension: one row per accession number from its first fact."""
-    return ops.filings(_latest_facts(spark, data_dir))
+    return ops.filings(latest_facts(spark, data_dir))
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def archive_raw_filings(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or run_dir(spark, "archive_raw_filings")
     path = os.path.join(out, "archive")
-    write_archive(ops.archive_filings(_latest_facts(spark, data_dir)), path)
+    write_archive(ops.archive_filings(latest_facts(spark, data_dir)), path)
     return read_archive(spark, path)
 
 

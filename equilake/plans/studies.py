@@ -6,11 +6,12 @@ Each job's SQL statement says the same in plain terms and is what its test compa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equilake.functions import normalize_cik, trimmed_upper
-from equilake.operators import calendar, returns
+from equilake.operators import backtests, calendar, fundamentals, returns
 from equilake.operators.loads import conform_prices
-from equilake.plans.fundamentals import dedupe_by_key
+from equilake.plans.fundamentals import dedupe_by_key, latest_facts
 from equilake.plans.fundamentals_sql import DEDUPE_BY_KEY_SQL
 from equilake.plans.loads import CONFORM_PRICES_SQL
 from equilake.session import run_dir
@@ -79,3 +80,29 @@ landed AS (SELECT DISTINCT ticker, dt, 1 AS landed FROM ({CONFORM_PRICES_SQL}))
 SELECT ticker, min(dt) AS gap_start, max(dt) AS gap_end, count(*) AS missing_days, count(landed) AS landed_days
 FROM missing LEFT JOIN landed USING (ticker, dt) GROUP BY ticker, gap
 """
+
+
+def monthly_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price and fundamental features per ticker without hindsight, and the next month's return."""
+    staging = run_dir(spark, "monthly_feature_panel")
+    flat = stage(latest_facts(spark, data_dir), staging)
+    reports = stage(fundamentals.period_reports(fundamentals.numeric_facts(flat), fundamentals.filings(flat)), staging)
+    tickers = (read_table(spark, data_dir, "cik_map")
+               .groupBy(trimmed_upper("ticker").alias("ticker")).agg(F.min(normalize_cik("cik").try_cast("long")).alias("cik")))
+    figures = fundamentals.trailing_year_versions(reports).join(tickers, "cik")
+    panel = backtests.with_known_figures(backtests.monthly_features(read_table(spark, data_dir, "daily_prices")),
+                                         figures, list(fundamentals.TRAILING_FACTS))
+    return panel.select("ticker", backtests.first_day("month").alias("month"), "return_1m", "momentum", "volatility",
+                        *fundamentals.TRAILING_FACTS, "next_return")
+
+
+MONTHLY_PRICE_FEATURES_SQL = """
+WITH d AS (SELECT ticker, dt, adj_close, adj_close / lag(adj_close) OVER (PARTITION BY ticker ORDER BY dt) - 1 AS x
+  FROM daily_prices WHERE isfinite(adj_close) AND adj_close > 0),
+m AS (SELECT ticker, CAST(date_trunc('month', dt) AS DATE) AS month, arg_max(adj_close, dt) AS p, stddev_samp(x) AS volatility
+  FROM d GROUP BY ALL)
+SELECT m.ticker, m.month, m.p / a.p - 1 AS return_1m, a.p / y.p - 1 AS momentum, m.volatility, n.p / m.p - 1 AS next_return
+FROM m LEFT JOIN m a ON a.ticker = m.ticker AND a.month = m.month - INTERVAL 1 MONTH
+LEFT JOIN m y ON y.ticker = m.ticker AND y.month = m.month - INTERVAL 12 MONTH
+LEFT JOIN m n ON n.ticker = m.ticker AND n.month = m.month + INTERVAL 1 MONTH
+"""

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from equilake.operators import calendar, returns
+from equilake.operators import calendar, fundamentals, returns
 from equilake.plans import studies
 from equilake.schemas import PRICE_SCHEMA
 from tests.conftest import data_root
@@ -75,3 +76,28 @@ def test_spans_that_begin_or_end_on_a_day_without_trading(spark):
     landed = spark.createDataFrame([("X", days[3]), ("X", days[3]), ("Y", days[2])], "ticker string, dt date")
     found = calendar.calendar_gaps(prices, calendar.trading_calendar(prices), landed).collect()
     assert sorted(map(tuple, found)) == [("X", days[3], days[4], 2, 1), ("Y", days[1], days[1], 1, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_panel(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    panel = studies.monthly_feature_panel(spark, data_dir).cache()
+    assert_same_rows(panel.drop("revenue_ttm", "net_income_ttm"), duckdb_result(data_dir, studies.MONTHLY_PRICE_FEATURES_SQL))
+
+    # The fundamentals of a month are those of the whole job, had only the filings up to its end existed.
+    flat = studies.latest_facts(spark, data_dir).cache()
+    numeric, filings = fundamentals.numeric_facts(flat).cache(), fundamentals.filings(flat).cache()
+    tickers = duckdb_result(data_dir, "SELECT upper(trim(ticker, chr(9) || chr(10) || chr(13) || ' ')) AS t, min(TRY_CAST("
+                            "regexp_replace(cik, '[^0-9]', '', 'g') AS BIGINT)) AS cik FROM cik_map GROUP BY ALL HAVING cik IS NOT NULL")
+    company = dict(zip(tickers["t"], tickers["cik"].astype(int), strict=True))
+    seen = 0
+    for first, last in ((dt.date(2023, 5, 1), dt.date(2023, 5, 31)), (dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+                        (dt.date(2025, 8, 1), dt.date(2025, 8, 31))):
+        known = fundamentals.trailing_year(fundamentals.reported_periods(numeric, filings.where(F.col("filed_date") <= F.lit(last))))
+        latest = {}
+        for r in known.orderBy("period_end").collect():
+            latest[r.cik] = (r.revenue_ttm, r.net_income_ttm)
+        for r in panel.where(F.col("month") == F.lit(first)).collect():
+            assert (r.revenue_ttm, r.net_income_ttm) == latest.get(company.get(r.ticker), (None, None))
+            seen += r.revenue_ttm is not None
+    assert seen > 10
