@@ -5,14 +5,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from equilake.llm.words import pieces
 from equilake.sources.tables import read_table
@@ -20,8 +20,8 @@ from equilake.sources.tables import read_table
 #: Bytes that stay when a text is normalised: digits, letters and parts of non-ASCII characters.
 KEPT = bytes(i + 32 if 0x41 <= i <= 0x5A else i if chr(i).isalnum() or i > 0x7F else 32 for i in range(256))
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-#: Benchmark text for one automaton; more is scanned for in further passes.
-AUTOMATON_BYTES = 8_000_000
+#: Benchmark text for one automaton, which then takes about 120 MB in every task; more is scanned for in further passes.
+AUTOMATON_BYTES = 4_000_000
 
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -37,27 +37,69 @@ def normalized(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(KEPT).split()
 
 
-def windows(items: list[tuple[str, str]], size: int) -> dict[str, tuple[int, list[str]]]:
-    """Every run of ``size`` words with its word count and the items that hold it."""
-    found: dict[str, tuple[int, list[str]]] = {}
-    for item, text in items:
-        words = normalized(text)
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            run = words[i:i + size]
-            key = f" {b' '.join(run).decode()} "
-            names = found.setdefault(key, (len(run), []))[1]
-            if item not in names:
-                names.append(item)
-    return found
+class Benchmark:
+    """An automaton over the words of benchmark items.
 
+    Whatever run of ``size`` words of an item a text holds, it holds one of the
+    item's blocks of half that length whole. So only the blocks, which don't
+    overlap, are patterns, and what the automaton finds is extended to both
+    sides along the item. Each known word is written as a few characters, its number in base
+    ``DIGITS``; every place has digits of its own, so that no match begins inside a word.
+    """
 
-@lru_cache(maxsize=1)
-def automaton(patterns: tuple) -> ahocorasick.Automaton:
-    out = ahocorasick.Automaton()
-    for key, length, names in patterns:
-        out.add_word(key, (length, names))
-    out.make_automaton()
-    return out
+    DIGITS = 64
+
+    def __init__(self, items: list[tuple[str, str]], size: int):
+        self.size = size
+        same: dict[bytes, bytes] = {}
+        self.items = [(name, [same.setdefault(w, w) for w in normalized(text)]) for name, text in items]
+        known = sorted(same)
+        self.width = 1
+        while self.DIGITS ** self.width <= len(known):
+            self.width += 1
+        self.unknown, *codes = (self.code(i) for i in range(len(known) + 1))
+        self.codes = dict(zip(known, codes, strict=True))
+        places: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        for item, (_, words) in enumerate(self.items):
+            length = (size + 1) // 2 if len(words) >= size else len(words)
+            for start in range(0, len(words) - length + 1, length) if words else ():
+                places["".join(map(self.codes.get, words[start:start + length]))].append((item, start))
+        self.machine = ahocorasick.Automaton()
+        for block, found in places.items():
+            self.machine.add_word(block, (len(block) // self.width, found))
+        if places:
+            self.machine.make_automaton()
+
+    def code(self, number: int) -> str:
+        return "".join(chr(self.DIGITS * (i + 1) + number // self.DIGITS ** i % self.DIGITS) for i in range(self.width))
+
+    def occurrences(self, words: list[bytes]) -> list[tuple[int, int, str]]:
+        """Word ranges of a text in which at least ``size`` words of an item, or all that it has, stand in a row."""
+        if not words or not len(self.machine):
+            return []
+        runs: dict[tuple[int, int], int] = {}
+        out = []
+        for last, (length, places) in self.machine.iter("".join(map(self.codes.get, words, repeat(self.unknown)))):
+            for item, start in places:
+                name, own = self.items[item]
+                end = (last + 1) // self.width
+                first = end - length
+                # Text and item stay aligned within a run, so its other blocks need no second look.
+                if runs.get((item, first - start), 0) >= end:
+                    continue
+                stop = start + length
+                while start and first and own[start - 1] == words[first - 1]:
+                    start, first = start - 1, first - 1
+                while stop < len(own) and end < len(words) and own[stop] == words[end]:
+                    stop, end = stop + 1, end + 1
+                runs[item, first - start] = end
+                if end - first >= min(self.size, len(own)):
+                    out.append((first, end, name))
+        return out
+
+
+HITS = T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("end", T.LongType()),
+                                 T.StructField("item", T.StringType())]))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, text: str = "text",
@@ -74,65 +116,42 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, text: s
     columns stay, and one already named ``result`` is replaced. Repeated rows
     are scanned like others, and either table may be empty.
 
-    The automaton goes to every executor, so it is built from at most
-    ``AUTOMATON_BYTES`` of benchmark text; larger benchmarks take several passes.
+    Every task holds an automaton of at most ``AUTOMATON_BYTES`` of benchmark
+    text; larger benchmarks take several passes.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text).alias("text"))
     items = items.where("item is not null and text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + total // AUTOMATON_BYTES
-    docs = docs.drop(result)
-    hits = "array<struct<first:int,end:int,item:string>>"
-    docs = docs.withColumn("_hits", F.lit(None).cast(hits))
+    # What is found so far stands in the result's own column, which comes last.
+    docs = docs.drop(result).withColumn(result, F.lit(None).cast(HITS))
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k) if passes > 1 else items
-        found = windows([tuple(r) for r in part.collect()], size)
-        docs = scanned(docs, tuple((key, n, tuple(names)) for key, (n, names) in found.items()),
-                       text, result, k == passes - 1)
+        docs = scanned(docs, [tuple(r) for r in part.collect()], size, text, k == passes - 1)
     return docs
 
 
-def scanned(docs: DataFrame, patterns: tuple, text: str, result: str, last: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
-    out = T.StructType([*docs.schema.fields[:-1], T.StructField(result, FOUND)]) if last else docs.schema
-    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                      ("passages", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+def scanned(docs: DataFrame, items: list[tuple[str, str]], size: int, text: str, last: bool) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+    result = docs.columns[-1]
+    out = T.StructType([*docs.schema.fields[:-1], T.StructField(result, FOUND if last else HITS)])
+    kind = to_arrow_type(out[result].dataType)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        benchmark = Benchmark(shared.value, size)
         for piece in pieces(batches, text):
             rows = []
-            for value, before in zip(piece.column(text).to_pylist(), piece.column("_hits").to_pylist(), strict=True):
+            before = piece.column(piece.num_columns - 1).to_pylist()
+            for value, known in zip(piece.column(text).to_pylist(), before, strict=True):
                 words = normalized(value)
-                hits = [(h["first"], h["end"], h["item"]) for h in before or ()]
-                if words and shared.value:
-                    hits += occurrences(f" {b' '.join(words).decode()} ", automaton(shared.value))
+                hits = [(h["first"], h["end"], h["item"]) for h in known or ()] + benchmark.occurrences(words)
                 rows.append(summary(value, len(words), hits) if last else
                             [{"first": a, "end": b, "item": c} for a, b, c in hits])
-            column = pa.array(rows, kind if last else piece.schema.field("_hits").type)
-            yield pa.RecordBatch.from_arrays([*piece.columns[:-1], column],
-                                             names=[*piece.schema.names[:-1], result if last else "_hits"])
+            yield pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(rows, kind)], names=piece.schema.names)
 
     return docs.mapInArrow(scan, out)
 
 
-def occurrences(joined: str, machine: ahocorasick.Automaton) -> list[tuple[int, int, str]]:
-    """Word ranges in which a pattern occurs, one for each of its items."""
-    ends = list(machine.iter(joined))
-    if not ends:
-        return []
-    spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
-    places = np.searchsorted(spaces, [end for end, _ in ends]).tolist()
-    runs: dict[str, list[list[int]]] = defaultdict(list)
-    for end, (_, (length, names)) in zip(places, ends, strict=True):
-        for name in names:
-            held = runs[name]
-            if held and end - length <= held[-1][1]:
-                held[-1][:] = [min(held[-1][0], end - length), end]
-            else:
-                held.append([end - length, end])
-    return [(first, end, name) for name, held in runs.items() for first, end in held]
-
-
 def summary(text: str | None, count: int, hits: list[tuple[int, int, str]]) -> dict:
     ranges: list[list[int]] = []
     for first, end, _ in sorted(hits):

@@ -106,9 +106,9 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
     """
     docs = docs.select(id_column, text)
     found = stage(summarized(docs, size, id_column, text), folder)
-    counts = found.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = found.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(COUNTERS, np.int64)
-    frequency[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     order = docs.sparkSession.sparkContext.broadcast(frequency)
     sets = found.where("slot is null").select(id_column, "node", "n_shingles")
 

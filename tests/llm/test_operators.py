@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -136,6 +137,36 @@ def test_benchmark_items_are_found_with_their_place(spark):
     assert all(rows[i].n_hit == 0 for i in range(2, len(texts)))
 
 
+def test_contamination_equals_a_plain_search(spark, monkeypatch):
+    draw = random.Random(21)
+    words = [*"abcdefg", "É", "12"]
+    items = [(f"i{k}", " ".join(draw.choices(words[:3 + k % 6], k=draw.randrange(0, 30)))) for k in range(60)]
+    texts = [*ODD, *(", ".join(draw.choices(words, k=draw.randrange(80))) for _ in range(100))]
+    for i in range(0, 100, 2):
+        part = items[i % 60][1].split()
+        at = draw.randrange(len(part) + 1)
+        texts.append(f"{texts[i] or ''} {' '.join(part[at:at + draw.randrange(8, 14)]).upper()} {texts[i + 1] or ''}")
+    for size in (10, 5, 1):
+        want = {}
+        for i, text in enumerate(texts):
+            own = [w.lower() if w.isascii() else w for w in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")]
+            hit, names = set(), set()
+            for name, item in items:
+                item = [w.lower() if w.isascii() else w for w in item.split()]
+                length = min(size, len(item))
+                runs = {tuple(item[k:k + length]) for k in range(len(item) - length + 1)} if item else ()
+                for k in range(len(own) - length + 1) if item else ():
+                    if tuple(own[k:k + length]) in runs:
+                        hit |= set(range(k, k + length))
+                        names.add(name)
+            want[i] = (len(own), len(hit), sorted(names))
+        docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, _hits string")
+        benchmark = spark.createDataFrame(items, "item_id string, text string")
+        rows = decontamination.contamination(docs, benchmark, size).collect()
+        assert {r.doc_id: tuple(r.contamination)[:3] for r in rows} == want
+        assert all(r["_hits"] == "h" for r in rows)
+
+
 def test_benchmarks_too_large_for_one_automaton_take_more_passes(spark, monkeypatch):
     words = made_up(6, 20)
     benchmark = spark.createDataFrame([(str(i), t) for i, t in enumerate(words)], "item_id string, text string")
