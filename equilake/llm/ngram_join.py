@@ -22,8 +22,10 @@ from equilake.session import run_dir
 from equilake.sinks.tables import stage
 from equilake.sources.tables import read_table
 
-#: Counters that order the n-grams by frequency: several n-grams share each, so their number is fixed.
-COUNTERS = 2**18
+#: Counters that order the n-grams by frequency: several n-grams share each, so their number is fixed. A task
+#: reports only those that it has met several times. So n-grams that stand alone hardly fill up counters
+#: however many tasks there are, and frequent ones stand out at any size of the corpus.
+COUNTERS = 2**24
 
 
 @dataclass
@@ -60,34 +62,34 @@ def gram_sets(texts: pa.Array, size: int) -> Sets:
 
 
 def counter(members: np.ndarray) -> np.ndarray:
-    return (mix(members) >> np.uint64(46)).astype(np.int64)
+    return (mix(members) >> np.uint64(40)).astype(np.int64)
 
 
 def summarized(docs: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
-    """A row (id, node, n_shingles) per document, and rows (slot, n) with how many n-grams each counter saw.
+    """A row (id, node, n_shingles) per document, and rows (slot, n) with how many n-grams each counter saw in a task, if more than one.
 
     ``node`` is null and ``n_shingles`` 0 without words.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int32)
         names = [id_column, "node", "n_shingles", "slot", "n"]
         ids = None
         for piece in pieces(batches, text):
             sets = gram_sets(piece.column(text), size)
-            total += np.bincount(counter(sets.members), minlength=COUNTERS)
+            np.add.at(total, counter(sets.members), 1)
             nodes, counts = np.zeros(piece.num_rows, np.int64), np.zeros(piece.num_rows, np.int64)
             nodes[sets.texts], counts[sets.texts] = sets.nodes, np.diff(sets.first)
             ids = piece.column(id_column)
             empty = pa.nulls(piece.num_rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(nodes, mask=counts == 0), pa.array(counts), empty, empty], names=names)
-        used = np.flatnonzero(total)
+        used = np.flatnonzero(total > 1)
         if len(used):
             empty = pa.nulls(len(used), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(used), ids.type), empty, empty, pa.array(used), pa.array(total[used])], names=names)
+                [pa.nulls(len(used), ids.type), empty, empty, pa.array(used), pa.array(total[used].astype(np.int64))], names=names)
 
     return docs.mapInArrow(rows, f"`{id_column}` {kind}, node long, n_shingles long, slot long, n long")
 
@@ -106,9 +108,11 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
     """
     docs = docs.select(id_column, text)
     found = stage(summarized(docs, size, id_column, text), folder)
-    counts = found.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(COUNTERS, np.int64)
-    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    # The logarithm is enough for an order, and fits a byte.
+    rank = F.floor(F.log2(F.sum("n")) * 4).cast("short").alias("rank")
+    counts = found.where("slot is not null").groupBy(F.col("slot").cast("int").alias("slot")).agg(rank).toArrow()
+    frequency = np.zeros(COUNTERS, np.uint8)
+    frequency[counts["slot"].to_numpy()] = counts["rank"].to_numpy()
     order = docs.sparkSession.sparkContext.broadcast(frequency)
     sets = found.where("slot is null").select(id_column, "node", "n_shingles")
 
