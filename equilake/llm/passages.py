@@ -27,21 +27,30 @@ def merged(ranges: DataFrame, id_column: str = "doc_id", least: int = 1) -> Data
             .where(F.col("end_word") - F.col("first_word") >= least).drop("part"))
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def cut(docs: DataFrame, ranges: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove ranges of words, with the space after them, from the texts of ``docs``.
 
     All other characters stay as they are, documents without a range too. Other
-    columns are kept.
+    columns are kept, whatever their names.
     """
+    ranged = spare_name(docs, "ranges")
     lists = (ranges.groupBy(id_column)
-             .agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("_cut")))
+             .agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias(ranged)))
     joined = docs.join(lists, id_column, "left")
     place = joined.columns.index(text)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text):
             texts = piece.column(text).to_pylist()
-            marks = piece.column("_cut").to_pylist()
+            marks = piece.column(ranged).to_pylist()
             touched = [i for i, x in enumerate(marks) if x]
             if touched:
                 words = hash_words(piece.column(text).take(pa.array(touched)))
@@ -58,7 +67,7 @@ def cut(docs: DataFrame, ranges: DataFrame, id_column: str = "doc_id", text: str
             columns[place] = pa.array(texts, piece.schema.field(text).type)
             yield pa.RecordBatch.from_arrays(columns[:-1], names=piece.schema.names[:-1])
 
-    return joined.mapInArrow(shorten, joined.drop("_cut").schema).select(*docs.columns)
+    return joined.mapInArrow(shorten, joined.drop(ranged).schema).select(*docs.columns)
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
