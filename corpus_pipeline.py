@@ -1,7 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before kept and returns them with the
-same columns; the last adds how often the mix takes each document.
+same columns; the last adds how often the mix takes each document. Columns of the
+user's own are kept. Documents with a null or empty text, or without a letter, go in the
+first stage, as their language can't be told; later stages keep such texts. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from equilake.llm.decontamination import contamination
 from equilake.llm.language import identify, learnt_languages
 from equilake.llm.mixing import mix
 from equilake.llm.ngram_join import ngram_join
-from equilake.llm.passages import cut
+from equilake.llm.passages import cut, spare_name
 from equilake.llm.suffix_dedup import repeated_passages
 from equilake.session import run_dir
 from equilake.sinks.tables import stage
@@ -22,8 +24,9 @@ from equilake.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language isn't recognised, such as those without a letter."""
-    found = identify(docs, learnt_languages(docs), result="_language")
-    return found.where("_language.accepted").select(*docs.columns)
+    name = spare_name(docs, "language")
+    found = identify(docs, learnt_languages(docs), result=name)
+    return found.where(F.col(name).accepted).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,14 +43,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which a benchmark item occurs."""
-    found = contamination(docs, read_table(spark, data_dir, "benchmark"), result="_found")
-    return found.where("_found.n_hit = 0").select(*docs.columns)
+    name = spare_name(docs, "found")
+    found = contamination(docs, read_table(spark, data_dir, "benchmark"), result=name)
+    return found.where(F.col(name).n_hit == 0).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: adds ``copies``, and drops what the mix doesn't take."""
+    """Bring the sources to their target weights: adds ``copies``, in place of a column of that name, and drops what the mix doesn't take."""
     taken = mix(docs, run_dir(spark, "source-mix"), weights=[3, 1, 2])
-    return docs.join(taken.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    return docs.drop("copies").join(taken.where("copies > 0").select("doc_id", "copies"), "doc_id")
 
 
 STAGES = [
