@@ -11,7 +11,6 @@ from equilake.plans import daily_updates, prices
 from equilake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 from equilake.session import run_dir
 from equilake.sinks import tables
-from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_result
 
 
