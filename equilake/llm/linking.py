@@ -10,6 +10,7 @@ are counted by fragments of the order of members and summed for each pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ Keyed = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Bits of the sketch of wanted sets: 8 MB for any number of sets.
 SKETCH_BITS = 2**26
 
+BANDED = "key long, place int, node long, members int, bits long"
+#: Seeds of the narrow bands, a row of four for each. Sixteen find 99.98% of the pairs with a similarity of 0.8.
+NARROW = np.random.default_rng(78).integers(1, 2**63, (16, 4), dtype=np.uint64)
+
 
 def set_ids(members: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A signed 64-bit id for each set; set i has the distinct members ``first[i]:first[i + 1]``, at least one."""
@@ -138,21 +143,36 @@ def share_enough(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             .select(*pairs.columns))
 
 
+def reader(docs: DataFrame, holders: DataFrame, nodes: DataFrame, sets: Sets,
+           folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]:
+    """A function from record batches of ``docs`` to the id and members of the sets in ``nodes`` (node).
+
+    Of each set one document is read, as ``holders`` (node, holder) names it. Few
+    other sets come along.
+    """
+    wanted = stage(nodes.distinct().join(holders.groupBy("node").agg(F.min("holder").alias("holder")), "node"), folder)
+    bits = docs.sparkSession.sparkContext.broadcast((sketch(wanted.select("holder")), sketch(wanted.select("node"))))
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mask = in_sketch(bits.value[0], batch.column(0).to_numpy().astype(np.int64))
+            if mask.any():
+                yield batch.filter(pa.array(mask))
+
+    return lambda batches: sets(held(batches), lambda ids: in_sketch(bits.value[1], ids))
+
+
 def overlaps(pairs: DataFrame, docs: DataFrame, holders: DataFrame, sets: Sets, fragments: int,
              folder: str) -> DataFrame:
     """``pairs`` (a, b, members_a, members_b) with what they share and have together.
 
-    Of each wanted set one document is read, as ``holders`` (node, holder) names
-    it. Each fragment of the order of members is intersected by itself, and the
+    Each fragment of the order of members is intersected by itself, and the
     counts are summed for each pair.
     """
-    spark = docs.sparkSession
-    wanted = stage(pairs.select("a").union(pairs.select("b")).toDF("node").distinct()
-                   .join(holders.groupBy("node").agg(F.min("holder").alias("holder")), "node"), folder)
-    bits = spark.sparkContext.broadcast((sketch(wanted.select("holder")), sketch(wanted.select("node"))))
+    read = reader(docs, holders, pairs.select("a").union(pairs.select("b")).toDF("node"), sets, folder)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, members in sets(held(batches), lambda ids: in_sketch(bits.value[1], ids)):
+        for node, members in read(batches):
             part = (members >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
             edges = np.searchsorted(part, np.arange(fragments + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(edges))
@@ -162,15 +182,11 @@ def overlaps(pairs: DataFrame, docs: DataFrame, holders: DataFrame, sets: Sets,
                 [pa.array(np.full(len(full), node)), pa.array(full.astype(np.int32)), lists],
                 names=["node", "fragment", "part"])
 
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mask = in_sketch(bits.value[0], batch.column(0).to_numpy().astype(np.int64))
-            if mask.any():
-                yield batch.filter(pa.array(mask))
-
-    parts = stage(docs.mapInArrow(rows, "node long, fragment int, part array<long>"), folder)
-    shared = (pairs.join(parts.toDF("a", "fragment", "part_a"), "a")
-              .join(parts.toDF("b", "fragment", "part_b"), ["b", "fragment"])
+    # Both joins deal the parts by the same columns, so Spark reads and shuffles them once.
+    parts = docs.mapInArrow(rows, "node long, fragment int, part array<long>")
+    places = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
+    shared = (places.join(parts.toDF("a", "fragment", "part_a").hint("merge"), ["a", "fragment"])
+              .join(parts.toDF("b", "fragment", "part_b").hint("merge"), ["b", "fragment"])
               .select(*pairs.columns, "fragment", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
               # A set can come from several documents.
               .groupBy(*pairs.columns, "fragment").agg(F.max("shared").alias("shared"))
@@ -208,42 +224,65 @@ def may_be_similar(percent: int, one: str, other: str) -> F.Column:
                <= (members + others) * (100 - percent)))
 
 
+def narrow_bands(read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]):
+    """A function from record batches to rows as ``BANDED``, one for each narrow band of a set that ``read`` yields."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = read(batches)
+        while some := list(islice(found, 500)):
+            nodes, members = np.array([x[0] for x in some], np.int64), np.concatenate([x[1] for x in some])
+            sizes = np.array([len(x[1]) for x in some], np.int32)
+            first = np.cumsum(sizes) - sizes
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (mix(members) & np.uint64(63)), first).view(np.int64)
+            keys = []
+            for band in NARROW:
+                key = np.full(len(some), band[0])
+                for seed in band:
+                    key = mix(key + np.minimum.reduceat(mix(members ^ seed), first))
+                keys.append(key.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), pa.array(np.zeros(len(some) * len(NARROW), np.int32)),
+                 *(pa.array(np.tile(x, len(NARROW))) for x in (nodes, sizes, bits))],
+                names=["key", "place", "node", "members", "bits"])
+
+    return rows
+
+
 def banded_components(docs: DataFrame, holders: DataFrame, keyed: Keyed, sets: Sets, percent: int,
                       folder: str) -> DataFrame:
     """Components of sets with a Jaccard similarity of ``percent`` or more, found under equal band keys.
 
-    Under each key a set is first compared with one other only. Then those are
-    compared that are still in different components. Arguments are as for
+    Under each key a set is compared with one other only. Where that leaves
+    several components under a key, its sets are filed again under narrow bands,
+    which hardly any but similar sets share, and again compared with one other
+    under each. So the pairs grow with the sets, however many are alike. Arguments are as for
     ``similar_components``; the rows of ``keyed`` also have ``bits``, in which
     each member of the set has flipped one of 64 bits.
     """
-    rows = docs.mapInArrow(keyed, "key long, place int, node long, members int, bits long")
+    rows = docs.mapInArrow(keyed, BANDED)
     postings = stage(shared_keys(rows, percent, by_size=True), folder)
     pairs = stage(first_pairs(postings.where(may_be_similar(percent, "", "lead_"))).select(*PAIR), folder)
     first = stage(overlaps(pairs, docs, holders, sets, 1, folder).where(linked(percent)).select("a", "b"), folder)
     found = components(first, folder)
 
-    placed = stage(postings.select("key", "node", "members", "bits", "lead").join(found, "node", "left")
+    placed = stage(postings.select("key", "node", "lead").join(found, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")), folder)
     # A first set has met all others that have it as theirs.
     other = F.when(F.col("node") != F.col("lead"), F.col("component"))
     mixed = (placed.groupBy("key").agg(F.min(other).alias("low"), F.max(other).alias("high"),
                                        F.min("lead").alias("lead_low"), F.max("lead").alias("lead_high"))
              .where("low <> high or lead_low <> lead_high").select("key"))
-    mixed = stage(placed.join(mixed, "key", "left_semi"), folder)
-    # Both sides are the same rows dealt by the same key, so Spark shuffles them once.
-    rest = stage(mixed.alias("one").join(mixed.alias("other"), (F.col("one.key") == F.col("other.key"))
-                                         & (F.col("one.node") < F.col("other.node"))
-                                         & (F.col("one.component") != F.col("other.component"))
-                                         & (F.col("one.lead") != F.col("other.node"))
-                                         & (F.col("other.lead") != F.col("one.node"))
-                                         & may_be_similar(percent, "one.", "other."))
-                 .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"),
-                         F.col("one.members").alias("members_a"), F.col("other.members").alias("members_b"))
-                 .distinct(), folder)
-    if rest.isEmpty():
+    crowded = placed.join(mixed, "key", "left_semi").select("node")
+    rows = docs.mapInArrow(narrow_bands(reader(docs, holders, crowded, sets, folder)), BANDED)
+    postings = shared_keys(rows, percent, by_size=True)
+    pairs = first_pairs(postings.where(may_be_similar(percent, "", "lead_"))).select(*PAIR)
+    named = stage(found, folder)
+    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    pairs = stage(pairs.join(named.toDF("a", "component_a"), "a", "left").join(named.toDF("b", "component_b"), "b", "left")
+                  .where(apart).select(*PAIR), folder)
+    if pairs.isEmpty():
         return found
-    second = overlaps(rest, docs, holders, sets, 1, folder).where(linked(percent)).select("a", "b")
+    second = overlaps(pairs, docs, holders, sets, 1, folder).where(linked(percent)).select("a", "b")
     return components(first.union(second), folder)
 
 

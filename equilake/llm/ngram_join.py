@@ -23,9 +23,10 @@ from equilake.sinks.tables import stage
 from equilake.sources.tables import read_table
 
 #: Counters that order the n-grams by frequency: several n-grams share each, so their number is fixed. A task
-#: reports only those that it has met several times. So n-grams that stand alone hardly fill up counters
-#: however many tasks there are, and frequent ones stand out at any size of the corpus.
+#: counts only n-grams that it has met before, as a Bloom filter of ``SEEN`` flags tells. So n-grams that stand alone
+#: hardly fill up counters however many tasks there are, and frequent ones stand out at any size of the corpus.
 COUNTERS = 2**24
+SEEN = 2**26
 
 
 @dataclass
@@ -66,30 +67,33 @@ def counter(members: np.ndarray) -> np.ndarray:
 
 
 def summarized(docs: DataFrame, size: int, id_column: str, text: str) -> DataFrame:
-    """A row (id, node, n_shingles) per document, and rows (slot, n) with how many n-grams each counter saw in a task, if more than one.
+    """A row (id, node, n_shingles) per document, and rows (slot, n) with how often a task met the repeated n-grams of a counter.
 
     ``node`` is null and ``n_shingles`` 0 without words.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int32)
+        total, seen = np.zeros(COUNTERS, np.int32), np.zeros(SEEN, bool)
         names = [id_column, "node", "n_shingles", "slot", "n"]
         ids = None
         for piece in pieces(batches, text):
             sets = gram_sets(piece.column(text), size)
-            np.add.at(total, counter(sets.members), 1)
+            flags = [(mix(sets.members + np.uint64(i)) & np.uint64(SEEN - 1)).astype(np.int64) for i in (1, 2)]
+            np.add.at(total, counter(sets.members[seen[flags[0]] & seen[flags[1]]]), 1)
+            for flag in flags:
+                seen[flag] = True
             nodes, counts = np.zeros(piece.num_rows, np.int64), np.zeros(piece.num_rows, np.int64)
             nodes[sets.texts], counts[sets.texts] = sets.nodes, np.diff(sets.first)
             ids = piece.column(id_column)
             empty = pa.nulls(piece.num_rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(nodes, mask=counts == 0), pa.array(counts), empty, empty], names=names)
-        used = np.flatnonzero(total > 1)
+        used = np.flatnonzero(total)
         if len(used):
             empty = pa.nulls(len(used), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(used), ids.type), empty, empty, pa.array(used), pa.array(total[used].astype(np.int64))], names=names)
+                [pa.nulls(len(used), ids.type), empty, empty, pa.array(used), pa.array(total[used].astype(np.int64) + 1)], names=names)
 
     return docs.mapInArrow(rows, f"`{id_column}` {kind}, node long, n_shingles long, slot long, n long")
 
