@@ -29,8 +29,10 @@ from equilake.sources.tables import read_table
 ARCHIVE_BYTES = 1_000_000_000
 RECORD_ID = "<urn:page:{}>"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+RECORDS = ("record_id string, url string, record_type string, refers_to string, payload_bytes long, "
            "payload_digest string, payload binary, intact boolean, archive string")
+#: How a gzip member begins.
+MAGIC = b"\x1f\x8b\x08"
 
 
 def digest(data: bytes) -> str:
@@ -107,7 +109,11 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, date: str | No
 
 
 class Members:
-    """The decompressed bytes of an archive, one gzip member after the other."""
+    """The decompressed bytes of an archive, one gzip member after the other.
+
+    A damaged member ends where it can't be decompressed any more, and reading
+    goes on where the next one begins.
+    """
 
     def __init__(self, stream: pa.NativeFile, size: int = 1 << 20) -> None:
         self.stream, self.size, self.rest = stream, size, b""
@@ -123,53 +129,79 @@ class Members:
     def member(self) -> Iterator[bytes]:
         unzip = zlib.decompressobj(wbits=31)
         while not unzip.eof and (self.rest or self.more()):
-            data = unzip.decompress(self.rest, self.size)
+            try:
+                data = unzip.decompress(self.rest, self.size)
+            except zlib.error:
+                self.skip()
+                return
             self.rest = unzip.unused_data if unzip.eof else unzip.unconsumed_tail
             yield data
 
+    def skip(self) -> None:
+        """Go to the next place after this one where a member may begin."""
+        held = self.rest[1:]
+        while (at := held.find(MAGIC)) < 0:
+            if not self.more():
+                return
+            held = held[-2:] + self.rest
+        self.rest = held[at:]
+
 
 def headers(block: bytes) -> dict[str, str]:
     pairs = (line.partition(":") for line in block.decode("utf-8", "replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def parsed(member: Iterator[bytes]) -> dict | None:
-    """The page of one record, or None if its headers are cut off."""
+def number(value: str | None) -> int | None:
+    return int(value) if value and value.isascii() and value.isdigit() else None
+
+
+def agrees(stated: str | None, data: bytes) -> bool | None:
+    """Whether ``data`` has the stated SHA-1 digest; None if no such digest is stated."""
+    kind, _, value = (stated or "").partition(":")
+    return value.upper() == digest(data) if kind.lower() == "sha1" and len(value) == 32 else None
+
+
+def parsed(member: Iterator[bytes]) -> dict:
+    """One record. What its headers don't say is None."""
     data = bytearray()
+    at = -1
     for part in member:
         data += part
         if (at := data.find(b"\r\n\r\n")) >= 0:
             break
-    else:
-        return None
-    head = headers(bytes(data[:at]))
-    length = int(head["content-length"])
-    del data[:at + 4]
+    head = headers(bytes(data[:at])) if at >= 0 else {}
+    del data[:at + 4 if at >= 0 else len(data)]
     for part in member:
         data += part
+    length = number(head.get("content-length"))
     block = bytes(data[:length])
-    http, _, payload = block.partition(b"\r\n\r\n")
-    revisit = head["warc-type"] == "revisit"
-    wanted = head["warc-payload-digest"].removeprefix("sha1:")
-    whole = data[length:] == b"\r\n\r\n" and head["warc-block-digest"] == f"sha1:{digest(block)}"
-    page = re.compile(r"<urn:page:(-?\d+)>")
+    http, payload = b"", block
+    if head.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    revisit = head.get("warc-type") == "revisit"
+    wanted = head.get("warc-payload-digest")
+    checks = [length is not None and data[length:] == b"\r\n\r\n" or False,
+              agrees(head.get("warc-block-digest"), block), None if revisit else agrees(wanted, payload)]
     return {
-        "page_id": int(page.fullmatch(head["warc-record-id"])[1]), "url": head.get("warc-target-uri"),
-        "record_type": head["warc-type"],
-        "refers_to": int(page.fullmatch(head["warc-refers-to"])[1]) if revisit else None,
-        "payload_bytes": int(headers(http).get("content-length", -1)), "payload_digest": wanted,
-        "payload": None if revisit else payload,
-        "intact": whole and (revisit or digest(payload) == wanted),
+        "record_id": head.get("warc-record-id"), "url": head.get("warc-target-uri"),
+        "record_type": head.get("warc-type"), "refers_to": head.get("warc-refers-to"),
+        "payload_bytes": number(headers(http).get("content-length")) if revisit else len(payload),
+        "payload_digest": wanted and wanted.removeprefix("sha1:"), "payload": None if revisit else payload,
+        "intact": False if False in checks else True if True in checks[1:] else None,
     }
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """The records of the archives whose paths are in column ``archive``, read in sequence.
+    """All records of the archives whose paths are in column ``archive``, read in sequence.
 
     Each record is decompressed as it is read, framed by its content length and
-    held against its digests; ``intact`` is false where they differ or the record
-    is cut off. A revisit has the length and digest of the full payload but no
-    payload. ``payloads`` false leaves all payloads null.
+    held against its digests. ``intact`` is false where they differ and where a
+    record is damaged or cut off, and null where no SHA-1 digest is stated. A damaged record gives a row
+    with what could be read, even if that is nothing, and reading goes on after it. Records
+    of every type are returned, with their ids as text. A revisit has the length
+    and digest of the full payload but no payload. ``payloads`` false leaves all
+    payloads null. Other columns are ignored, and no archives give no rows.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,26 +210,32 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 rows, size = [], 0
                 with store.open_input_stream(name, compression=None) as stream:
                     for member in Members(stream):
-                        row = parsed(member)
-                        if row is None:
-                            break
-                        rows.append({**row, "archive": path, "payload": row["payload"] if payloads else None})
-                        size += row["payload_bytes"] if payloads else 200
+                        row = parsed(member) | {"archive": path}
+                        if not payloads:
+                            row["payload"] = None
+                        rows.append(row)
+                        size += 200 + len(row["payload"] or b"")
                         if size > 4_000_000:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([
-        ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+        ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
         ("intact", pa.bool_()), ("archive", pa.string())])
     paths = archives.select("archive")
     return paths.repartition(max(1, paths.count())).mapInArrow(read, RECORDS)
 
 
+def page_of(record_id: str) -> F.Column:
+    """The page that a record id in this column names; null for ids of other archives."""
+    return F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and list their records."""
     archives = write_archives(read_table(spark, data_dir, "pages"), run_dir(spark, "warc"))
     return read_archives(archives, payloads=False).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of("refers_to").alias("refers_to"), "url", "intact")

@@ -1,5 +1,6 @@
 """Corpus operators against plain statements of their results. All texts are made up for these tests."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -207,7 +208,8 @@ def test_mix_comes_to_its_targets(spark):
 def test_archives_give_back_every_page(spark):
     pages = [(i, f"http://x/{i}", t) for i, t in enumerate([*ODD, "<p>é</p>" * 50000, "ONE", None])] + [(99, None, "u\r\n\r\nv")]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), run_dir(spark, "t"))
-    rows = {r.page_id: r for r in warc.read_archives(archives).collect()}
+    found = warc.read_archives(archives).withColumns({"page_id": warc.page_of("record_id"), "refers_to": warc.page_of("refers_to")})
+    rows = {r.page_id: r for r in found.collect()}
     assert set(rows) == {p[0] for p in pages} and all(r.intact for r in rows.values())
     for page, url, html in pages:
         data = (html or "").encode()
@@ -218,6 +220,38 @@ def test_archives_give_back_every_page(spark):
         assert row.payload == (data if page == last else None)
 
 
+def test_damaged_and_foreign_records_are_rows(spark):
+    """The records of other writers and the damage are made up for this test."""
+    def foreign(kind, block, *more):
+        head = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <urn:uuid:1>", b"Content-Length: %d" % len(block), *more]
+        return gzip.compress(b"\r\n".join(head) + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    whole = [warc.record(i, None, os.urandom(500), None, "2025-01-01T00:00:00Z") for i in range(4)]
+    broken = bytearray(whole[1])
+    broken[len(broken) // 2] ^= 255
+    false = foreign(b"resource", b"abc", b"WARC-Block-Digest: sha1:" + warc.digest(b"abd").encode())
+    http = foreign(b"response", b"HTTP/1.1 200 OK\r\n\r\nhello", b"Content-Type: application/http")
+    data = [whole[0], bytes(broken), foreign(b"warcinfo", b"software: x"), http, false, b"no gzip", whole[2], whole[3][:-300]]
+    path = f"{run_dir(spark, 't')}/x.warc.gz"
+    with open(path, "wb") as file:
+        file.write(b"".join(data))
+    rows = warc.read_archives(spark.createDataFrame([(f"file://{path}",)], "archive string")).collect()
+    good = [(r.record_id, r.record_type, r.intact) for r in rows if r.intact is not False]
+    assert good == [("<urn:page:0>", "response", True), ("<urn:uuid:1>", "warcinfo", None), ("<urn:uuid:1>", "response", None),
+                    ("<urn:page:2>", "response", True)]
+    assert [r.payload for r in rows if r.record_id == "<urn:uuid:1>"] == [b"software: x", b"hello", b"abc"]
+    assert len(rows) >= 8 and rows[-1].intact is False
+
+
+def test_a_second_run_encodes_nothing_new(spark, tmp_path):
+    texts = table(spark, [*ODD, *made_up(5)])
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    cache = f"{run_dir(spark, 't')}/cache"
+    first, second = (token_counts.document_token_counts(spark, str(tmp_path), cache=cache).orderBy("doc_id").collect() for _ in range(2))
+    assert first == second and spark.read.parquet(cache).count() == len(set(ODD[1:])) + 5
+    assert all(r.over_limit == (r.n_tokens > 4096) for r in first)
+
+
 def test_fingerprints_of_edited_texts_stay_near(spark):
     draw = random.Random(4)
     vocabulary = made_up(1, 3000)[0].split()
