@@ -121,6 +121,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, held against an edit of each and against the next document.
 
     The edit replaces the last half of a text by the beginning of the next one.
+    Null texts count as empty, equal texts have equal fingerprints, and an empty
+    table gives an empty result. Ids occur once.
     """
     folder = run_dir(spark, "fingerprints")
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -136,6 +136,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", result:
     ``lang`` is ``und`` with score 0 for null texts and texts without a letter,
     and these are never accepted; nor are texts whose score is below the model's
     least. All other columns stay, and one already named ``result`` is replaced.
+    Repeated rows get equal results, very long texts count whole, and an empty
+    table gives an empty result.
     """
     docs = docs.drop(result)
     shared = docs.sparkSession.sparkContext.broadcast(model)

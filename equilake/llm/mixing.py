@@ -95,7 +95,8 @@ def mix(docs: DataFrame, folder: str, weights: list[float], share: float = 1.5,
     that needs r times its words takes each document floor(r) times and some once
     more. The cube method picks those such that the words and the number of
     documents of the source stay as expected. Null and empty texts have size 0, null is a
-    source of its own, and a source without words has target 0. Reruns give the
+    source of its own, and a source without words has target 0. Rows that repeat
+    an id are chosen each by itself. Reruns give the
     same mix, however the rows lie. Other columns are ignored; an empty table
     gives an empty result. ``folder`` must be shared by all executors.
     """

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +17,10 @@ from equilake.llm.labelled import balanced_sample, remainder
 from equilake.llm.words import pieces
 from equilake.sources.tables import read_table
 
-#: Labelled rows used of each class: two thirds for the dictionaries, one third for calibration.
+#: Labelled rows used of each class: some for the dictionaries, and a third for calibration.
 SAMPLE = 4000
-#: Characters that a sampled text gives to its dictionary, and the size of a dictionary.
-SNIPPET, DICTIONARY_BYTES = 300, 400_000
+#: Those of each class whose whole texts make up its dictionary.
+TEXTS = 200
 #: Texts are compressed in blocks, so that the dictionary counts in all parts of a long one.
 BLOCK, LEVEL = 500, 6
 
@@ -80,24 +80,22 @@ def line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit_quality(labelled: DataFrame, id_column: str = "doc_id", text: str = "text",
-                label: str = "quality") -> QualityModel:
+                label: str = "quality", texts: int = TEXTS) -> QualityModel:
     """Fit a model on rows labelled 1 (good) or 0 (bad), at most about ``SAMPLE`` of each.
 
-    Rows with another label or none are left out. Without both labels, all
-    scores are 0.5.
+    The dictionary of a class consists of ``texts`` of its rows, each with its
+    whole text. Rows with another label or none are left out, and repeated rows count
+    each. Without both labels, all scores are 0.5.
     """
     rows = (labelled.select(id_column, F.coalesce(text, F.lit("")).alias(text), F.col(label).cast("int").alias(label))
             .where(F.col(label).isin(0, 1)))
     rows = balanced_sample(rows, label, id_column, SAMPLE)
     order = F.xxhash64(F.lit("part"), id_column)
-    start = F.pmod(order, F.greatest(F.length(text) - SNIPPET, F.lit(0)) + 1).cast("int") + 1
-    snippets = (rows.where(F.pmod(order, F.lit(3)) > 0)
-                .select(label, order.alias("place"), F.substring(text, start, F.lit(SNIPPET)).alias("snippet"))
-                .collect())
+    first = F.row_number().over(Window.partitionBy(label).orderBy(order, text))
+    chosen = rows.where(F.pmod(order, F.lit(3)) > 0).withColumn("first", first).where(F.col("first") <= texts).collect()
     texts = {0: b"", 1: b""}
-    for row in sorted(snippets, key=lambda r: (r["place"], r["snippet"])):
-        if len(texts[row[label]]) < DICTIONARY_BYTES:
-            texts[row[label]] += row["snippet"].encode() + b"\n"
+    for row in sorted(chosen, key=lambda r: r["first"]):
+        texts[row[label]] += row[text].encode() + b"\n"
     if min(map(len, texts.values())) < 8:
         return QualityModel(b"", b"")
     model = QualityModel(texts[1], texts[0])
@@ -111,7 +109,8 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_i
     """(id, score) for every row: how likely its whole text is good, from 0 to 1.
 
     Null and empty texts get the score of a text that compresses alike both
-    ways. Other columns are ignored.
+    ways. Repeated rows get equal scores, very long texts count whole, and an
+    empty table gives an empty result. Other columns are ignored.
     """
     if not model.good:
         return docs.select(id_column, F.lit(0.5).alias("score"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.words import pieces
-from equilake.session import run_dir
+from equilake.session import run_dir, shared_dir
 from equilake.sinks.tables import stage, table_exists
 from equilake.sources.tables import read_table
 
@@ -60,12 +60,15 @@ def token_counts(docs: DataFrame, model: bytes, cache: str, folder: str,
     return keys.join(stage(counts, folder), "content").select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+def document_token_counts(spark: SparkSession, data_dir: str, model: str = "piece_bpe_32k.model",
+                          cache: str | None = None) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4096.
 
-    ``model`` is a file in the folder that the environment variable TOKENIZER_DIR names.
+    ``model`` is a file in the folder that the environment variable TOKENIZER_DIR
+    names. ``cache`` is the table of counts, by default one in the shared folder
+    that all runs use, so a later run encodes new texts only.
     """
-    folder = run_dir(spark, "token-counts")
+    cache = cache or f"{shared_dir(spark)}/token-count-cache"
     with open(os.path.join(os.environ["TOKENIZER_DIR"], model), "rb") as file:
-        counts = token_counts(read_table(spark, data_dir, "documents"), file.read(), f"{folder}/cache", folder)
+        counts = token_counts(read_table(spark, data_dir, "documents"), file.read(), cache, run_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
