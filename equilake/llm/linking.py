@@ -32,6 +32,9 @@ Keyed = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Bits of the sketch of wanted sets: 8 MB for any number of sets.
 SKETCH_BITS = 2**26
 
+#: Leaves the last 16 bits of a key zero, which shuffles compress. Sets that share a key by chance are told apart
+#: when they are compared.
+KEY_MASK = np.int64(-1 << 16)
 BANDED = "key long, place int, node long, members int, bits long"
 #: Seeds of the narrow bands, a row of four for each. Sixteen find 99.98% of the pairs with a similarity of 0.8.
 NARROW = np.random.default_rng(78).integers(1, 2**63, (16, 4), dtype=np.uint64)
@@ -241,7 +244,7 @@ def narrow_bands(read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int,
                     key = mix(key + np.minimum.reduceat(mix(members ^ seed), first))
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), pa.array(np.zeros(len(some) * len(NARROW), np.int32)),
+                [pa.array(np.concatenate(keys) & KEY_MASK), pa.array(np.zeros(len(some) * len(NARROW), np.int32)),
                  *(pa.array(np.tile(x, len(NARROW))) for x in (nodes, sizes, bits))],
                 names=["key", "place", "node", "members", "bits"])
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm.linking import Wanted, set_ids, similar_components
+from equilake.llm.linking import KEY_MASK, Wanted, set_ids, similar_components
 from equilake.llm.words import grams, hash_words, mix, pieces
 from equilake.session import run_dir
 from equilake.sinks.tables import stage
@@ -132,7 +132,7 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
                 # Of some small sets, only an equal one could be similar enough.
                 if node not in seen and not n * 100 // percent == n == least:
                     keys = found.members[start:end][np.argsort(ranks[start:end], kind="stable")[:n - least + 1]]
-                    rows.append((keys.view(np.int64), np.arange(len(keys), dtype=np.int32),
+                    rows.append((keys.view(np.int64) & KEY_MASK, np.arange(len(keys), dtype=np.int32),
                                  np.full(len(keys), node), np.full(len(keys), n, np.int32)))
                 seen.add(node)
             if rows:
