@@ -9,6 +9,8 @@ ticker that was landed thousands of times before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,16 +55,16 @@ def accepted_bars(bar_files: DataFrame, report: DataFrame | None = None) -> Data
     return conform_prices(bar_files.join(loaded, "file_id", "left_semi"), keep_file=True)
 
 
-def winning_bars(bars: DataFrame, order: list[str]) -> DataFrame:
-    """One row per ``(ticker, dt)``: the greatest by ``order`` then by the values.
+def winning_bars(bars: DataFrame, order: list[str], key: Sequence[str] = ("ticker", "dt")) -> DataFrame:
+    """One row per ``key``: the greatest by ``order`` then by the values.
 
     NULL values rank lowest. ``order`` names the arrival columns, e.g.
     ``["landed_at", "file_id"]`` for files or ``["fetched_at",
     "response_id", "pos"]`` for responses.
     """
     rank = F.struct(*order, *VALUE_COLUMNS)
-    return (bars.groupBy("ticker", "dt").agg(F.max(rank).alias("w"))
-            .select("ticker", "dt", *[F.col("w")[c].alias(c) for c in VALUE_COLUMNS]))
+    return (bars.groupBy(*key).agg(F.max(rank).alias("w"))
+            .select(*key, *[F.col("w")[c].alias(c) for c in VALUE_COLUMNS]))
 
 
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily price update as a schedule runs it, day after day on one table, with a log of every change.
 
-A run first writes the rows it will change, with the values they replace, and
+What all runs will change is found in one pass over the table and the bars. A run first writes
+its rows of that, with the values they replace, and
 then applies them to the table. Applying them twice changes nothing, so a run that was
 stopped in between is simply finished by the next call.
 """
@@ -43,6 +44,21 @@ def run_days(spark: SparkSession, path: str) -> list[_dt.date]:
     return sorted(r.run_date for r in spark.read.schema("run_date date").parquet(path).collect())
 
 
+def changes_by_day(stored: DataFrame, bars: DataFrame, staging: str) -> DataFrame:
+    """The rows that each run changes, by ``run_date``, with the values they replace in ``before``.
+
+    The first bar of a key is compared with ``stored``, each later one with what the run before it left.
+    """
+    incoming = ops.winning_bars(conformed_raw_bars(bars, DEFAULT_START, "run_date"), ["pos"], ["run_date", *PRICE_KEY])
+    values = F.struct(*[c for c in PRICE_COLUMNS if c not in PRICE_KEY])
+    in_order = Window.partitionBy(*PRICE_KEY).orderBy("run_date")
+    incoming = sinks.stage(sinks.with_year(incoming.select("run_date", *PRICE_COLUMNS))
+                           .withColumn("before", F.lag(values).over(in_order)), staging)
+    first = sinks.changed_rows(stored, incoming.where("before IS NULL").drop("before"), PRICE_KEY,
+                               sinks.PRICE_PARTITION, ["run_date"])
+    return first.unionByName(incoming.where(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(values)))
+
+
 def run_daily_updates(spark: SparkSession, data_dir: str, out: str, first_day: str, last_day: str) -> None:
     """Run every day with a response once, in order; days that already ran are left out.
 
@@ -65,30 +81,33 @@ def run_daily_updates(spark: SparkSession, data_dir: str, out: str, first_day: s
     outcomes = sinks.stage(daily_outcomes(responses, universe_symbols(read_table(spark, data_dir, "listing_rows"))), staging)
     good = outcomes.where("ok").select("response_id", "run_date")
     # Every response is parsed once, for all days.
-    bars_path = os.path.join(staging, f"bars-{len(done)}")
-    (payloads.explode_price_bars(responses).join(good, "response_id")
-     .write.mode("overwrite").partitionBy("run_date").parquet(bars_path))
+    exploded = payloads.explode_price_bars(responses).join(good, "response_id").where(~F.col("run_date").isin(done))
+    bars = by_day(exploded, os.path.join(staging, f"bars-{len(done)}"))
+    changes = by_day(changes_by_day(sinks.read_price_table(spark, table), bars, staging),
+                     os.path.join(staging, f"changes-{len(done)}"))
     with_bars = {r.run_date for r in good.select("run_date").distinct().collect()}
     days = responses.select(utc_date("fetched_at").alias("run_date")).distinct().collect()
-    for day in sorted({r.run_date for r in days} - set(done)):
-        log = os.path.join(changes_root, f"run_date={day}")
-        stored = sinks.read_price_table(spark, table)
-        if day in with_bars:
-            raw = spark.read.parquet(os.path.join(bars_path, f"run_date={day}"))
-            incoming = ops.winning_bars(conformed_raw_bars(raw, DEFAULT_START), ["pos"])
-        else:
-            raw, incoming = None, stored.limit(0)
-        changes = sinks.changed_rows(stored, sinks.with_year(incoming.select(*PRICE_COLUMNS)), PRICE_KEY, sinks.PRICE_PARTITION)
+    left = sorted({r.run_date for r in days} - set(done))
+    for day in left:
+        log, today = os.path.join(changes_root, f"run_date={day}"), F.col("run_date") == day
         writes = {
-            "changes": lambda changes=changes, log=log: changes.write.mode("overwrite").parquet(log),
-            "outcomes": lambda day=day: outcomes.where(F.col("run_date") == day).drop("run_date").write.mode(
+            "changes": lambda today=today, log=log: changes.where(today).drop("run_date").write.mode("overwrite").parquet(log),
+            "outcomes": lambda day=day, today=today: outcomes.where(today).drop("run_date").write.mode(
                 "overwrite").parquet(os.path.join(out, "outcomes", f"run_date={day}")),
         }
-        if raw is not None:
-            writes["raw"] = lambda raw=raw: land_raw_bars(raw, os.path.join(out, "raw"))
+        if day in with_bars:
+            writes["raw"] = lambda today=today: land_raw_bars(bars.where(today), os.path.join(out, "raw"))
         sinks.run_concurrently(writes)
         spark.range(1).select(F.lit(day).alias("run_date")).write.mode("append").parquet(runs)
-        sinks.apply_changes(spark, table, spark.read.parquet(log), PRICE_KEY, sinks.PRICE_PARTITION, staging)
+        sinks.apply_changes(spark, table, spark.read.parquet(log), PRICE_KEY, sinks.PRICE_PARTITION, staging, in_passing=True)
+    if left:
+        sinks.cluster(sinks.read_price_table(spark, table), table, sinks.PRICE_PARTITION, PRICE_KEY, staging)
+
+
+def by_day(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written with a folder for each ``run_date`` and read back, so that a run reads only its own."""
+    rows.write.mode("overwrite").partitionBy("run_date").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def update_log(opening: DataFrame, runs: DataFrame, outcomes: DataFrame, changes: DataFrame) -> DataFrame:

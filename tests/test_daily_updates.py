@@ -78,3 +78,27 @@ def test_stored_copies_of_a_replaced_bar_become_one(spark):
     for _ in range(2):
         tables.upsert_prices(spark, path, spark.createDataFrame([bar("A", day, 2.0)], PRICE_SCHEMA), os.path.join(out, "staging"))
         assert [r.close for r in tables.read_price_table(spark, path).collect()] == [2.0]
+
+
+def test_a_replay_compares_the_table_once_for_all_runs(spark, sf0001, monkeypatch):
+    compare, calls = tables.changed_rows, []
+    monkeypatch.setattr(tables, "changed_rows", lambda *args: calls.append(1) or compare(*args))
+    assert daily_updates.replay_daily_updates(spark, sf0001).count() > 1
+    assert len(calls) == 1
+
+
+def test_changes_put_in_while_copying_give_the_same_table(spark):
+    days = [dt.date(y, 3, 1) for y in (2022, 2023, 2024)]
+    stored = [bar(t, d, 1.0) for t in "AB" for d in days]
+    new = [bar("A", days[1], 2.0), bar("C", days[2], 3.0), bar("C", dt.date(2025, 1, 2), 4.0)]
+    changes = tables.with_year(spark.createDataFrame(new, PRICE_SCHEMA)).withColumn("before", F.lit(None).cast("string"))
+    expected = sorted({row[:2]: row for row in [*stored, *new]}.values())
+    for few in (tables.FEW_CHANGES, 0):
+        out = run_dir(spark, "t")
+        path = os.path.join(out, "daily_prices.parquet")
+        tables.create_price_table(spark.createDataFrame(stored, PRICE_SCHEMA), path)
+        for _ in range(2):
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(tables, "FEW_CHANGES", few)
+                tables.apply_changes(spark, path, changes, PRICE_KEY, "year", os.path.join(out, "staging"), in_passing=True)
+            assert sorted(map(tuple, tables.read_price_table(spark, path).drop("year").collect())) == expected
