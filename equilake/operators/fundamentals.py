@@ -212,7 +212,7 @@ def filed_figures(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
                         F.col(name).value) for name in HEADLINE_FACTS}
     filed = (dim_filing.where(F.col("form").isin(*PERIODIC_FORMS) & F.col("filed_date").isNotNull())
              .select("accn", "cik", "fy", "fp", F.col("filed_date").alias("available_date")))
-    return (facts.join(filed, "accn")
+    return (facts.join(filed.hint("merge"), "accn")
             .select("cik", "fy", "fp", F.col("reported").alias("period_end"), "available_date",
                     *[value.alias(name) for name, value in own.items()]))
 
@@ -259,7 +259,7 @@ def period_reports(fact_numeric: DataFrame, dim_filing: DataFrame) -> DataFrame:
     return (fact_numeric.withColumn("metric", metric_of(TRAILING_FACTS))
             .withColumn("days", F.date_diff("period_end", "period_start"))
             .where(F.col("metric").isNotNull() & F.col("days").between(1, 380))
-            .join(filed, "accn").select("cik", *PERIOD, "filed_date", "accn", "value"))
+            .join(filed.hint("merge"), "accn").select("cik", *PERIOD, "filed_date", "accn", "value"))
 
 
 def last_filed(reports: DataFrame, *key: str) -> DataFrame:
@@ -324,12 +324,13 @@ def standalone_quarters(periods: DataFrame) -> DataFrame:
 def restated_figures(fact_numeric: DataFrame, dim_filing: DataFrame, dim_concept: DataFrame, dim_unit: DataFrame) -> DataFrame:
     """Reports of a figure whose value differs from the report before it, by filing date.
 
-    A figure is a company's value of one concept and unit for one period.
+    A figure is a company's value of one concept and unit for one period. Filings grow
+    with the facts, so they are merged and never sent whole to every task.
     """
     figure = ["cik", "concept_id", "unit_id", "period_start", "period_end"]
     filed = dim_filing.select("accn", "filed_date")
     by_filing = Window.partitionBy(*figure).orderBy("filed_date", "accn")
-    reports = (fact_numeric.select(*figure, "accn", F.col("value").alias("new_value")).join(filed, "accn")
+    reports = (fact_numeric.select(*figure, "accn", F.col("value").alias("new_value")).join(filed.hint("merge"), "accn")
                .withColumn("old_value", F.lag("new_value").over(by_filing)).withColumn("previous_accn", F.lag("accn").over(by_filing)))
     concepts = dim_concept.select("concept_id", F.concat_ws(":", "ns", "name").alias("concept"))
     change = F.try_divide(F.col("new_value") - F.col("old_value"), F.abs("old_value"))

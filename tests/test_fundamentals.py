@@ -1,6 +1,7 @@
 """Fundamentals jobs against the plain-Python statement of their rules."""
 
 import os
+import re
 from collections import Counter
 
 import pandas as pd
@@ -171,3 +172,12 @@ def test_load_fundamentals_writes_audited_tables(spark):
     audit = {(r.table_name, r.check_name): r.violations
              for r in spark.read.parquet(os.path.join(out, "key_audit")).collect()}
     assert audit and all(v == 0 for v in audit.values()), audit
+
+
+def joins_by_filing(df) -> list[str]:
+    return re.findall(r"(\w+Join) \[accn", df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("job", ["restated_figures", "price_fundamental_alignment"])
+def test_filings_are_not_sent_whole_to_every_task(spark, sf0001, job):
+    assert joins_by_filing(getattr(jobs, job)(spark, sf0001)) == ["SortMergeJoin"]
