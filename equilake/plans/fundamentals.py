@@ -152,7 +152,7 @@ def archive_raw_filings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def write_archive(archive: DataFrame, path: str) -> None:
     """Write the archive with one folder per company and filing year."""
-    write_fanned_out(archive, path, ["cik", "year"], ["accn"], create=True)
+    write_fanned_out(archive, path, ["cik", "year"], ["accn"], create=True, deal_by=1)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

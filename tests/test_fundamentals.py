@@ -181,3 +181,9 @@ def joins_by_filing(df) -> list[str]:
 @pytest.mark.parametrize("job", ["restated_figures", "price_fundamental_alignment"])
 def test_filings_are_not_sent_whole_to_every_task(spark, sf0001, job):
     assert joins_by_filing(getattr(jobs, job)(spark, sf0001)) == ["SortMergeJoin"]
+
+
+def test_one_task_writes_all_archive_folders_of_a_company(spark, sf0001):
+    files = jobs.archive_raw_filings(spark, sf0001).inputFiles()
+    written = {re.search(r"/cik=(\w+)/year=\w+/part-(\d+)", name).groups() for name in files}
+    assert len(files) > len(written) == len({cik for cik, _ in written})
