@@ -125,13 +125,14 @@ def fundamentals_long(fact_numeric: DataFrame, dim_filing: DataFrame, dim_entity
     """Numeric facts of 10-Q and 10-K filings with company, fiscal period and concept name.
 
     Filings are filtered before the join; the entity and concept dimensions
-    are one row per company or concept and join on their keys.
+    are one row per company or concept and join on their keys. Filings and companies
+    grow with the facts, so they are merged and never sent whole to every task.
     """
     periodic = (dim_filing.where(F.col("form").isin(*PERIODIC_FORMS))
                 .select("accn", F.col("cik").alias("filing_cik"), "fy", "fp", "period_end"))
     return (fact_numeric.select("accn", "concept_id", "value")
-            .join(periodic, "accn")
-            .join(dim_entity.select(F.col("cik").alias("filing_cik"), "ticker"), "filing_cik", "left")
+            .join(periodic.hint("merge"), "accn")
+            .join(dim_entity.select(F.col("cik").alias("filing_cik"), "ticker").hint("merge"), "filing_cik", "left")
             .join(dim_concept.select("concept_id", F.col("name").alias("concept")), "concept_id")
             .select(F.col("filing_cik").alias("cik"), "ticker", "fy", "fp", "period_end",
                     "concept", "value"))
