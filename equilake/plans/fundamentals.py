@@ -410,7 +410,7 @@ MART_PARTS = 16
 def stored_mart(spark: SparkSession, out: str) -> DataFrame:
     """The quarterly table that ``apply_documents`` keeps."""
     schema = f"cik long, ticker string, fy int, fp string, period_end date, {', '.join(f'{v} double' for v in history.VALUES)}"
-    return spark.read.schema(schema).parquet(os.path.join(out, "mart"))
+    return spark.read.schema(schema).parquet(os.path.join(out, "mart")).drop("part")
 
 
 def mart_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

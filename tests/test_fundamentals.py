@@ -178,7 +178,7 @@ def joins_by_filing(df) -> list[str]:
     return re.findall(r"(\w+Join) \[accn", df._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.mark.parametrize("job", ["restated_figures", "price_fundamental_alignment", "fundamentals_long"])
+@pytest.mark.parametrize("job", ["restated_figures", "price_fundamental_alignment", "fundamentals_long", "mart_quarterly"])
 def test_filings_are_not_sent_whole_to_every_task(spark, sf0001, job):
     assert joins_by_filing(getattr(jobs, job)(spark, sf0001)) == ["SortMergeJoin"]
 
