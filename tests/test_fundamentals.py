@@ -187,3 +187,7 @@ def test_one_task_writes_all_archive_folders_of_a_company(spark, sf0001):
     files = jobs.archive_raw_filings(spark, sf0001).inputFiles()
     written = {re.search(r"/cik=(\w+)/year=\w+/part-(\d+)", name).groups() for name in files}
     assert len(files) > len(written) == len({cik for cik, _ in written})
+
+
+def test_series_of_a_company_does_not_send_filings_to_every_task(spark, sf0001):
+    assert joins_by_filing(jobs.fundamental_series(spark, sf0001, "A")) == ["SortMergeJoin"]
