@@ -138,7 +138,7 @@ def open_passages(run: np.ndarray, after: np.ndarray, before: np.ndarray, least:
     inside[:, :-1] &= after[:, ::-1] != 0
     late, back, ahead = found
     order = np.argsort(late, kind="stable")
-    again = np.append(False, late[order][1:] == late[order][:-1])
+    again = np.append(False, late[order][1:] == late[order][:-1])[:len(order)]
     for part in (order[~again], order[again]):
         inside[late[part]] &= (steps > back[part, None]) | (least - steps > ahead[part, None])
     rows = np.flatnonzero(inside.any(1))

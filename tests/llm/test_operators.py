@@ -86,6 +86,10 @@ def test_passages_are_found_where_they_repeat_and_cut(spark):
     assert all(left[i] == t for i, t in enumerate(texts) if i not in ranges)
 
 
+def test_texts_without_a_repeat_have_no_passages(spark):
+    assert repeated_passages(table(spark, made_up(3, 120)), run_dir(spark, "t")).isEmpty()
+
+
 def test_passages_that_end_in_a_common_line_are_found(spark):
     footer, starts, ends = made_up(1, 30, seed=16)[0], made_up(40, 25, seed=17), made_up(680, 60, seed=18)
     texts = [*(f"{end} {footer} {end[::-1]}" for end in ends[:600]),
