@@ -143,7 +143,8 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
     def members(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[tuple[int, np.ndarray]]:
         for piece in pieces(batches, text):
             found = gram_sets(piece.column(text), size)
-            for i in np.flatnonzero(wanted(found.nodes)):
+            found_in = piece.column(0).to_numpy().astype(np.int64)[found.texts]
+            for i in np.flatnonzero(wanted(found.nodes, found_in)):
                 yield int(found.nodes[i]), found.members[found.first[i]:found.first[i + 1]]
 
     holders = sets.where("node is not null").select("node", F.col(id_column).alias("holder"))

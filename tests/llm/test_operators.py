@@ -122,6 +122,31 @@ def test_copies_are_found_among_many_variants_of_a_line(spark):
     assert {r.doc_id for r in found if r.end_word - r.first_word == 60} == set(range(60, 120))
 
 
+def test_every_link_between_paragraphs_counts(spark):
+    draw, long = random.Random(19), made_up(1, 400, seed=20)[0].split()
+    starts = [draw.randrange(340) for _ in range(150)]
+    texts = [" ".join(long[i:i + draw.randrange(35, 60)]) for i in starts]
+    found = paragraphs(pa.array(texts))
+    spans, sets = defaultdict(list), {}
+    for owner, start, end, node in zip(*(x.tolist() for x in (found.owner, found.starts, found.ends, found.nodes)), strict=True):
+        start, end = start - int(found.first[owner]), end - int(found.first[owner])
+        words = texts[owner].split()[start:end]
+        spans[node].append((owner, start, end))
+        sets[node] = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    group = {node: node for node in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = {node: group[a] if g == group[b] else g for node, g in group.items()}
+    first = defaultdict(lambda: len(texts))
+    for node, places in spans.items():
+        first[group[node]] = min(first[group[node]], min(owner for owner, _, _ in places))
+    expected = {(owner, word) for node, places in spans.items() for owner, start, end in places if owner > first[group[node]]
+                for word in range(start, end)}
+    rows = repeated_paragraphs(table(spark, texts), run_dir(spark, "t"), least=1).collect()
+    assert {(r.doc_id, word) for r in rows for word in range(r.first_word, r.end_word)} == expected
+
+
 def test_cuts_depend_on_their_own_line_only():
     line, *others = made_up(9, 60, seed=13)
     alone = paragraphs(pa.array([line]))
