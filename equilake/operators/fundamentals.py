@@ -161,7 +161,8 @@ def fundamental_series(mart: DataFrame, metric: str = "shares_out",
     """One mart metric of one company by period end (NULL values kept).
 
     Without a ticker, the company with the smallest id that has a ticker is
-    chosen, inside the plan rather than on the driver.
+    chosen by a subquery, whose single value filters the mart. A join would send
+    a hash table for it to every task, of a size that depends on the memory.
     """
     if metric not in MART_METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {sorted(MART_METRICS)}")
@@ -170,7 +171,7 @@ def fundamental_series(mart: DataFrame, metric: str = "shares_out",
     else:
         first = (mart.where(F.col("ticker").isNotNull())
                  .agg(F.min_by("ticker", "cik").alias("ticker")))
-        rows = mart.join(first, "ticker", "left_semi")
+        rows = mart.where(F.col("ticker") == first.scalar())
     return (rows.select("period_end", F.col(metric).alias("value"))
             .orderBy(F.col("period_end").asc_nulls_last()))
 

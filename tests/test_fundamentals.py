@@ -191,3 +191,8 @@ def test_one_task_writes_all_archive_folders_of_a_company(spark, sf0001):
 
 def test_series_of_a_company_does_not_send_filings_to_every_task(spark, sf0001):
     assert joins_by_filing(jobs.fundamental_series(spark, sf0001, "A")) == ["SortMergeJoin"]
+
+
+def test_default_company_of_a_series_is_a_filter_not_a_join(spark, sf0001):
+    plan = jobs.fundamental_series(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Subquery" in plan and "Join" not in plan
