@@ -98,6 +98,16 @@ def summarized(docs: DataFrame, size: int, id_column: str, text: str) -> DataFra
     return docs.mapInArrow(rows, f"`{id_column}` {kind}, node long, n_shingles long, slot long, n long")
 
 
+def frequencies(found: DataFrame) -> np.ndarray:
+    """How frequent the n-grams of each counter are, from the rows (slot, n) of all tasks."""
+    # The logarithm is enough for an order, and fits a byte.
+    rank = F.floor(F.log2(F.sum("n")) * 4).cast("short").alias("rank")
+    counts = found.groupBy(F.col("slot").cast("int").alias("slot")).agg(rank).toArrow()
+    frequency = np.zeros(COUNTERS, np.uint8)
+    frequency[counts["slot"].to_numpy()] = counts["rank"].to_numpy()
+    return frequency
+
+
 def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
                id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
@@ -112,12 +122,7 @@ def ngram_join(docs: DataFrame, folder: str, size: int = 5, percent: int = 80,
     """
     docs = docs.select(id_column, text)
     found = stage(summarized(docs, size, id_column, text), folder)
-    # The logarithm is enough for an order, and fits a byte.
-    rank = F.floor(F.log2(F.sum("n")) * 4).cast("short").alias("rank")
-    counts = found.where("slot is not null").groupBy(F.col("slot").cast("int").alias("slot")).agg(rank).toArrow()
-    frequency = np.zeros(COUNTERS, np.uint8)
-    frequency[counts["slot"].to_numpy()] = counts["rank"].to_numpy()
-    order = docs.sparkSession.sparkContext.broadcast(frequency)
+    order = docs.sparkSession.sparkContext.broadcast(frequencies(found.where("slot is not null")))
     sets = found.where("slot is null").select(id_column, "node", "n_shingles")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

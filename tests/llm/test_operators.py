@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilake.llm import decontamination, fingerprints, language, mixing, quality, token_counts, warc
+from equilake.llm.linking import in_sketch, sketches
 from equilake.llm.ngram_join import ngram_join
 from equilake.llm.paragraph_dedup import paragraphs, repeated_paragraphs
 from equilake.llm.passages import cut
@@ -122,6 +123,17 @@ def test_copies_are_found_among_many_variants_of_a_line(spark):
     assert {r.doc_id for r in found if r.end_word - r.first_word == 60} == set(range(60, 120))
 
 
+@pytest.mark.parametrize(("count", "most"), [(0, 4096), (5, 4096), (3000, 2**15)])
+def test_sketches_are_as_large_as_their_ids_need(spark, count, most):
+    ids = spark.range(count).select(F.xxhash64("id").alias("a"), (-F.col("id")).alias("b"))
+    bits = sketches(ids)
+    assert bits.shape[0] == 2 and bits.shape[1] <= most
+    for found, column in zip(bits, ids.toArrow().columns, strict=True):
+        assert in_sketch(found, column.to_numpy()).all()
+    others = spark.range(10**6, 10**6 + 10000).select(F.xxhash64("id").alias("a")).toArrow()["a"].to_numpy()
+    assert in_sketch(bits[0], others).mean() < 0.04
+
+
 def test_every_link_between_paragraphs_counts(spark):
     draw, long = random.Random(19), made_up(1, 400, seed=20)[0].split()
     starts = [draw.randrange(340) for _ in range(150)]
